@@ -164,3 +164,105 @@ def validation_summary(t: Tables) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("violations"),
                  (F.count_distinct("row_key")
                   + F.max(F.when(F.col("row_key").isNull(), 1).otherwise(0))).cast("long").alias("rows_affected")))
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+def _sql_key(table: str) -> str:
+    keys = PRIMARY_KEYS[table]
+    if len(keys) == 1:
+        return f"CAST({keys[0]} AS VARCHAR)"
+    return f"CAST({keys[0]} AS VARCHAR) || '|' || CAST({keys[1]} AS VARCHAR)"
+
+
+def _sql_select(table: str, column: str, rule: str, fails: str) -> str:
+    return (f"SELECT '{table}' AS table_name, {_sql_key(table)} AS row_key, '{column}' AS column_name, "
+            f"'{rule}' AS rule FROM {table} WHERE {fails}")
+
+
+_SQL_PARSED_PRICE = ("CASE WHEN regexp_full_match(price, '-?[0-9]+(,[0-9]{1,2})?') "
+                     "THEN TRY_CAST(replace(price, ',', '.') AS DECIMAL(10,2)) END")
+_SQL_PARSED_DAY = ("CASE WHEN regexp_full_match(rented_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+                   "THEN try_strptime(rented_at, '%Y-%m-%d') END")
+
+
+def _sql_rule_selects(rule: str) -> list[str]:
+    out: list[str] = []
+    for table in TABLE_NAMES:
+        if rule == "required":
+            for c in REQUIRED[table]:
+                cond = f"{c} IS NULL OR length({c}) = 0" if _is_text(table, c) else f"{c} IS NULL"
+                out.append(_sql_select(table, c, rule, cond))
+        elif rule == "width":
+            for c, n in WIDTHS.get(table, {}).items():
+                out.append(_sql_select(table, c, rule, f"strlen({c}) > {n}"))
+            if table == "products":
+                out.append(_sql_select(table, "price", rule, "abs(round(price, 2)) >= 100000000"))
+        elif rule == "phone" and table in ("customers", "employees"):
+            out.append(_sql_select(table, "phone", rule, "NOT regexp_full_match(phone, '\\+?[0-9]+')"))
+        elif rule == "email" and table in ("customers", "employees"):
+            out.append(_sql_select(table, "email", rule,
+                                   "length(email) > 0 AND NOT regexp_full_match(email, "
+                                   "'(?s)[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+.[A-Za-z]{2,}')"))
+        elif rule == "house_number" and table == "customers":
+            out.append(_sql_select(table, "house_no", rule, "NOT regexp_full_match(house_no, '[0-9]+[/\\\\]?[0-9]+')"))
+        elif rule == "postal_code" and table == "customers":
+            out.append(_sql_select(table, "postal_code", rule, "NOT regexp_full_match(postal_code, '[0-9]{5}')"))
+        elif rule == "domain" and table == "products":
+            out += [
+                _sql_select(table, "size", rule, "size NOT IN ('XS', 'S', 'M', 'L', 'XL', 'XXL', 'UNI')"),
+                _sql_select(table, "kind", rule, "kind NOT IN ('accessory', 'costume')"),
+                _sql_select(table, "rating", rule, "rating NOT IN (1, 2, 3, 4, 5)"),
+                _sql_select(table, "available", rule, "available NOT IN (0, 1)"),
+            ]
+        elif rule == "positive" and table == "products":
+            out.append(_sql_select(table, "price", rule, "round(price, 2) <= 0"))
+        elif rule == "positive" and table == "rentals":
+            out.append(_sql_select(table, "price", rule, f"({_SQL_PARSED_PRICE}) <= 0"))
+        elif rule == "parse" and table == "rentals":
+            out.append(_sql_select(table, "rented_at", rule, f"rented_at IS NOT NULL AND ({_SQL_PARSED_DAY}) IS NULL"))
+            out.append(_sql_select(table, "price", rule, f"price IS NOT NULL AND ({_SQL_PARSED_PRICE}) IS NULL"))
+    return out
+
+
+def _sql_primary_keys() -> list[str]:
+    out = []
+    for table in TABLE_NAMES:
+        keys = PRIMARY_KEYS[table]
+        out.append(
+            f"SELECT '{table}' AS table_name, {_sql_key(table)} AS row_key, '{','.join(keys)}' AS column_name, "
+            f"'primary_key' AS rule, count(*) AS occurrences FROM {table} "
+            f"WHERE {' AND '.join(f'{k} IS NOT NULL' for k in keys)} GROUP BY {', '.join(keys)} HAVING count(*) > 1")
+    return out
+
+
+def _sql_foreign_keys() -> list[str]:
+    return [
+        _sql_select(child, col, "foreign_key",
+                    f"{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{pcol} = {child}.{col})")
+        for child, col, parent, pcol in FOREIGN_KEYS
+    ]
+
+
+CHECK_REQUIRED_SQL = "\nUNION ALL\n".join(_sql_rule_selects("required"))
+CHECK_WIDTH_SQL = "\nUNION ALL\n".join(_sql_rule_selects("width"))
+CHECK_PHONE_SQL = "\nUNION ALL\n".join(_sql_rule_selects("phone"))
+CHECK_EMAIL_SQL = "\nUNION ALL\n".join(_sql_rule_selects("email"))
+CHECK_HOUSE_NUMBER_SQL = "\nUNION ALL\n".join(_sql_rule_selects("house_number"))
+CHECK_POSTAL_CODE_SQL = "\nUNION ALL\n".join(_sql_rule_selects("postal_code"))
+CHECK_DOMAIN_SQL = "\nUNION ALL\n".join(_sql_rule_selects("domain"))
+CHECK_POSITIVE_SQL = "\nUNION ALL\n".join(_sql_rule_selects("positive"))
+CHECK_PRIMARY_KEY_SQL = "\nUNION ALL\n".join(_sql_primary_keys())
+CHECK_FOREIGN_KEY_SQL = "\nUNION ALL\n".join(_sql_foreign_keys())
+
+_ALL_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    [s for rule in ("required", "width", "phone", "email", "house_number", "postal_code", "domain", "positive", "parse")
+     for s in _sql_rule_selects(rule)]
+    + [f"SELECT table_name, row_key, column_name, rule FROM ({s})" for s in _sql_primary_keys()]
+    + _sql_foreign_keys())
+
+VALIDATION_SUMMARY_SQL = f"""
+SELECT table_name, column_name, rule, count(*) AS violations,
+       count(DISTINCT row_key) + max(CASE WHEN row_key IS NULL THEN 1 ELSE 0 END) AS rows_affected
+FROM ({_ALL_VIOLATIONS_SQL}) v GROUP BY table_name, column_name, rule
+"""
