@@ -9,11 +9,17 @@ read back. Parameters take the shop's usual defaults; call the functions in
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardrobe.operators import validation as v
 from wardrobe.plans import analytics as a
 from wardrobe.plans import reports as r
+from wardrobe.plans import storing as st
+from wardrobe.sources.storage import new_work_folder
+from wardrobe.sources.tables import table_path
 from wardrobe.sources.tables import Tables
 
 
@@ -275,3 +281,77 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations per table, column and rule over every check."""
     return v.validation_summary(_t(spark, data_dir))
+
+
+# ---------------------------------------------------------------- storing jobs
+
+def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product table read under its declared schema."""
+    return st.scan_products(spark, table_path(data_dir, "products"))
+
+
+def table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rentals written to a folder, replaced by the halloween rentals, read back."""
+    return st.replace_with_event(_t(spark, data_dir).rentals, new_work_folder(spark, "table_replace"), "halloween")
+
+
+def bucketed_product_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employee workload answered from products and employees bucketed by employee id."""
+    t = _t(spark, data_dir)
+    return st.workload_on_bucketed(t.products, t.employees, new_work_folder(spark, "bucketed"), buckets=8)
+
+
+def sequence_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer renumbered 1..n."""
+    return st.renumber_customers(_t(spark, data_dir).customers)
+
+
+def identity_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers without an id numbered after the greatest existing id."""
+    return st.number_new_customers(_t(spark, data_dir).customers)
+
+
+def mark_rented(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products with availability 0 for every rented product, stored in a new folder."""
+    t = _t(spark, data_dir)
+    return st.store_marked_products(t.products, t.rental_items, new_work_folder(spark, "products_marked"))
+
+
+def price_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored price list, in name order."""
+    return st.store_price_list(_t(spark, data_dir).products, new_work_folder(spark, "price_list"))
+
+
+def price_list_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price list refreshed after every costume's price rises by 1.00."""
+    return st.refresh_price_list_after_raise(_t(spark, data_dir).products, new_work_folder(spark, "price_refresh"))
+
+
+def typed_ingest_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rentals as typed rows with the columns that failed to parse."""
+    return st.typed_ingest_rentals(_t(spark, data_dir).rentals)
+
+
+def upsert_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rentals feed merged by rental id in two delivery batches, re-running the second."""
+    rentals = _t(spark, data_dir).rentals
+    second = (F.abs(F.xxhash64("rental_id", "received_at")) % 2) == 1
+    batches = [rentals.filter(~second), rentals.filter(second), rentals.filter(second)]
+    return st.upsert_in_batches(batches, new_work_folder(spark, "upsert_rentals"))
+
+
+def incremental_rental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rentals delivered in (2020-06-01, 2020-07-01], recording the mark afterwards."""
+    return st.extract_since_last_mark(_t(spark, data_dir).rentals, new_work_folder(spark, "extract"),
+                                      until=dt.datetime(2020, 7, 1), first_since=dt.datetime(2020, 6, 1))
+
+
+def rental_fact_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rented items with their rental's details, written partitioned by start month."""
+    t = _t(spark, data_dir)
+    return st.export_rental_facts(t.rentals, t.rental_items, new_work_folder(spark, "rental_facts"))
+
+
+def customer_history_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per customer with their rentals and first and last dates."""
+    return st.export_customer_histories(_t(spark, data_dir).rentals, new_work_folder(spark, "histories"))
