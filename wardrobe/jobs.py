@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wardrobe.operators import validation as v
 from wardrobe.plans import analytics as a
+from wardrobe.plans import loading as ld
 from wardrobe.plans import reports as r
 from wardrobe.plans import storing as st
 from wardrobe.sources.storage import new_work_folder
@@ -355,3 +356,51 @@ def rental_fact_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_history_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per customer with their rentals and first and last dates."""
     return st.export_customer_histories(_t(spark, data_dir).rentals, new_work_folder(spark, "histories"))
+
+
+# ---------------------------------------------------------------- loading
+
+def _load_one(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    store = ld.RentalStore(spark, new_work_folder(spark, "store"))
+    return ld.load_tables(_t(spark, data_dir), store, "0001", [table])[table]
+
+
+def validated_append_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers accepted into an empty store."""
+    return _load_one(spark, data_dir, "customers")
+
+
+def validated_append_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees accepted into an empty store."""
+    return _load_one(spark, data_dir, "employees")
+
+
+def validated_append_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products accepted into an empty store after the employees."""
+    return _load_one(spark, data_dir, "products")
+
+
+def validated_append_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories accepted into an empty store."""
+    return _load_one(spark, data_dir, "categories")
+
+
+def validated_append_product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category links accepted into an empty store after products and categories."""
+    return _load_one(spark, data_dir, "product_categories")
+
+
+def validated_append_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rentals accepted into an empty store after customers and employees."""
+    return _load_one(spark, data_dir, "rentals")
+
+
+def validated_append_rental_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rental items accepted into an empty store after products and rentals."""
+    return _load_one(spark, data_dir, "rental_items")
+
+
+def nightly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All seven feeds loaded into a fresh store; rows read, accepted and rejected per table."""
+    store = ld.RentalStore(spark, new_work_folder(spark, "store"))
+    return ld.nightly_load(_t(spark, data_dir), store, "0001")
