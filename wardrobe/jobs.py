@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from wardrobe.operators import validation as v
 from wardrobe.plans import analytics as a
 from wardrobe.plans import loading as ld
+from wardrobe.plans import matching as mt
 from wardrobe.plans import reports as r
 from wardrobe.plans import storing as st
 from wardrobe.sources.storage import new_work_folder
@@ -404,3 +405,20 @@ def nightly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """All seven feeds loaded into a fresh store; rows read, accepted and rejected per table."""
     store = ld.RentalStore(spark, new_work_folder(spark, "store"))
     return ld.nightly_load(_t(spark, data_dir), store, "0001")
+
+
+# ---------------------------------------------------------------- matching
+
+def customer_household_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids grouped by shared phone numbers and e-mail addresses."""
+    return mt.customer_household_groups(_t(spark, data_dir))
+
+
+def duplicate_customer_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of customer ids sharing a normalised phone number."""
+    return mt.duplicate_customer_candidates(_t(spark, data_dir))
+
+
+def product_co_rental_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products sharing at least five rentals."""
+    return mt.product_co_rental_pairs(_t(spark, data_dir), 5)
