@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wardrobe.operators import validation as v
 from wardrobe.plans import analytics as a
+from wardrobe.plans import learning as lr
 from wardrobe.plans import loading as ld
 from wardrobe.plans import matching as mt
 from wardrobe.plans import reports as r
@@ -422,3 +423,15 @@ def duplicate_customer_candidates(spark: SparkSession, data_dir: str) -> DataFra
 def product_co_rental_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products sharing at least five rentals."""
     return mt.product_co_rental_pairs(_t(spark, data_dir), 5)
+
+
+# ---------------------------------------------------------------- learning
+
+def product_kind_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted accessory or costume for products without a kind."""
+    return lr.product_kind_fill(_t(spark, data_dir))
+
+
+def customer_value_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers clustered into four value segments by recency, frequency and spend."""
+    return lr.customer_value_segments(_t(spark, data_dir), k=4, seed=42)
