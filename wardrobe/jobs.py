@@ -22,6 +22,7 @@ from wardrobe.plans import matching as mt
 from wardrobe.plans import reports as r
 from wardrobe.plans import storing as st
 from wardrobe.sources.storage import new_work_folder
+from wardrobe.streaming import feeds as sf
 from wardrobe.sources.tables import table_path
 from wardrobe.sources.tables import Tables
 
@@ -435,3 +436,37 @@ def product_kind_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_value_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers clustered into four value segments by recency, frequency and spend."""
     return lr.customer_value_segments(_t(spark, data_dir), k=4, seed=42)
+
+
+# ---------------------------------------------------------------- streaming
+
+def rental_feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rentals feed ingested as a stream: accepted rentals after the whole feed."""
+    t = _t(spark, data_dir)
+    employees = ld.load_employees(t.employees).accepted
+    customers = ld.load_customers(t.customers).accepted
+    ingest = sf.RentalFeedIngest(spark, new_work_folder(spark, "rental_stream"), customers, employees)
+    ingest.run(table_path(data_dir, "rentals")).awaitTermination()
+    return ingest.accepted()
+
+
+def rental_items_stream_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product availability kept current from the rental-items stream."""
+    t = _t(spark, data_dir)
+    employees = ld.load_employees(t.employees).accepted
+    customers = ld.load_customers(t.customers).accepted
+    products = ld.load_products(t.products, employees).accepted
+    rentals = ld.load_rentals(t.rentals, customers, employees).accepted
+    stream = sf.ItemAvailability(spark, new_work_folder(spark, "items_stream"), products, rentals)
+    stream.run(table_path(data_dir, "rental_items")).awaitTermination()
+    return stream.current()
+
+
+def daily_rentals_stream_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct rentals per start day from the rentals stream, all windows closed."""
+    windows = sf.DailyRentalWindows(spark, new_work_folder(spark, "daily_windows"))
+    source = table_path(data_dir, "rentals")
+    windows.run(source).awaitTermination()
+    windows.end_feed()
+    windows.run(source).awaitTermination()
+    return windows.days()

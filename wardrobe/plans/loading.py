@@ -177,19 +177,33 @@ RENTAL_ORDER = ("received_at", "rented_at", "due_at", "event_name", "price", "em
 def load_rentals(batch: DataFrame, customers: DataFrame, employees: DataFrame,
                  stored: DataFrame | None = None) -> Loaded:
     """Rental orders: parse start and price, check values and parents; earliest delivery per id wins."""
+    valid, invalid = validate_rentals(batch, customers, employees)
+    valid, clash = _stored_clash(valid, stored, ["rental_id"])
+    accepted, dups = keep_first(valid, ["rental_id"], list(RENTAL_ORDER))
+    return Loaded(typed_accepted_rentals(accepted), _rejected(invalid, dups.unionByName(clash), "rentals"))
+
+
+def validate_rentals(batch: DataFrame, customers: DataFrame, employees: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(raw rows passing every rental rule, rows failing some rule with ``reject_rules``)."""
     flagged, fk_employee = parent_check(batch, "employee_id", employees, "employee_id")
     flagged, fk_customer = parent_check(flagged, "customer_id", customers, "customer_id")
     parsed_price = parse_price("price")
     checks = (_checks("rentals", "parse", "required", "width")
               + [Check("price", "positive", R.violates(R.positive_ok(parsed_price))), fk_employee, fk_customer])
     valid, invalid = split_valid(with_rules(flagged, checks))
-    valid = valid.drop("_has_employee_id", "_has_customer_id")
-    valid, clash = _stored_clash(valid, stored, ["rental_id"])
-    accepted, dups = keep_first(valid, ["rental_id"], list(RENTAL_ORDER))
-    typed = accepted.select(
+    return valid.drop("_has_employee_id", "_has_customer_id"), invalid
+
+
+def typed_accepted_rentals(accepted: DataFrame) -> DataFrame:
+    """Accepted raw rental rows in the clean, typed schema."""
+    return accepted.select(
         "rental_id", parse_day("rented_at").alias("rented_at"), "due_at", "event_name",
         parse_price("price").alias("price"), "employee_id", "customer_id", "received_at")
-    return Loaded(typed, _rejected(invalid, dups.unionByName(clash), "rentals"))
+
+
+def rejected_rows(invalid: DataFrame, duplicates: DataFrame, table: str) -> DataFrame:
+    """Quarantine rows: rule breakers with their rules, repeated keys as ``primary_key``."""
+    return _rejected(invalid, duplicates, table)
 
 
 def load_rental_items(batch: DataFrame, products: DataFrame, rentals: DataFrame,
@@ -474,3 +488,12 @@ NIGHTLY_LOAD_SQL = "\nUNION ALL\n".join(
         ("product_categories", ACCEPTED_PRODUCT_CATEGORIES_SQL), ("rentals", ACCEPTED_RENTALS_SQL),
         ("rental_items", ACCEPTED_RENTAL_ITEMS_SQL),
     ))
+
+RENTAL_ITEMS_STREAM_AVAILABILITY_SQL = f"""
+SELECT p.product_id,
+       CAST(CASE WHEN EXISTS (SELECT 1 FROM rental_items ri
+                              WHERE ri.product_id = p.product_id
+                                AND ri.rental_id IN (SELECT rental_id FROM ({ACCEPTED_RENTALS_SQL}) r))
+                 THEN 0 ELSE p.available END AS INTEGER) AS available
+FROM ({ACCEPTED_PRODUCTS_SQL}) p
+"""

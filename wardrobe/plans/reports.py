@@ -281,6 +281,14 @@ def category_report(t: Tables, category: str = "mythical") -> DataFrame:
             .select((F.col("pos") + 1).cast("int").alias("line_no"), "message"))
 
 
+CATEGORY_REPORT_SQL = f"""
+WITH b AS ({CATEGORY_BREAKDOWN_SQL})
+SELECT 1 AS line_no, 'Products in category "' || category_name || '": ' || total AS message FROM b
+UNION ALL SELECT 2, 'Accessories in category "' || category_name || '": ' || accessories FROM b
+UNION ALL SELECT 3, 'Costumes in category "' || category_name || '": ' || costumes FROM b
+"""
+
+
 # --------------------------------------------------------------------------- return notices
 
 REMINDER_TEXT = "Reminder for rental %d: the rental period ends in 5 days."
