@@ -23,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -45,6 +46,12 @@ class Loaded:
 
     accepted: DataFrame
     rejected: DataFrame
+    held: tuple[DataFrame, ...] = ()
+
+    def release(self) -> None:
+        """Drop the cached intermediate rows once both outputs are written."""
+        for df in self.held:
+            df.unpersist()
 
 
 # --------------------------------------------------------------------------- building blocks
@@ -55,8 +62,15 @@ def with_rules(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return df.withColumn(REJECT_RULES, F.array_distinct(F.array_compact(F.array(*hits))))
 
 
-def split_valid(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows breaking no rule, without the rules column; rows breaking some rule)."""
+def split_valid(df: DataFrame, held: list[DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
+    """(rows breaking no rule, without the rules column; rows breaking some rule).
+
+    With ``held``, the tagged rows are cached (memory, spilling to disk) and recorded
+    there, so the accepted and the rejected rows are derived from one evaluation.
+    """
+    if held is not None:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        held.append(df)
     ok = F.size(F.col(REJECT_RULES)) == 0
     return df.filter(ok).drop(REJECT_RULES), df.filter(~ok)
 
@@ -108,11 +122,12 @@ def _checks(table: str, *rules: str) -> list[Check]:
 
 def load_employees(batch: DataFrame, stored: DataFrame | None = None) -> Loaded:
     """Staff: contact data required and well formed; the feed's id is the key."""
+    held: list[DataFrame] = []
     checks = _checks("employees", "required", "width", "phone", "email")
-    valid, invalid = split_valid(with_rules(batch, checks))
+    valid, invalid = split_valid(with_rules(batch, checks), held)
     valid, clash = _stored_clash(valid, stored, ["employee_id"])
     accepted, dups = keep_first(valid, ["employee_id"], ["first_name", "last_name", "phone", "email"])
-    return Loaded(accepted, _rejected(invalid, dups.unionByName(clash), "employees"))
+    return Loaded(accepted, _rejected(invalid, dups.unionByName(clash), "employees"), tuple(held))
 
 
 def load_customers(batch: DataFrame, stored: DataFrame | None = None) -> Loaded:
@@ -121,16 +136,17 @@ def load_customers(batch: DataFrame, stored: DataFrame | None = None) -> Loaded:
     Rows without an id are numbered after the greatest stored or supplied id before
     they are checked, so rejected rows leave gaps, as a numbering trigger does.
     """
+    held: list[DataFrame] = []
     stored_max = stored.agg(F.max("customer_id")).first()[0] if stored is not None else None
     batch_max = batch.agg(F.max("customer_id")).first()[0]
     after = max([m for m in (stored_max, batch_max, 0) if m is not None])
     numbered = number_new_customers(batch, after=after)
     checks = _checks("customers", "required", "width", "phone", "email", "house_number", "postal_code")
-    valid, invalid = split_valid(with_rules(numbered, checks))
+    valid, invalid = split_valid(with_rules(numbered, checks), held)
     valid, clash = _stored_clash(valid, stored, ["customer_id"])
     accepted, dups = keep_first(valid, ["customer_id"], list(CUSTOMER_ORDER))
     accepted = accepted.withColumn("email", F.nullif(F.col("email"), F.lit("")))
-    return Loaded(accepted, _rejected(invalid, dups.unionByName(clash), "customers"))
+    return Loaded(accepted, _rejected(invalid, dups.unionByName(clash), "customers"), tuple(held))
 
 
 PRODUCT_ORDER = ("product_name", "size", "color", "manufacturer", "material", "description", "kind",
@@ -139,36 +155,39 @@ PRODUCT_ORDER = ("product_name", "size", "color", "manufacturer", "material", "d
 
 def load_products(batch: DataFrame, employees: DataFrame, stored: DataFrame | None = None) -> Loaded:
     """Catalogue: required values, widths, value sets, price in (0, 10^8) after rounding, staff reference."""
+    held: list[DataFrame] = []
     flagged, fk = parent_check(batch, "employee_id", employees, "employee_id")
     checks = _checks("products", "required", "width", "domain", "positive") + [fk]
-    valid, invalid = split_valid(with_rules(flagged, checks))
+    valid, invalid = split_valid(with_rules(flagged, checks), held)
     valid = valid.drop("_has_employee_id")
     valid, clash = _stored_clash(valid, stored, ["product_id"])
     accepted, dups = keep_first(valid, ["product_id"], list(PRODUCT_ORDER))
     accepted = accepted.withColumn("price", R.to_money("price"))
-    return Loaded(accepted, _rejected(invalid, dups.unionByName(clash), "products"))
+    return Loaded(accepted, _rejected(invalid, dups.unionByName(clash), "products"), tuple(held))
 
 
 def load_categories(batch: DataFrame, stored: DataFrame | None = None) -> Loaded:
     """Category list: name and occasion required and within 50 bytes; first occasion per name wins."""
+    held: list[DataFrame] = []
     checks = _checks("categories", "required", "width")
-    valid, invalid = split_valid(with_rules(batch, checks))
+    valid, invalid = split_valid(with_rules(batch, checks), held)
     valid, clash = _stored_clash(valid, stored, ["category_name"])
     accepted, dups = keep_first(valid, ["category_name"], ["occasion"])
-    return Loaded(accepted, _rejected(invalid, dups.unionByName(clash), "categories"))
+    return Loaded(accepted, _rejected(invalid, dups.unionByName(clash), "categories"), tuple(held))
 
 
 def load_product_categories(batch: DataFrame, products: DataFrame, categories: DataFrame,
                             stored: DataFrame | None = None) -> Loaded:
     """Links to accepted products and categories (exact names), once per pair."""
+    held: list[DataFrame] = []
     flagged, fk_product = parent_check(batch, "product_id", products, "product_id")
     flagged, fk_category = parent_check(flagged, "category_name", categories, "category_name")
     checks = _checks("product_categories", "required", "width") + [fk_product, fk_category]
-    valid, invalid = split_valid(with_rules(flagged, checks))
+    valid, invalid = split_valid(with_rules(flagged, checks), held)
     valid = valid.drop("_has_product_id", "_has_category_name")
     valid, clash = _stored_clash(valid, stored, ["product_id", "category_name"])
     accepted, dups = keep_first(valid, ["product_id", "category_name"], [])
-    return Loaded(accepted, _rejected(invalid, dups.unionByName(clash), "product_categories"))
+    return Loaded(accepted, _rejected(invalid, dups.unionByName(clash), "product_categories"), tuple(held))
 
 
 RENTAL_ORDER = ("received_at", "rented_at", "due_at", "event_name", "price", "employee_id", "customer_id")
@@ -177,20 +196,23 @@ RENTAL_ORDER = ("received_at", "rented_at", "due_at", "event_name", "price", "em
 def load_rentals(batch: DataFrame, customers: DataFrame, employees: DataFrame,
                  stored: DataFrame | None = None) -> Loaded:
     """Rental orders: parse start and price, check values and parents; earliest delivery per id wins."""
-    valid, invalid = validate_rentals(batch, customers, employees)
+    held: list[DataFrame] = []
+    valid, invalid = validate_rentals(batch, customers, employees, held)
     valid, clash = _stored_clash(valid, stored, ["rental_id"])
     accepted, dups = keep_first(valid, ["rental_id"], list(RENTAL_ORDER))
-    return Loaded(typed_accepted_rentals(accepted), _rejected(invalid, dups.unionByName(clash), "rentals"))
+    rejected = _rejected(invalid, dups.unionByName(clash), "rentals")
+    return Loaded(typed_accepted_rentals(accepted), rejected, tuple(held))
 
 
-def validate_rentals(batch: DataFrame, customers: DataFrame, employees: DataFrame) -> tuple[DataFrame, DataFrame]:
+def validate_rentals(batch: DataFrame, customers: DataFrame, employees: DataFrame,
+                     held: list[DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
     """(raw rows passing every rental rule, rows failing some rule with ``reject_rules``)."""
     flagged, fk_employee = parent_check(batch, "employee_id", employees, "employee_id")
     flagged, fk_customer = parent_check(flagged, "customer_id", customers, "customer_id")
     parsed_price = parse_price("price")
     checks = (_checks("rentals", "parse", "required", "width")
               + [Check("price", "positive", R.violates(R.positive_ok(parsed_price))), fk_employee, fk_customer])
-    valid, invalid = split_valid(with_rules(flagged, checks))
+    valid, invalid = split_valid(with_rules(flagged, checks), held)
     return valid.drop("_has_employee_id", "_has_customer_id"), invalid
 
 
@@ -209,14 +231,15 @@ def rejected_rows(invalid: DataFrame, duplicates: DataFrame, table: str) -> Data
 def load_rental_items(batch: DataFrame, products: DataFrame, rentals: DataFrame,
                       stored: DataFrame | None = None) -> Loaded:
     """Products in rentals with accepted parents; earliest delivery per (product, rental) wins."""
+    held: list[DataFrame] = []
     flagged, fk_product = parent_check(batch, "product_id", products, "product_id")
     flagged, fk_rental = parent_check(flagged, "rental_id", rentals, "rental_id")
     checks = _checks("rental_items", "required") + [fk_product, fk_rental]
-    valid, invalid = split_valid(with_rules(flagged, checks))
+    valid, invalid = split_valid(with_rules(flagged, checks), held)
     valid = valid.drop("_has_product_id", "_has_rental_id")
     valid, clash = _stored_clash(valid, stored, ["product_id", "rental_id"])
     accepted, dups = keep_first(valid, ["product_id", "rental_id"], ["received_at"])
-    return Loaded(accepted, _rejected(invalid, dups.unionByName(clash), "rental_items"))
+    return Loaded(accepted, _rejected(invalid, dups.unionByName(clash), "rental_items"), tuple(held))
 
 
 # --------------------------------------------------------------------------- the store
@@ -344,6 +367,7 @@ def load_tables(t: Tables, store: RentalStore, load_id: str = "0001",
         kind = "staged" if name == "products" else "clean"
         accepted[name] = store.write(kind, name, result.accepted, load_id)
         store.write("quarantine", name, result.rejected, load_id)
+        result.release()
         if name in ("products", "rental_items"):
             refresh_products()
     return accepted
