@@ -7,6 +7,7 @@ root, which is the cluster's shared checkpoint folder (``spark.checkpoint.dir``)
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +20,21 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder that storing jobs and checkpoints use.
 
     It is read from the session (``spark.checkpoint.dir`` or the context's checkpoint
-    folder) and must name storage that every executor sees.
+    folder) and must name storage that every executor sees. Only a local session
+    without either setting gets a fresh folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "no shared work folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to a folder that all executors can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "no shared work folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
+                "to a folder that all executors can reach"
+            )
+        # A local session runs on one machine, so a fresh folder of its own is shared
+        # by all its tasks; it is set only because the session names none.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
