@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardrobe.functions.normalize import normalized_email, normalized_phone
 from wardrobe.operators.current import distinct_items
 from wardrobe.operators.graph import component_labels
+from wardrobe.operators.pairs import DEFAULT_BLOCK_SIZE, pairs_within_groups
 from wardrobe.sources.tables import Tables
 
 
@@ -58,18 +59,17 @@ SELECT s AS customer_id, min(d) AS group_id, count(DISTINCT d) AS group_size FRO
 """
 
 
-def duplicate_customer_candidates(t: Tables) -> DataFrame:
+def duplicate_customer_candidates(t: Tables, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Pairs of distinct customer ids sharing a normalised phone number, with the (smallest) phone.
 
-    Every pair within a phone group is part of the answer, so the self-join emits
-    them; ids are made distinct per phone first, so copies of a row add nothing.
+    Every pair within a phone group is part of the answer. Ids are made distinct per
+    phone first, so copies of a row add nothing, and a phone shared by very many
+    customers is paired block by block over many tasks (``pairs_within_groups``).
     """
     phones = (t.customers.filter(F.col("customer_id").isNotNull())
               .select("customer_id", normalized_phone("phone").alias("phone"))
               .filter(F.col("phone").isNotNull()).distinct())
-    a = phones.select(F.col("customer_id").alias("customer_id_a"), "phone")
-    b = phones.select(F.col("customer_id").alias("customer_id_b"), "phone")
-    pairs = a.join(b, "phone").filter(F.col("customer_id_a") < F.col("customer_id_b"))
+    pairs = pairs_within_groups(phones, "phone", "customer_id", "customer_id_a", "customer_id_b", block_size)
     return pairs.groupBy("customer_id_a", "customer_id_b").agg(F.min("phone").alias("phone"))
 
 
@@ -85,20 +85,18 @@ WHERE a.phone IS NOT NULL GROUP BY 1, 2
 """
 
 
-def product_co_rental_pairs(t: Tables, min_support: int = 5) -> DataFrame:
+def product_co_rental_pairs(t: Tables, min_support: int = 5, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Pairs of products sharing at least ``min_support`` distinct rentals.
 
     A pair can only reach the support if each product alone does, so items are first
     reduced to products in at least ``min_support`` rentals (a grouped count); only
-    then are the items of each rental paired.
+    then are the items of each rental paired, a very large rental block by block.
     """
     items = distinct_items(t.rental_items)
     frequent = (items.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
                 .filter(F.col("n") >= min_support).select("product_id"))
     kept = items.join(frequent, "product_id", "left_semi")
-    a = kept.select("rental_id", F.col("product_id").alias("product_a"))
-    b = kept.select("rental_id", F.col("product_id").alias("product_b"))
-    pairs = a.join(b, "rental_id").filter(F.col("product_a") < F.col("product_b"))
+    pairs = pairs_within_groups(kept, "rental_id", "product_id", "product_a", "product_b", block_size)
     return (pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("rentals_together"))
             .filter(F.col("rentals_together") >= min_support))
 
