@@ -7,11 +7,12 @@ repeated keys are resolved, so a bad row never displaces a good one; among the
 surviving rows of one key, the first in a fixed order wins and the others are
 rejected as repeated keys.
 
-Resolving repeats is skew-safe: the winner per key is a partial aggregation
-(``min`` over a struct of the ordering columns), and the losers are the multiset
-difference ``valid - accepted`` (``exceptAll``, an aggregation on all columns), so
-exact copies of a row - a re-sent feed can repeat one row very many times - are
-counted, not gathered into one task.
+Resolving repeats is skew-safe: the winner and the row count per key come from one
+partial aggregation (``min`` over a struct of the ordering columns), and only rows of
+keys that repeat are compared with their winner, as a multiset difference
+(``exceptAll``, itself an aggregation on all columns). Exact copies of a row - a
+re-sent feed can repeat one row very many times - are counted, not gathered into
+one task, and a load without repeats shuffles its rows once.
 
 ``nightly_load`` runs all seven loads against a store folder, parents first, and
 writes every table with overwrite semantics keyed by ``load_id``: re-running a
@@ -79,14 +80,23 @@ def keep_first(valid: DataFrame, keys: Sequence[str], order: Sequence[str]) -> t
     """One row per key - the first in ascending ``order`` (nulls first) - and all other rows.
 
     ``order`` must list every non-key column, so the winning values form a whole row.
+    Keys must be non-null (the required-value rule runs first). Both outputs come from
+    one grouped aggregate (partial before the shuffle, so a hot key is pre-reduced);
+    only rows whose key repeats are compared again to find the losing copies.
     """
     columns = valid.columns
     if not order:
-        accepted = valid.distinct()
-    else:
-        winners = valid.groupBy(*keys).agg(F.min(F.struct(*order)).alias("_w"))
-        accepted = winners.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in order]).select(*columns)
-    return accepted, valid.exceptAll(accepted)
+        counted = valid.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+        copies = F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("_copy")
+        repeats = counted.filter(F.col("_n") > 1).select(*columns, copies).drop("_copy")
+        return counted.select(*columns), repeats
+    stats = valid.groupBy(*keys).agg(F.min(F.struct(*order)).alias("_w"), F.count(F.lit(1)).alias("_n"))
+    accepted = stats.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in order]).select(*columns)
+    repeated = stats.filter(F.col("_n") > 1).select(*keys)
+    contested = valid.join(repeated, list(keys), "left_semi")
+    winners = (stats.filter(F.col("_n") > 1)
+               .select(*keys, *[F.col(f"_w.{c}").alias(c) for c in order]).select(*columns))
+    return accepted, contested.exceptAll(winners)
 
 
 def parent_check(df: DataFrame, column: str, parent_keys: DataFrame, parent_column: str) -> tuple[DataFrame, Check]:
