@@ -190,6 +190,11 @@ def employee_rental_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.employee_rental_counts(_t(spark, data_dir))
 
 
+def employee_monthly_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees ranked by revenue taken in each month, ties sharing a rank."""
+    return a.employee_monthly_revenue_rank(_t(spark, data_dir))
+
+
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by year, month and event with subtotals."""
     return a.revenue_rollup(_t(spark, data_dir))

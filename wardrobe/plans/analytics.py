@@ -335,6 +335,35 @@ FROM ({CURRENT_TYPED_RENTALS_SQL}) c GROUP BY employee_id
 """
 
 
+def employee_monthly_revenue_rank(t: Tables) -> DataFrame:
+    """Per month of the rental start, each employee's rentals and revenue, ranked by revenue.
+
+    Counts current rentals with a parsed start, a parsed price and an employee id.
+    Rank 1 is the largest revenue of the month; equal revenues share a rank and the
+    next rank skips past them. The window runs over one row per (month, employee)
+    after the grouped sums, so its partitions are bounded by the staff, not the rentals.
+    """
+    rows = (current_typed_rentals(t.rentals)
+            .filter(F.col("rented_at").isNotNull() & F.col("price").isNotNull() & F.col("employee_id").isNotNull()))
+    per = (rows.groupBy(month_start("rented_at").alias("month"), "employee_id")
+           .agg(F.count(F.lit(1)).alias("rentals"), _money_sum("price").alias("revenue")))
+    by_revenue = Window.partitionBy("month").orderBy(F.col("revenue").desc())
+    return per.withColumn("rank", F.rank().over(by_revenue).cast("int"))
+
+
+EMPLOYEE_MONTHLY_REVENUE_RANK_SQL = f"""
+SELECT month, employee_id, rentals, revenue,
+       CAST(rank() OVER (PARTITION BY month ORDER BY revenue DESC) AS INTEGER) AS rank
+FROM (
+  SELECT CAST(date_trunc('month', rented_at) AS DATE) AS month, employee_id, count(*) AS rentals,
+         CAST(sum(price) AS DECIMAL(20,2)) AS revenue
+  FROM ({CURRENT_TYPED_RENTALS_SQL}) c
+  WHERE rented_at IS NOT NULL AND price IS NOT NULL AND employee_id IS NOT NULL
+  GROUP BY 1, 2
+)
+"""
+
+
 def revenue_rollup(t: Tables) -> DataFrame:
     """Revenue by (year, month, event) with month, year and grand-total subtotals.
 
