@@ -17,7 +17,8 @@ import support
 from wardrobe.plans import loading as ld
 from wardrobe.sources.schemas import RAW_SCHEMAS
 from wardrobe.sources.tables import Tables
-from wardrobe.streaming.feeds import ItemAvailability, RentalFeedIngest
+from wardrobe.streaming import feeds
+from wardrobe.streaming.feeds import DailyRentalWindows, ItemAvailability, RentalFeedIngest
 
 PARTS = 4
 
@@ -102,3 +103,30 @@ def test_availability_over_batches_matches_whole_feed(spark, odd_dir, tmp_path):
     resumed.run(str(feed)).awaitTermination()
 
     support.assert_same(resumed.current(), support.duck(odd_dir), ld.RENTAL_ITEMS_STREAM_AVAILABILITY_SQL)
+
+
+def test_daily_windows_over_batches_with_restart(spark, odd_dir, tmp_path):
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    staging = tmp_path / "staging"
+    staging.mkdir()
+    names = [f"part-{i}.parquet" for i in range(PARTS)]
+    _split_feed(os.path.join(odd_dir, "rentals.parquet"), str(staging), names)
+    # Delivery order: the earliest rows (last file) first. The file source takes files
+    # in modification-time order, so the times are set to match.
+    arrival = list(reversed(names))
+    for i, n in enumerate(arrival):
+        os.utime(staging / n, (1_000_000 + i, 1_000_000 + i))
+
+    work = str(tmp_path / f"days-{uuid.uuid4().hex}")
+    for n in arrival[:2]:
+        os.replace(staging / n, feed / n)
+    DailyRentalWindows(spark, work).run(str(feed)).awaitTermination()
+    for n in arrival[2:]:
+        os.replace(staging / n, feed / n)
+    resumed = DailyRentalWindows(spark, work)
+    resumed.run(str(feed)).awaitTermination()
+    resumed.end_feed()
+    resumed.run(str(feed)).awaitTermination()
+
+    support.assert_same(resumed.days(), support.duck(odd_dir), feeds.DAILY_RENTALS_STREAM_WINDOW_SQL)
