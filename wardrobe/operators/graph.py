@@ -15,6 +15,12 @@ labels flow entity -> attribute -> entity:
 Labels only decrease and every label is an entity id of the same component, so
 the fixpoint labels every entity with the smallest id of its component. Each
 round is checkpointed to cut lineage; the loop stops when no label changes.
+
+Two joins are keyed by values that can be hot: edges meet attribute labels by
+attribute (a popular phone number), and pointer jumping meets labels by label (a
+giant component). The other side holds one row per key in both, so adaptive
+execution's skew-join handling (on by default) splits a hot partition of the edge
+or entity side across tasks and copies the single matching row to each.
 """
 
 from __future__ import annotations
