@@ -44,6 +44,12 @@ def _split_feed(src: str, folder: str, names: list[str]) -> None:
         pq.write_table(table.filter(pc.fill_null(cond, False)), os.path.join(folder, names[i]))
 
 
+def _arrive_in_order(folder, names: list[str]) -> None:
+    """The file source takes files in modification-time order; set the times to ``names``' order."""
+    for i, n in enumerate(names):
+        os.utime(folder / n, (1_000_000 + i, 1_000_000 + i))
+
+
 def test_stream_over_batches_matches_whole_load(spark, odd_dir, tmp_path):
     feed = tmp_path / "feed"
     feed.mkdir()
@@ -53,6 +59,7 @@ def test_stream_over_batches_matches_whole_load(spark, odd_dir, tmp_path):
     _split_feed(os.path.join(odd_dir, "rentals.parquet"), str(staging), names)
     assert sum(pq.read_metadata(staging / n).num_rows for n in names) == pq.read_metadata(
         os.path.join(odd_dir, "rentals.parquet")).num_rows
+    _arrive_in_order(staging, names)
 
     t = Tables.from_folder(spark, odd_dir)
     customers = ld.load_customers(t.customers).accepted
@@ -112,11 +119,9 @@ def test_daily_windows_over_batches_with_restart(spark, odd_dir, tmp_path):
     staging.mkdir()
     names = [f"part-{i}.parquet" for i in range(PARTS)]
     _split_feed(os.path.join(odd_dir, "rentals.parquet"), str(staging), names)
-    # Delivery order: the earliest rows (last file) first. The file source takes files
-    # in modification-time order, so the times are set to match.
+    # Delivery order: the earliest rows (last file) first.
     arrival = list(reversed(names))
-    for i, n in enumerate(arrival):
-        os.utime(staging / n, (1_000_000 + i, 1_000_000 + i))
+    _arrive_in_order(staging, arrival)
 
     work = str(tmp_path / f"days-{uuid.uuid4().hex}")
     for n in arrival[:2]:
