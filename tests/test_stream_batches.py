@@ -2,7 +2,9 @@
 
 A feed is split into files by delivery time and the files arrive latest first, so
 later batches bring earlier deliveries that displace rows accepted before. Each
-stream is stopped after two files and resumed from its checkpoint for the rest.
+stream is stopped after two files and resumed from its checkpoint for the rest. The
+rental ingest runs without compaction and with compactions that leave the last
+batch reading a snapshot alone or a snapshot plus later logs.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ import os
 import uuid
 
 import pyarrow.compute as pc
+import pytest
 import pyarrow.parquet as pq
 
 import support
@@ -50,7 +53,8 @@ def _arrive_in_order(folder, names: list[str]) -> None:
         os.utime(folder / n, (1_000_000 + i, 1_000_000 + i))
 
 
-def test_stream_over_batches_matches_whole_load(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("compact_every", [0, 2, 3])
+def test_stream_over_batches_matches_whole_load(spark, odd_dir, tmp_path, compact_every):
     feed = tmp_path / "feed"
     feed.mkdir()
     names = [f"part-{i}.parquet" for i in range(PARTS)]
@@ -69,13 +73,13 @@ def test_stream_over_batches_matches_whole_load(spark, odd_dir, tmp_path):
     # First two files, one per micro-batch; then stop.
     for n in names[:2]:
         os.replace(staging / n, feed / n)
-    ingest = RentalFeedIngest(spark, work, customers, employees)
+    ingest = RentalFeedIngest(spark, work, customers, employees, compact_every)
     ingest.run(str(feed)).awaitTermination()
 
     # The rest arrive later; a new query on the same checkpoint picks up only those.
     for n in names[2:]:
         os.replace(staging / n, feed / n)
-    resumed = RentalFeedIngest(spark, work, customers, employees)
+    resumed = RentalFeedIngest(spark, work, customers, employees, compact_every)
     resumed.run(str(feed)).awaitTermination()
 
     con = support.duck(odd_dir)
@@ -84,6 +88,9 @@ def test_stream_over_batches_matches_whole_load(spark, odd_dir, tmp_path):
     assert resumed.accepted().count() + resumed.quarantine().count() == raw
     # The late files did bring earlier deliveries that replaced accepted rows.
     assert resumed.logs.read("displaced", RAW_SCHEMAS["rentals"]).count() > 0
+    # One file per batch: batches 0..PARTS-1, compacted after every compact_every-th.
+    snapshots = sorted(os.listdir(os.path.join(work, "live"))) if compact_every else []
+    assert snapshots == [f"upto={b}" for b in range(PARTS) if compact_every and (b + 1) % compact_every == 0]
 
 
 def test_availability_over_batches_matches_whole_feed(spark, odd_dir, tmp_path):
