@@ -334,7 +334,7 @@ def load_tables(t: Tables, store: RentalStore, load_id: str = "0001",
     Returns the accepted rows of every table loaded, read back from the store. Each
     table is validated against the accepted parents (stored ones included) and split
     into clean rows and quarantined rows with their table, rules and original values.
-    After products and after rental items, a products snapshot with rented products
+    Once products and rental items are loaded, a products snapshot with rented products
     marked unavailable is written and the stored price list is rebuilt from it.
     Re-running with the same ``load_id`` replaces this load's output.
     """
@@ -358,6 +358,9 @@ def load_tables(t: Tables, store: RentalStore, load_id: str = "0001",
         current = store.write("snapshots", "products", snapshot, load_id)
         store_price_list(current, store.price_list_path)
 
+    # The snapshot and price list depend on products and rental items; a later refresh in
+    # the same load replaces an earlier one, so only the last of the two triggers it.
+    refresh_after = [name for name in order if name in ("products", "rental_items")][-1:]
     for name in order:
         batch, previous = t.table(name), stored[name]
         if name == "employees":
@@ -378,7 +381,7 @@ def load_tables(t: Tables, store: RentalStore, load_id: str = "0001",
         accepted[name] = store.write(kind, name, result.accepted, load_id)
         store.write("quarantine", name, result.rejected, load_id)
         result.release()
-        if name in ("products", "rental_items"):
+        if name in refresh_after:
             refresh_products()
     return accepted
 
