@@ -13,8 +13,8 @@ import os
 import uuid
 
 import pyarrow.compute as pc
-import pytest
 import pyarrow.parquet as pq
+import pytest
 
 import support
 from wardrobe.plans import loading as ld

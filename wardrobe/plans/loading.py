@@ -124,7 +124,7 @@ def _stored_clash(valid: DataFrame, stored_keys: DataFrame | None, keys: Sequenc
     return valid.join(k, list(keys), "left_anti"), valid.join(k, list(keys), "left_semi")
 
 
-def _checks(table: str, *rules: str) -> list[Check]:
+def _table_checks(table: str, *rules: str) -> list[Check]:
     return row_checks(table, rules)
 
 
@@ -133,7 +133,7 @@ def _checks(table: str, *rules: str) -> list[Check]:
 def load_employees(batch: DataFrame, stored: DataFrame | None = None) -> Loaded:
     """Staff: contact data required and well formed; the feed's id is the key."""
     held: list[DataFrame] = []
-    checks = _checks("employees", "required", "width", "phone", "email")
+    checks = _table_checks("employees", "required", "width", "phone", "email")
     valid, invalid = split_valid(with_rules(batch, checks), held)
     valid, clash = _stored_clash(valid, stored, ["employee_id"])
     accepted, dups = keep_first(valid, ["employee_id"], ["first_name", "last_name", "phone", "email"])
@@ -151,7 +151,7 @@ def load_customers(batch: DataFrame, stored: DataFrame | None = None) -> Loaded:
     batch_max = batch.agg(F.max("customer_id")).first()[0]
     after = max([m for m in (stored_max, batch_max, 0) if m is not None])
     numbered = number_new_customers(batch, after=after)
-    checks = _checks("customers", "required", "width", "phone", "email", "house_number", "postal_code")
+    checks = _table_checks("customers", "required", "width", "phone", "email", "house_number", "postal_code")
     valid, invalid = split_valid(with_rules(numbered, checks), held)
     valid, clash = _stored_clash(valid, stored, ["customer_id"])
     accepted, dups = keep_first(valid, ["customer_id"], list(CUSTOMER_ORDER))
@@ -167,7 +167,7 @@ def load_products(batch: DataFrame, employees: DataFrame, stored: DataFrame | No
     """Catalogue: required values, widths, value sets, price in (0, 10^8) after rounding, staff reference."""
     held: list[DataFrame] = []
     flagged, fk = parent_check(batch, "employee_id", employees, "employee_id")
-    checks = _checks("products", "required", "width", "domain", "positive") + [fk]
+    checks = _table_checks("products", "required", "width", "domain", "positive") + [fk]
     valid, invalid = split_valid(with_rules(flagged, checks), held)
     valid = valid.drop("_has_employee_id")
     valid, clash = _stored_clash(valid, stored, ["product_id"])
@@ -179,7 +179,7 @@ def load_products(batch: DataFrame, employees: DataFrame, stored: DataFrame | No
 def load_categories(batch: DataFrame, stored: DataFrame | None = None) -> Loaded:
     """Category list: name and occasion required and within 50 bytes; first occasion per name wins."""
     held: list[DataFrame] = []
-    checks = _checks("categories", "required", "width")
+    checks = _table_checks("categories", "required", "width")
     valid, invalid = split_valid(with_rules(batch, checks), held)
     valid, clash = _stored_clash(valid, stored, ["category_name"])
     accepted, dups = keep_first(valid, ["category_name"], ["occasion"])
@@ -192,7 +192,7 @@ def load_product_categories(batch: DataFrame, products: DataFrame, categories: D
     held: list[DataFrame] = []
     flagged, fk_product = parent_check(batch, "product_id", products, "product_id")
     flagged, fk_category = parent_check(flagged, "category_name", categories, "category_name")
-    checks = _checks("product_categories", "required", "width") + [fk_product, fk_category]
+    checks = _table_checks("product_categories", "required", "width") + [fk_product, fk_category]
     valid, invalid = split_valid(with_rules(flagged, checks), held)
     valid = valid.drop("_has_product_id", "_has_category_name")
     valid, clash = _stored_clash(valid, stored, ["product_id", "category_name"])
@@ -220,7 +220,7 @@ def validate_rentals(batch: DataFrame, customers: DataFrame, employees: DataFram
     flagged, fk_employee = parent_check(batch, "employee_id", employees, "employee_id")
     flagged, fk_customer = parent_check(flagged, "customer_id", customers, "customer_id")
     parsed_price = parse_price("price")
-    checks = (_checks("rentals", "parse", "required", "width")
+    checks = (_table_checks("rentals", "parse", "required", "width")
               + [Check("price", "positive", R.violates(R.positive_ok(parsed_price))), fk_employee, fk_customer])
     valid, invalid = split_valid(with_rules(flagged, checks), held)
     return valid.drop("_has_employee_id", "_has_customer_id"), invalid
@@ -244,7 +244,7 @@ def load_rental_items(batch: DataFrame, products: DataFrame, rentals: DataFrame,
     held: list[DataFrame] = []
     flagged, fk_product = parent_check(batch, "product_id", products, "product_id")
     flagged, fk_rental = parent_check(flagged, "rental_id", rentals, "rental_id")
-    checks = _checks("rental_items", "required") + [fk_product, fk_rental]
+    checks = _table_checks("rental_items", "required") + [fk_product, fk_rental]
     valid, invalid = split_valid(with_rules(flagged, checks), held)
     valid = valid.drop("_has_product_id", "_has_rental_id")
     valid, clash = _stored_clash(valid, stored, ["product_id", "rental_id"])
