@@ -39,3 +39,13 @@ def test_one_employee_is_filtered_in_the_scan_and_columns_pruned(spark, small_di
 def test_geography_reads_only_its_columns(spark, small_dir):
     plan = _plan(jobs.customer_geography(spark, small_dir))
     assert "ReadSchema: struct<customer_id:bigint,city:string,country:string>" in plan
+
+
+def test_customer_spend_is_aggregated_before_the_join(spark, small_dir):
+    # The physical plan prints the root first: an aggregation below the join appears after it.
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        jobs.customer_totals(spark, small_dir).explain()
+    plan = out.getvalue()
+    assert "Join" in plan and "partial_sum(price#" in plan
+    assert plan.index("Join") < plan.index("partial_sum(price#")
