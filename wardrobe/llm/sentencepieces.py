@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import os
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardrobe.llm.rows import documents
-from wardrobe.llm.wordtable import WordTable, in_batches
+from wardrobe.llm.wordtable import in_batches, shared_table
 
 BASE = 0x9E3779B97F4A7C15
 BLANK = "▁"
@@ -226,7 +227,7 @@ def encode_texts(docs: DataFrame, pieces: Pieces) -> DataFrame:
     words = re.compile(f"{BLANK}*[^{BLANK}\n]+|\n|{BLANK}+" if not any("\n" in p for p in pieces.known) else f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(Encoder(pieces).encode)
+        table = shared_table(("pieces", zlib.crc32(b"|".join(pieces.texts)), pieces.bpe), lambda: Encoder(pieces).encode)
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for part in in_batches(texts):

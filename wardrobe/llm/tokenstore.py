@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardrobe.llm.rows import documents
-from wardrobe.llm.wordtable import WordTable, in_batches
+from wardrobe.llm.wordtable import in_batches, shared_table
 from wardrobe.sources.storage import new_work_folder
 
 SAMPLE = 256
@@ -90,18 +90,52 @@ class EliasFano:
                    np.frombuffer(data, "<u4", -1, at + low + high))
 
 
-def _word_encoder(tokenizer: str):
+def _load(tokenizer: str):
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs one task per core
     from tokenizers import Tokenizer
 
-    loaded = Tokenizer.from_file(tokenizer)
+    return Tokenizer.from_file(tokenizer)
+
+
+class _ModelSpelling(dict):
+    """How the tokenizer's model spells a letter; None if it isn't kept as one piece. For str.translate."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self._pieces, self._normal = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.normalizer.normalize_str
+
+    def __missing__(self, point: int) -> str:
+        pieces = self._pieces(chr(point))
+        self[point] = pieces[0][0] if len(pieces) == 1 and self._normal(chr(point)) == chr(point) else ""
+        return self[point]
+
+
+def _word_encoder(tokenizer: str):
+    """Encodes distinct words. Most are plain Latin letters, perhaps with a comma or full stop behind. If the
+    tokenizer only lower-cases such words and splits off the sign, they go straight to its model."""
+    loaded = _load(tokenizer)
     encode = getattr(loaded, "encode_batch_fast", loaded.encode_batch)
+    letters = "abcdefghijklmnopqrstuvwxyzäéß"
+    direct = (loaded.normalizer is not None and loaded.pre_tokenizer is not None
+              and loaded.normalizer.normalize_str(letters[:-1].upper() + "ß,") == letters + ","
+              and all(len(loaded.pre_tokenizer.pre_tokenize_str(letters + sign)) == 2 for sign in ",."))
+    model, spelling = loaded.model, _ModelSpelling(loaded) if direct else {}
+    signs = {sign: encode([sign], add_special_tokens=False)[0].ids for sign in ",."}
 
     def words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in encode(words, add_special_tokens=False)]
-        return np.array([i for word in ids for i in word], np.int32), np.array([len(word) for word in ids], np.int64)
+        ids: list[list[int]] = [[]] * len(words)
+        other = []
+        for i, word in enumerate(words):
+            stem, sign = (word[:-1], word[-1]) if word[-1:] in signs else (word, "")
+            if direct and stem.isalpha() and max(stem) <= "\u00ff":
+                ids[i] = [t.id for t in model.tokenize(stem.lower().translate(spelling))] + signs.get(sign, [])
+            else:
+                other.append(i)
+        for i, found in zip(other, encode([words[i] for i in other], add_special_tokens=False)):
+            ids[i] = found.ids
+        return np.array([i for word in ids for i in word], np.int32), np.fromiter(map(len, ids), np.int64, len(ids))
 
-    return words, loaded.get_vocab_size()
+    return words
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, shard_tokens: int = 4_000_000) -> None:
@@ -111,10 +145,10 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, shar
     turn. Documents are range-partitioned by id; a partition is written as pieces of about
     ``shard_tokens`` ids, so a task holds one piece at a time.
     """
+    kind = np.dtype("<u2" if max(_load(tokenizer).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, vocabulary = _word_encoder(tokenizer)
-        table, kind = WordTable(encode), np.dtype("<u2" if max(vocabulary, end_id + 1) <= 1 << 16 else "<u4")
+        table = shared_table(("tokenizer", tokenizer), lambda: _word_encoder(tokenizer))
         piece, ids, tokens, counts = 0, [], [], []
 
         def flush() -> pa.RecordBatch:

@@ -16,7 +16,7 @@ import numpy as np
 class WordTable:
     """Keeps the ids of the first ``limit`` words met; later ones only while a batch needs them."""
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 600_000):
         self._encode, self._limit = encode, limit
         self._known: dict[str, int] = {}
         self._ids, self._counts = np.zeros(0, np.int32), np.zeros(0, np.int64)
@@ -43,13 +43,24 @@ class WordTable:
         return out, np.bincount(owner, each, len(texts)).astype(np.int64)
 
 
-def in_batches(texts: list[str], chars: int = 2_000_000) -> Iterator[slice]:
-    """Slices of ``texts`` that hold about ``chars`` characters each (a longer text stands alone)."""
+_TABLES: dict[object, WordTable] = {}
+
+
+def shared_table(key: object, encoder: Callable[[], Callable[[list[str]], tuple[np.ndarray, np.ndarray]]]) -> WordTable:
+    """The table of ``key``, kept by the worker process from task to task; the last one only."""
+    if key not in _TABLES:
+        _TABLES.clear()
+        _TABLES[key] = WordTable(encoder())
+    return _TABLES[key]
+
+
+def in_batches(texts: list[str | None], chars: int = 2_000_000) -> Iterator[slice]:
+    """Slices of ``texts`` of about ``chars`` characters each; a longer text stands alone, a missing one counts as empty."""
     start = total = 0
     for i, text in enumerate(texts):
-        if i > start and total + len(text) > chars:
+        if i > start and total + len(text or "") > chars:
             yield slice(start, i)
             start, total = i, 0
-        total += len(text)
+        total += len(text or "")
     if start < len(texts):
         yield slice(start, len(texts))
