@@ -244,12 +244,19 @@ def decode_texts(encoded: DataFrame, pieces: Pieces) -> DataFrame:
     columns = [c for c in encoded.columns if c != "text"]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        letters, sizes = np.frombuffer(b"".join(pieces.texts), np.uint8), np.array([len(t) for t in pieces.texts])
+        starts = np.cumsum(sizes) - sizes
         for batch in batches:
-            ids = batch.column("ids")
-            spelled = list(map(pieces.texts.__getitem__, ids.flatten().to_pylist()))
-            ends = np.cumsum([len(x or ()) for x in ids]).tolist() if len(ids) else []
-            texts = [b"".join(spelled[a:b])[1:].decode("utf-8", "replace") for a, b in zip([0, *ends], ends)]
-            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in columns], pa.array(texts, pa.string())], names=[*columns, "text"])
+            for at in range(0, len(batch), 500):
+                part = batch.slice(at, 500)
+                ids = part.column("ids").flatten().to_numpy()
+                ends = np.cumsum(sizes[ids])
+                places = np.repeat(starts[ids] - ends + sizes[ids], sizes[ids]) + np.arange(ends[-1] if len(ids) else 0)
+                spelled = letters[places].tobytes()
+                counts = part.column("ids").value_lengths().fill_null(0).to_numpy()
+                cuts = np.r_[0, ends][np.r_[0, np.cumsum(counts)]].tolist()
+                texts = [spelled[a + 1:b].decode("utf-8", "replace") for a, b in zip(cuts, cuts[1:])]  # without the blank put in front
+                yield pa.RecordBatch.from_arrays([*[part.column(c) for c in columns], pa.array(texts, pa.string())], names=[*columns, "text"])
 
     return encoded.select(*columns).mapInArrow(decode, encoded.select(*columns).withColumn("text", F.lit("")).schema)
 

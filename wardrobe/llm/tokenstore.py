@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardrobe.llm.rows import documents
@@ -138,7 +138,7 @@ def _word_encoder(tokenizer: str):
     return words
 
 
-def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, shard_tokens: int = 4_000_000) -> None:
+def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, shard_tokens: int = 2_000_000) -> None:
     """Encode (doc_id, text) with a tokenizer file and write the shards to ``folder``.
 
     Only for tokenizers that drop white space, where a text's ids are its words' ids in
@@ -183,8 +183,12 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, shar
     ordered.mapInArrow(shards, SHARD).write.option("compression", "zstd").parquet(folder)
 
 
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """(doc_id, start, tokens): each stored document; ``start`` counts the ids of all before it."""
+def read_documents(spark: SparkSession, folder: str, with_tokens: bool = True) -> DataFrame:
+    """(doc_id, start, n_tokens, crc32[, tokens]): each stored document.
+
+    ``start`` counts the ids of all documents before it; ``crc32`` is the unsigned checksum of
+    its ids as little-endian unsigned 32-bit integers.
+    """
     stored = spark.read.schema(SHARD).parquet(folder)
     # One row per stored piece, without its ids: a running total over this list places the pieces.
     order = Window.orderBy("id_base", "shard", "piece").rowsBetween(Window.unboundedPreceding, -1)
@@ -194,35 +198,27 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                tokens = np.frombuffer(row["tokens"], f"<u{row['width']}").astype(np.int32)
+                tokens = np.frombuffer(row["tokens"], f"<u{row['width']}")
                 ends = EliasFano.from_bytes(row["ends"]).all()
                 ids = EliasFano.from_bytes(row["ids"]).all() + row["id_base"]
                 first = np.concatenate(([0], ends[:-1]))
-                for at in range(0, len(ids), 2000):
-                    part = slice(at, at + 2000)
+                for at in range(0, len(ids), 1000):
+                    part = slice(at, at + 1000)
                     low, high = first[part][0], ends[part][-1]
+                    found = tokens[low:high].astype("<u4")
                     offsets = np.append(first[part], high) - low
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(ids[part]), pa.array(first[part] + row["start"]),
-                        pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(tokens[low:high]))],
-                        names=["doc_id", "start", "tokens"])
-
-    return stored.join(starts, ["shard", "piece"]).mapInArrow(unpack, "doc_id long, start long, tokens array<int>")
-
-
-def checksum(tokens: Column) -> Column:
-    """Unsigned CRC-32 of the ids as little-endian unsigned 32-bit integers."""
-
-    @F.pandas_udf("long")
-    def crc(lists):
-        return lists.map(lambda ids: zlib.crc32(np.asarray(ids, "<u4").tobytes()))
+                    checks = [zlib.crc32(found[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
+                    columns = {"doc_id": ids[part], "start": first[part] + row["start"], "n_tokens": np.diff(offsets), "crc32": pa.array(checks, pa.int64())}
+                    if with_tokens:
+                        columns["tokens"] = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(found.astype(np.int32)))
+                    yield pa.RecordBatch.from_pydict(columns)
 
-    return crc(tokens)
+    schema = "doc_id long, start long, n_tokens long, crc32 long" + ", tokens array<int>" * with_tokens
+    return stored.join(starts, ["shard", "piece"]).mapInArrow(unpack, schema)
 
 
 def stored_token_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the corpus' token ids and reports, from the files, where each document lies."""
     folder = new_work_folder(spark, "tokens")
     write_tokens(documents(spark, data_dir), folder, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
-    return (read_documents(spark, folder)
-            .select("doc_id", "start", F.size("tokens").cast("long").alias("n_tokens"), checksum(F.col("tokens")).alias("ids_crc32")))
+    return read_documents(spark, folder, with_tokens=False).withColumnRenamed("crc32", "ids_crc32")
