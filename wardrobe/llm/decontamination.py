@@ -1,7 +1,7 @@
 """Finding benchmark questions in documents, also when their numbers or names were changed.
 
 Texts become templates: numbers, the units after them, and names (capitalised words
-inside a sentence) turn into typed placeholders, the rest into lower-case words.
+inside a sentence, but not words all in capitals) turn into typed placeholders, the rest into lower-case words.
 Windows of ``window`` template words are hashed and joined with the benchmark's. A
 match must then be consistent: within a document, a benchmark value may stand for one
 value only ("12" may have become "30", but not "30" here and "45" there). Windows that
@@ -33,7 +33,7 @@ NUMBER, UNIT, NAME = "\x01", "\x02", "\x03"
 
 def template_words(text: Column) -> Column:
     """The text's words in lower case; slots carry a type mark before their value."""
-    marked = F.regexp_replace(text, r"(\p{Lu})(?<=[\p{L}\p{N},;]\s.)(?=\p{L})", rf"{NAME}$1")
+    marked = F.regexp_replace(text, r"(\p{Lu})(?<=[\p{L}\p{N},;]\s.)(?=\p{Ll})", rf"{NAME}$1")
     marked = F.regexp_replace(marked, r"([0-9])[.,](?=[0-9])", "$1")
     marked = F.regexp_replace(marked, r"([0-9]+)", rf" {NUMBER}$1 ")
     marked = F.regexp_replace(F.lower(marked), rf"({NUMBER}[0-9]+) \s?({'|'.join(UNITS)})(?!\p{{L}})", rf"$1 {UNIT}$2 ")

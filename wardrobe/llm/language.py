@@ -3,7 +3,7 @@
 A suffix automaton per language recognises every substring of that language's sample
 text. A document is parsed against each automaton into the longest phrases the sample
 contains; the language that needs the fewest phrases, each costing the logarithm of its
-sample's length, wins. The automata are flat transition tables, so many pieces of text
+sample's length, wins. A letter that the sample lacks starts a phrase of its own. The automata are flat transition tables, so many pieces of text
 advance through them together, one character at a time.
 
 The sample is the only thing learned, and it is bounded: ``sample_rows`` documents per
@@ -34,8 +34,8 @@ BATCH_CHARS = 4_000_000
 
 @dataclass
 class Model:
-    """``alphabet`` holds the learned letters' code points in order; symbol 0 is white space and
-    all else, the last symbol a letter not model. ``steps[language]`` maps state * symbols +
+    """``alphabet`` holds the learned letters' code points in order; symbol 0 stands for
+    everything else. ``steps[language]`` maps state * symbols +
     symbol to the next state * symbols, or, where a phrase ends, to minus that of the next phrase."""
 
     alphabet: np.ndarray
@@ -147,19 +147,17 @@ def phrase_counts(texts: list[str], model: Model) -> np.ndarray:
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:
     """All columns of ``docs`` with lang_pred and score (0 to 1: how far the next language is behind)."""
-    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     columns = [c for c in docs.columns if c not in ("lang_pred", "score")]
     schema = docs.select(*columns).withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            letters = batch.column("_letters").to_numpy(zero_copy_only=False)
-            best = np.full(len(letters), -1)
-            score = np.zeros(len(letters))
-            rows = np.flatnonzero(letters)
-            if len(rows) and model.languages:
-                texts = batch.column("text").take(pa.array(rows)).to_pylist()
-                cost = phrase_counts(texts, model) * model.phrase_bits
+            texts = batch.column("text").to_pylist()
+            best = np.full(len(texts), -1)
+            score = np.zeros(len(texts))
+            rows = [i for i, text in enumerate(texts) if text and any(map(str.isalpha, text))]
+            if rows and model.languages:
+                cost = phrase_counts([texts[i] for i in rows], model) * model.phrase_bits
                 ranked = np.sort(cost, axis=1)
                 best[rows] = cost.argmin(axis=1)
                 score[rows] = 1 - ranked[:, 0] / ranked[:, 1] if cost.shape[1] > 1 else 1.0
@@ -167,7 +165,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in columns], names, pa.array(score)],
                                              names=[*columns, "lang_pred", "score"])
 
-    return docs.select(*columns, has_letter.alias("_letters")).mapInArrow(predict, schema)
+    return docs.select(*columns).mapInArrow(predict, schema)
 
 
 def held_out() -> Column:

@@ -30,7 +30,7 @@ from wardrobe.llm.rows import documents
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "url", "account")
-CUES = ("iban", "account", "acct", "username", "user id", "login", "password", "passwd", "token", "passport", "ssn")
+CUES = ("account", "acct", "username", "user id", "login", "password", "passwd", "token", "passport", "ssn")
 SCHEMES = ("http://", "https://", "ftp://", "ssh://")
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -39,7 +39,8 @@ IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 USER_URL = re.compile(r"[^\s/@<>\"']+@[A-Za-z0-9.-]+(?::[0-9]+)?(?:/[^\s<>\"']*)?")
-IDENTIFIER = re.compile(r"(?:\s?(?:number|no\.?|id))?\s?[:=#]?\s?[\"']?([A-Za-z0-9](?:[A-Za-z0-9_-]|\s(?=[A-Z0-9]{4}\b)){5,40})")
+IDENTIFIER = re.compile(r"(?:\s?(?:number|no\.?|id))?\s?[:=#]?\s?[\"']?([A-Za-z0-9][A-Za-z0-9_-]{5,40})")
+IBAN = re.compile(r"(?:\s?(?:number|no\.?))?\s?[:=#]?\s?([A-Z]{2}[0-9]{2}(?:\s?[A-Z0-9]{4}){2,7}(?:\s?[A-Z0-9]{1,3}\b)?)")
 
 
 def _luhn(digits: str) -> bool:
@@ -49,7 +50,7 @@ def _luhn(digits: str) -> bool:
 
 def _iban(text: str) -> bool:
     text = text.replace(" ", "").upper()
-    return text.isalnum() and len(text) >= 15 and int("".join(str(int(c, 36)) for c in text[4:] + text[:4])) % 97 == 1
+    return len(text) >= 15 and int("".join(str(int(c, 36)) for c in text[4:] + text[:4])) % 97 == 1
 
 
 def anchors() -> ahocorasick.Automaton:
@@ -57,7 +58,7 @@ def anchors() -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
     for sign, parser in (("@", "at"), ("+", "plus"), *((d, "digit") for d in "0123456789")):
         automaton.add_word(sign, parser)
-    for words, parser in ((SCHEMES, "scheme"), (CUES, "cue")):
+    for words, parser in ((SCHEMES, "scheme"), (("iban",), "iban"), (CUES, "cue")):
         for word in words:
             for form in {word, word.capitalize(), word.upper()}:
                 automaton.add_word(form, parser)
@@ -101,8 +102,11 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[str, i
                 start -= 1
             if start >= passed["url"] and (m := USER_URL.match(text, at + 1)):
                 settle("url", start, m.end(), True)
+        elif parser == "iban":
+            if at >= passed["account"] and (m := IBAN.match(text, at + 1)):
+                settle("account", m.start(1), m.end(1), _iban(m[1]))
         elif at >= passed["account"] and (m := IDENTIFIER.match(text, at + 1)) and any(map(str.isdigit, m[1])):
-            settle("account", m.start(1), m.end(1), text[at - 3:at + 1].lower() != "iban" or _iban(m[1]))
+            settle("account", m.start(1), m.end(1), True)
     return [(kind, start, end) for kind in KINDS for start, end in found.get(kind, ())]
 
 
