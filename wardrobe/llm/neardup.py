@@ -10,8 +10,8 @@ miss a pair at the threshold is below one in ten million.
 
 Exact copies are first folded into one representative. Then, in rounds,
 
-1. every list links its members to one hub of its own choice, so a list of thousands
-   makes thousands of pairs, not millions;
+1. every list links its members to one hub, so a list of thousands makes thousands of
+   pairs, not millions;
 2. pairs whose sketches estimate a similarity far below the threshold are dropped, the
    rest is confirmed on full sets;
 3. confirmed links merge into components.
@@ -31,7 +31,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardrobe.llm.rows import BLANK_RUN, BLANKS, ascii_lower, documents, join_rows, keyed, let
-from wardrobe.operators.graph import component_labels
 from wardrobe.sources.storage import checkpointed
 
 RUN = 3
@@ -63,26 +62,47 @@ def _list_keys(sketch: Column, size: Column, percent: int) -> Column:
     return F.when(size <= small_set(percent), F.concat(runs, sketch)).otherwise(runs)
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int, sketch: int) -> DataFrame:
+def _both(pairs: DataFrame, table: DataFrame, value: Column, broadcast_pairs: int = 2_000_000) -> DataFrame:
+    """The pairs with ``value`` of both ends, as va and vb. Only rows that pairs name are computed and moved."""
+    # Pairs are broadcast if a count shows that there are few, and shuffled otherwise.
+    sized = F.broadcast if pairs.count() <= broadcast_pairs else lambda rows: rows
+    ends = pairs.select(F.col("b").alias("_id"), F.col("rb").alias("_row")).distinct()
+    left = (table.join(sized(pairs), (F.col("id") == F.col("a")) & (F.col("row") == F.col("ra")))
+            .select("a", "ra", "b", "rb", value.alias("va")))
+    right = (table.join(sized(ends), (F.col("id") == F.col("_id")) & (F.col("row") == F.col("_row")))
+             .select(F.col("_id").alias("b"), F.col("_row").alias("rb"), value.alias("vb")))
+    return left.join(right, ["b", "rb"])
+
+
+def _similar(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, shingle: int, percent: int, sketch: int) -> DataFrame:
     """Of the pairs (a, b), those whose sets reach the threshold: first by their sketches, then in full."""
-    sketches = sets.select("id", F.slice("hashes", 1, sketch).alias("sketch"))
-    both = (pairs.join(sketches.toDF("a", "sa"), "a").join(sketches.toDF("b", "sb"), "b"))
-    union = F.slice(F.sort_array(F.array_union("sa", "sb")), 1, sketch)
-    shared = let(union, lambda u: F.size(F.array_intersect(F.array_intersect("sa", "sb"), u)) / F.size(u))
+    union = F.slice(F.sort_array(F.array_union("va", "vb")), 1, sketch)
+    shared = let(union, lambda u: F.size(F.array_intersect(F.array_intersect("va", "vb"), u)) / F.size(u))
     # Six standard deviations of the estimate below the threshold.
     t = percent / 100
-    likely = both.filter(shared >= t - 6 * math.sqrt(t * (1 - t) / sketch)).select("a", "b")
-    full = sets.select("id", "hashes")
-    common = F.size(F.array_intersect("ha", "hb"))
-    return (likely.join(full.toDF("a", "ha"), "a").join(full.toDF("b", "hb"), "b")
-            .filter(100 * common >= percent * (F.size("ha") + F.size("hb") - common)).select("a", "b"))
+    likely = checkpointed(_both(pairs, nodes, F.col("sketch")).filter(shared >= t - 6 * math.sqrt(t * (1 - t) / sketch))
+                          .select("a", "ra", "b", "rb"))
+    common = F.size(F.array_intersect("va", "vb"))
+    return (_both(likely, texts, shingle_hashes(F.col("text"), shingle))
+            .filter(100 * common >= percent * (F.size("va") + F.size("vb") - common)).select("a", "b").distinct())
 
 
-def _labelled(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """(id, label): each node's component; a link's larger end is an attribute that both ends have."""
-    edges = links.select(F.col("a").alias("entity"), F.col("b").alias("attribute")).union(links.select("b", "b"))
-    labels = component_labels(edges).toDF("id", "label")
-    return nodes.join(labels, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` (id, label) after the groups at both ends of each link have become one, named by its smallest id.
+
+    Only groups that a link touches take part. Each takes the smallest label around it, then
+    the label of that label, until the labels' sum stops falling.
+    """
+    ends = (links.join(labels.toDF("a", "la"), "a").join(labels.toDF("b", "lb"), "b").select("la", "lb").filter("la <> lb"))
+    edges = checkpointed(ends.union(ends.select("lb", "la")).distinct())
+    found = edges.groupBy(F.col("la").alias("id")).agg(F.min("lb").alias("label")).select("id", F.least("id", "label").alias("label"))
+    total, before = None, ...
+    while total != before:
+        offers = edges.join(found.toDF("lb", "label"), "lb").select(F.col("la").alias("id"), "label")
+        nearest = found.union(offers).groupBy("id").agg(F.min("label").alias("label"))
+        found = checkpointed(nearest.join(nearest.toDF("label", "next"), "label").select("id", F.col("next").alias("label")))
+        before, total = total, found.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+    return labels.join(found.toDF("label", "new"), "label", "left").select("id", F.coalesce("new", "label").alias("label"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, sketch: int = 48,
@@ -93,47 +113,45 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
     """
     if not 50 <= percent <= 100:
         raise ValueError("percent must be between 50 and 100")
-    sets = (keyed(docs).select(F.coalesce("doc_id", F.lit((1 << 63) - 1)).cast("long").alias("id"), "doc_id", "row",
-                               shingle_hashes(F.col("text"), shingle).alias("hashes"))
-            .withColumns({"k1": F.xxhash64("hashes"), "k2": F.xxhash64(F.lit("second"), "hashes"), "n": F.size("hashes")}))
-    members = checkpointed(sets.select("doc_id", "row", "id", "k1", "k2", "n"))
+    texts = keyed(docs).select(F.coalesce("doc_id", F.lit((1 << 63) - 1)).cast("long").alias("id"), "doc_id", "row", "text")
+    members = checkpointed(texts.select("doc_id", "row", "id", shingle_hashes(F.col("text"), shingle).alias("hashes")).select(
+        "doc_id", "row", "id", F.xxhash64("hashes").alias("k1"), F.xxhash64(F.lit("second"), "hashes").alias("k2"),
+        F.size("hashes").cast("long").alias("n"), F.slice("hashes", 1, sketch).alias("sketch")))
     classes = members.filter("n > 0").groupBy("k1", "k2").agg(F.min("id").alias("id"), F.min_by("row", "id").alias("row"))
-    kept = sets.join(classes.select(F.col("id").alias("_id"), F.col("row").alias("_row")).distinct(),
-                     (F.col("id") == F.col("_id")) & (F.col("row") == F.col("_row"))).dropDuplicates(["id"])
-    kept = checkpointed(kept.select("id", "n", "hashes"))
-    lists = checkpointed(_members_of_lists(kept, percent, sketch))
-    nodes, links = kept.select("id"), None
-    labels = nodes.withColumn("label", F.col("id"))
+    nodes = checkpointed(members.select("id", "row", "n", "sketch").join(classes.select("id", "row"), ["id", "row"], "left_semi")
+                         .dropDuplicates(["id"]))
+    near = 100 * F.least("n", "_n") >= percent * F.greatest("n", "_n")
+    lists = _members_of_lists(nodes, percent)
+    labels = nodes.select("id", F.col("id").alias("label"))
     for turn in range(rounds + 1):
-        active = lists.join(labels, "id")
-        mixed = active.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"),
-                                          F.min_by(F.struct("id", "n", "label"), F.xxhash64("key", "id", F.lit(turn))).alias("hub"))
-        mixed = mixed.filter("low < high")
-        near = lambda a, b: (100 * F.least(a, b) >= percent * F.greatest(a, b))
-        if turn < rounds:
-            pairs = active.join(mixed.select("key", "hub"), "key").filter(
-                (F.col("label") != F.col("hub.label")) & near(F.col("n"), F.col("hub.n"))).select("id", F.col("hub.id").alias("other"))
+        active = lists.join(labels, "id") if turn else lists.withColumn("label", F.col("id"))
+        draw = F.xxhash64("id", F.lit(turn))  # the same in every list, so that lists of one group agree on a hub
+        mixed = checkpointed(active.groupBy("key").agg(
+            F.min("label").alias("low"), F.max("label").alias("high"),
+            *[F.min_by(c, draw).alias(f"_{c}") for c in ("id", "row", "n", "label")]).filter("low < high").drop("low", "high"))
+        if turn == rounds:
+            rest = checkpointed(active.join(mixed.select("key"), "key", "left_semi"))
+            other = rest.withColumnsRenamed({c: f"_{c}" for c in rest.columns})
+            pairs = rest.join(other, (F.col("key") == F.col("_key")) & (F.col("label") < F.col("_label")) & near)
         else:
-            rest = active.join(mixed.select("key"), "key", "left_semi")
-            other = rest.withColumnsRenamed({c: f"_{c}" for c in ("key", "id", "n", "label")})
-            pairs = rest.join(other, (F.col("key") == F.col("_key")) & (F.col("label") < F.col("_label"))
-                              & near(F.col("n"), F.col("_n"))).select("id", F.col("_id").alias("other"))
-        pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-        found = _similar(pairs, kept, percent, sketch)
-        links = checkpointed(found if links is None else links.union(found))
-        labels = checkpointed(_labelled(nodes, links))
+            pairs = active.join(mixed, "key").filter((F.col("label") != F.col("_label")) & near)
+        pairs = checkpointed(pairs.select(F.col("id").alias("a"), F.col("row").alias("ra"), F.col("_id").alias("b"), F.col("_row").alias("rb"))
+                             .distinct())
+        if pairs.isEmpty():
+            break
+        links = checkpointed(_similar(pairs, nodes, texts, shingle, percent, sketch))
+        labels = checkpointed(_merged(labels, links))
     groups = classes.join(labels, "id").select("k1", "k2", "label")
-    joined = members.join(groups, ["k1", "k2"], "left")
-    return joined.select("doc_id", "row", F.col("n").cast("long").alias("n_shingles"),
+    joined = members.drop("sketch").join(groups, ["k1", "k2"], "left")
+    return joined.select("doc_id", "row", F.col("n").alias("n_shingles"),
                          F.when(F.col("n") > 0, F.col("label")).otherwise(F.col("id")).alias("component_id"))
 
 
-def _members_of_lists(sets: DataFrame, percent: int, sketch: int) -> DataFrame:
-    """(key, id, n): the inverted lists that hold more than one document."""
-    lists = (sets.select("id", "n", F.slice("hashes", 1, sketch).alias("sketch"))
-             .select(F.explode(_list_keys(F.col("sketch"), F.col("n"), percent)).alias("key"), "id", "n"))
-    shared = lists.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1")
-    return lists.join(shared.select("key"), "key", "left_semi")
+def _members_of_lists(nodes: DataFrame, percent: int) -> DataFrame:
+    """(key, id, row, n): the inverted lists that hold more than one document."""
+    keys = nodes.select(F.explode(_list_keys(F.col("sketch"), F.col("n"), percent)).alias("key"), "id", "row", "n")
+    shared = checkpointed(keys.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1").select("key"))
+    return checkpointed(keys.join(shared, "key", "left_semi"))
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
