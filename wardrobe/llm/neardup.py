@@ -16,8 +16,10 @@ Exact copies are first folded into one representative. Then, in rounds,
    rest is confirmed on full sets;
 3. confirmed links merge into components.
 
-After ``rounds`` of these, lists that still hold several components are paired member by
-member across components, so no link between different components is lost.
+After ``rounds`` of these, the documents of lists that still hold several components are
+paired by their rarest shingles: two sets at the threshold must share one among the first
+few of each. That loses no link, and copies which resemble their original but not each
+other are never paired.
 
 Documents without words are linked with nothing; fewer words than a shingle make one
 shingle. Repeated rows are copies. A missing id counts as the largest id.
@@ -87,6 +89,28 @@ def _similar(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, shingle: int,
             .filter(100 * common >= percent * (F.size("va") + F.size("vb") - common)).select("a", "b").distinct())
 
 
+def _pairs_by_prefix(rest: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Pairs of ``rest`` (id, row, n, label) from different groups that may reach the threshold.
+
+    With every set ordered by how rare its shingles are, a set of n and one at least as large
+    can only reach it if they share a shingle among the first n - 2tn / (1 + t) + 1 of the
+    smaller and the first m - tm + 1 of the larger, t being the threshold.
+    """
+    sized = F.broadcast if rest.count() <= 2_000_000 else lambda rows: rows
+    sets = (texts.select("id", "row", "text").join(sized(rest), ["id", "row"])
+            .select("id", "row", "n", "label", F.explode(shingle_hashes(F.col("text"), shingle)).alias("h")))
+    held = sets.groupBy("h").agg(F.count("*").alias("held"))
+    ordered = (sets.join(held, "h").groupBy("id", "row", "n", "label")
+               .agg(F.sort_array(F.collect_set(F.struct("held", "h"))).alias("hashes")))
+    first = checkpointed(ordered.select("id", "row", "n", "label", F.posexplode(F.slice(
+        "hashes", F.lit(1), (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).cast("int"))).alias("at", "x"))
+        .filter("x.held > 1").select("id", "row", "n", "label", "at", F.col("x.h").alias("h")))
+    smaller = first.filter(F.col("at") <= F.col("n") - F.ceil(F.col("n") * 2 * percent / (100 + percent)))
+    larger = first.drop("at").withColumnsRenamed({c: f"_{c}" for c in ("id", "row", "n", "label", "h")})
+    return smaller.join(larger, (F.col("h") == F.col("_h")) & (F.col("label") != F.col("_label"))
+                        & ((F.col("n") < F.col("_n")) | ((F.col("n") == F.col("_n")) & (F.col("id") < F.col("_id")))))
+
+
 def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
     """``labels`` (id, label) after the groups at both ends of each link have become one, named by its smallest id.
 
@@ -106,7 +130,7 @@ def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, sketch: int = 48,
-                          rounds: int = 2) -> DataFrame:
+                          rounds: int = 1) -> DataFrame:
     """(doc_id, row, n_shingles, component_id): the group of each document, named by its smallest id.
 
     Documents are linked when 100 * common shingles >= ``percent`` * all their shingles.
@@ -122,17 +146,20 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
                          .dropDuplicates(["id"]))
     near = 100 * F.least("n", "_n") >= percent * F.greatest("n", "_n")
     lists = _members_of_lists(nodes, percent)
+    overlaps = checkpointed(lists.groupBy("id").agg(F.sum("members").alias("overlap")))
     labels = nodes.select("id", F.col("id").alias("label"))
     for turn in range(rounds + 1):
-        active = lists.join(labels, "id") if turn else lists.withColumn("label", F.col("id"))
-        draw = F.xxhash64("id", F.lit(turn))  # the same in every list, so that lists of one group agree on a hub
+        active = lists.join(labels, "id").join(overlaps, "id")
+        # The same in every list, so that lists of one group agree on a hub: first the document with most overlaps
+        # (copies resemble their original more than each other), then any.
+        chance = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(1 << 20))
+        draw = chance - F.col("overlap") * (1 << 20) if turn == 0 else chance
         mixed = checkpointed(active.groupBy("key").agg(
             F.min("label").alias("low"), F.max("label").alias("high"),
             *[F.min_by(c, draw).alias(f"_{c}") for c in ("id", "row", "n", "label")]).filter("low < high").drop("low", "high"))
         if turn == rounds:
-            rest = checkpointed(active.join(mixed.select("key"), "key", "left_semi"))
-            other = rest.withColumnsRenamed({c: f"_{c}" for c in rest.columns})
-            pairs = rest.join(other, (F.col("key") == F.col("_key")) & (F.col("label") < F.col("_label")) & near)
+            rest = checkpointed(active.join(mixed.select("key"), "key", "left_semi").select("id", "row", "n", "label").distinct())
+            pairs = _pairs_by_prefix(rest, texts, shingle, percent).filter(near)
         else:
             pairs = active.join(mixed, "key").filter((F.col("label") != F.col("_label")) & near)
         pairs = checkpointed(pairs.select(F.col("id").alias("a"), F.col("row").alias("ra"), F.col("_id").alias("b"), F.col("_row").alias("rb"))
@@ -148,10 +175,10 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
 
 
 def _members_of_lists(nodes: DataFrame, percent: int) -> DataFrame:
-    """(key, id, row, n): the inverted lists that hold more than one document."""
+    """(key, id, row, n, members): the inverted lists that hold more than one document."""
     keys = nodes.select(F.explode(_list_keys(F.col("sketch"), F.col("n"), percent)).alias("key"), "id", "row", "n")
-    shared = checkpointed(keys.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1").select("key"))
-    return checkpointed(keys.join(shared, "key", "left_semi"))
+    shared = checkpointed(keys.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1"))
+    return checkpointed(keys.join(shared, "key"))
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
