@@ -1,7 +1,6 @@
-"""A 30-row golden data set shaped like the shop's seed data.
+"""A small shop for hand-worked results; each row is there for one rule.
 
-People, phone numbers and e-mail addresses are made up for the tests. The clock is
-fixed at 2020-05-15: rental 3 was due five days earlier, rental 4 is due tomorrow.
+Names, numbers and addresses are made up for the tests.
 """
 
 from __future__ import annotations
@@ -14,52 +13,53 @@ from pyspark.sql import DataFrame, SparkSession
 from wardrobe.sources.schemas import RAW_SCHEMAS
 from wardrobe.sources.tables import Tables
 
-AS_OF = dt.date(2020, 5, 15)
-T0 = dt.datetime(2020, 3, 1, 9, 0)
+AS_OF = dt.date(2021, 6, 14)
+T0 = dt.datetime(2021, 6, 1, 7, 0)
 
 
 def customers_rows():
-    # (id, first, last, phone, house number); other columns are valid constants.
-    people = [(1, "Ada", "Alder", "+100200300400", "41"), (2, "Ben", "Birch", "00100200300400", "507"),
-              (3, "Cam", "Cedar", "0200300400", "118"), (4, "Dee", "Dogwood", "0200300400", "30/62")]
-    return [(i, f, l, p, f"{f.lower()}@example.com", "Main", h, "Town", "12345", "Slovakia")
-            for i, f, l, p, h in people]
+    people = [(201, "Rita", "Moss"), (202, "Sven", "Lark"), (203, "Tara", "Finch"), (204, "Ugo", "Wren")]
+    return [(i, f, l, "+421900111222", f"{f.lower()}@example.net", "Quay", "12/3", "Harbour", "98765", "Norway")
+            for i, f, l in people]
 
 
 def employees_rows():
-    names = [(1, "Eli", "Elm"), (2, "Fay", "Fir"), (3, "Gus", "Gum"), (4, "Hal", "Hazel"), (5, "Ida", "Ivy")]
-    return [(i, f, l, "0200300400", f"{f.lower()}@example.com") for i, f, l in names]
+    """Two namesakes; Pia looks after nothing."""
+    return [(i, f, l, "0900111222", f"{l.lower()}@example.net")
+            for i, f, l in [(10, "Nora", "Pike"), (11, "Otis", "Reed"), (12, "Pia", "Sole"), (13, "Nora", "Pike")]]
 
 
 def products_rows():
-    rows = [(1, "earrings", "gold hoops", "UNI", "accessory", dt.datetime(2020, 3, 26), "5.00", 1),
-            (2, "vampire", "cape and suit", "S", "costume", dt.datetime(2020, 2, 12), "20.00", 2),
-            (3, "zombie", "torn suit", "XL", "costume", dt.datetime(2020, 4, 1), "30.00", 3),
-            (4, "hat", "pointed hat", "UNI", "accessory", dt.datetime(2020, 1, 8), "7.00", 4),
-            (5, "fangs", "vampire teeth", "UNI", "accessory", dt.datetime(2020, 1, 1), "4.00", 2)]
-    return [(i, n, size, "black", "acme", "cotton", d, kind, made, 1, Decimal(price), 1, emp)
-            for i, n, d, size, kind, made, price, emp in rows]
+    """One without a kind, one without a name whose employee is unknown."""
+    rows = [(101, "plague mask", "long beak", "accessory", "18.500", 10), (102, "astronaut", "white suit", "costume", "64.000", 10),
+            (103, "feather boa", "pink", None, "9.900", 11), (104, "sailor", "striped shirt", "costume", "42.250", 13),
+            (105, "monocle", "one glass", "accessory", "3.000", 11), (106, None, None, "costume", "12.000", 99)]
+    return [(i, name, "M", "mixed", "atelier", "felt", text, kind, dt.datetime(2018, 9, i - 100), 4, Decimal(price), 1, employee)
+            for i, name, text, kind, price, employee in rows]
 
 
 def rentals_rows():
-    rows = [(1, "2020-03-12", dt.datetime(2020, 4, 12), "carnival", "4,5", 1, 2),
-            (2, "2020-03-28", dt.datetime(2020, 4, 10), "masquerade", "8,75", 2, 1),
-            (3, "2020-03-19", dt.datetime(2020, 5, 10, 12), "halloween", "4,20", 3, 3),
-            (4, "2020-03-24", dt.datetime(2020, 5, 16, 12), "other", "1,00", 4, 4),
-            (5, "2020-03-14", dt.datetime(2020, 4, 20), "ball", "6,00", 3, 4)]
-    return [(*r, T0 + dt.timedelta(hours=r[0])) for r in rows]
+    """A junk price, an unknown employee, a missing customer, and due times at both ends of a day."""
+    rows = [(301, "2021-06-01", dt.datetime(2021, 6, 9), "premiere", "12,50", 10, 201),
+            (302, "2021-06-02", dt.datetime(2021, 6, 15), "premiere", "3,00", 11, 201),
+            (303, "2021-06-03", dt.datetime(2021, 6, 20), "wedding", "7,25", 10, 202),
+            (304, "2021-06-03", dt.datetime(2021, 6, 15, 23, 59, 59), "gala", "abc", 13, 203),
+            (305, "2021-06-05", None, "premiere", "1,75", 99, 202),
+            (306, "2021-06-06", dt.datetime(2021, 6, 9), "gala", "2,00", 11, None)]
+    return [(*r, T0 + dt.timedelta(days=n)) for n, r in enumerate(rows)]
 
 
 def golden(spark: SparkSession, **changes: list) -> Tables:
-    """The golden tables; keyword arguments replace a table's rows."""
+    """The tables; keyword arguments replace a table's rows."""
     rows = {
         "customers": customers_rows(),
         "employees": employees_rows(),
         "products": products_rows(),
-        "categories": [("general", "ball"), ("mythical", "halloween")],
-        "product_categories": [(1, "general"), (4, "general"), (2, "mythical"), (3, "mythical"), (5, "mythical")],
+        "categories": [("stage", "theatre"), ("space", "premiere"), ("attic", None)],
+        "product_categories": [(101, "stage"), (102, "stage"), (103, "stage"), (104, "stage"), (105, "stage"), (102, "space")],
         "rentals": rentals_rows(),
-        "rental_items": [(1, 1, T0), (2, 2, T0), (3, 3, T0), (4, 4, T0)],
+        # Rental 301 has two products, 303 only an unknown one, 305 and 306 none.
+        "rental_items": [(101, 301, T0), (102, 301, T0), (104, 302, T0), (777, 303, T0), (105, 304, T0)],
     }
     rows.update(changes)
     frames: dict[str, DataFrame] = {

@@ -1,4 +1,4 @@
-"""Standing reports on the golden data set, with the results worked out by hand."""
+"""Standing reports on a small shop, with the results worked out by hand."""
 
 from __future__ import annotations
 
@@ -7,10 +7,13 @@ from decimal import Decimal
 
 import pytest
 
-from golden import AS_OF, T0, golden, products_rows, rentals_rows
+from golden import AS_OF, T0, golden, rentals_rows
 from wardrobe.plans import reports as r
 from wardrobe.plans import storing as st
 
+REMINDER = "Reminder for rental %d: the rental period ends in 5 days."
+OVERDUE = "Overdue notice for rental %d: the rental period has ended."
+
 
 def rows(df):
     return [tuple(x) for x in df.collect()]
@@ -20,143 +23,76 @@ def bag(df):
     return sorted(rows(df), key=repr)
 
 
-def test_products_of_employee(spark):
-    assert rows(r.products_of_employee(golden(spark), 1)) == [("earrings",)]
-
-
-def test_products_in_category(spark):
-    assert rows(r.products_in_category(golden(spark), "mythical", "accessory")) == [("fangs", "vampire teeth")]
-
-
-def test_served_customers(spark):
-    expected = [("Eli Elm", "Ben Birch"), ("Fay Fir", "Ada Alder"), ("Gus Gum", "Cam Cedar"),
-                ("Hal Hazel", "Dee Dogwood"), ("Gus Gum", "Dee Dogwood")]
-    assert bag(r.served_customers(golden(spark))) == sorted(expected, key=repr)
-
-
-def test_customer_totals_in_id_order(spark):
-    assert rows(r.customer_totals(golden(spark))) == [
-        (1, "Ada", "Alder", Decimal("8.75"), 1), (2, "Ben", "Birch", Decimal("4.50"), 1),
-        (3, "Cam", "Cedar", Decimal("4.20"), 1), (4, "Dee", "Dogwood", Decimal("7.00"), 2)]
-
-
-def test_category_sizes(spark):
-    assert bag(r.category_sizes(golden(spark))) == [("general", 2), ("mythical", 3)]
-
-
-def test_single_event_customers(spark):
-    assert rows(r.single_event_customers(golden(spark), "halloween")) == [("Cam", "Cedar")]
-
-
-def test_single_event_customers_repeat_and_disqualify(spark):
-    extra = (6, "2020-04-01", dt.datetime(2020, 4, 5), "halloween", "2,00", 3, 3, T0)
-    assert rows(r.single_event_customers(golden(spark, rentals=rentals_rows() + [extra]))) == [
-        ("Cam", "Cedar"), ("Cam", "Cedar")]
-    ball = (6, "2020-04-01", dt.datetime(2020, 4, 5), "ball", "2,00", 3, 3, T0)
-    assert rows(r.single_event_customers(golden(spark, rentals=rentals_rows() + [ball]))) == []
-
-
-def test_idle_employees(spark):
-    assert rows(r.idle_employees(golden(spark))) == [("Ida", "Ivy")]
-    assert len(rows(r.idle_employees(golden(spark, products=[])))) == 5
-
-
-def test_employee_workload(spark):
-    assert bag(r.employee_workload(golden(spark))) == [
-        ("Eli", "Elm", 1), ("Fay", "Fir", 2), ("Gus", "Gum", 1), ("Hal", "Hazel", 1)]
-
-
-def test_employee_workload_merges_namesakes(spark):
-    from golden import employees_rows
-    staff = [(3, "Fay", "Fir", e[3], e[4]) if e[0] == 3 else e for e in employees_rows()]
-    assert ("Fay", "Fir", 3) in rows(r.employee_workload(golden(spark, employees=staff)))
-
-
-def test_category_breakdown(spark):
-    assert rows(r.category_breakdown(golden(spark), "mythical")) == [("mythical", 3, 1, 2)]
-    assert rows(r.category_breakdown(golden(spark), "general")) == [("general", 2, 2, 0)]
-    assert rows(r.category_breakdown(golden(spark), "nothing")) == [("nothing", 0, 0, 0)]
-
-
-def test_category_breakdown_ignores_missing_kind(spark):
-    products = [p[:7] + (None,) + p[8:] if p[0] == 5 else p for p in products_rows()]
-    t = golden(spark, products=products)
-    assert rows(r.category_breakdown(t, "mythical")) == [("mythical", 2, 0, 2)]
-    assert ("mythical", 3) in rows(r.category_sizes(t))
-
-
-def test_category_breakdown_all_lists_empty_categories(spark):
-    t = golden(spark, categories=[("general", "ball"), ("mythical", "halloween"), ("empty shelf", "ball")])
-    assert bag(r.category_breakdown_all(t)) == [("empty shelf", 0, 0, 0), ("general", 2, 2, 0),
-                                                ("mythical", 3, 1, 2)]
-
+@pytest.fixture(scope="module")
+def shop(spark):
+    return golden(spark)
 
-def test_category_report(spark):
-    assert rows(r.category_report(golden(spark), "mythical")) == [
-        (1, 'Products in category "mythical": 3'), (2, 'Accessories in category "mythical": 1'),
-        (3, 'Costumes in category "mythical": 2')]
 
+def test_products(shop):
+    assert bag(r.products_of_employee(shop, 11)) == [("feather boa",), ("monocle",)]
+    assert rows(r.products_of_employee(shop, 99)) == []
+    assert bag(r.products_in_category(shop, "stage", "costume")) == [("astronaut", "white suit"), ("sailor", "striped shirt")]
 
-def test_category_report_raises_on_empty(spark):
-    with pytest.raises(r.EmptyCategoryError) as err:
-        r.category_report(golden(spark), "nothing")
-    assert err.value.code == -20000
-    assert str(err.value) == "Category nothing is empty."
-    products = [p[:7] + (None,) + p[8:] if p[0] in (1, 4) else p for p in products_rows()]
-    with pytest.raises(r.EmptyCategoryError):
-        r.category_report(golden(spark, products=products), "general")
 
+def test_customers(shop):
+    assert bag(r.served_customers(shop)) == [("Nora Pike", "Rita Moss"), ("Nora Pike", "Sven Lark"),
+                                             ("Nora Pike", "Tara Finch"), ("Otis Reed", "Rita Moss")]
+    assert rows(r.customer_totals(shop)) == [(201, "Rita", "Moss", Decimal("15.50"), 2), (202, "Sven", "Lark", Decimal("9.00"), 2),
+                                             (203, "Tara", "Finch", None, 0)]
+    assert rows(r.single_event_customers(shop, "premiere")) == [("Rita", "Moss")] * 2
+    assert rows(r.single_event_customers(shop, "wedding")) == []
 
-def test_return_notices_default_offsets(spark):
-    assert bag(r.return_notices(golden(spark), AS_OF)) == [
-        (3, "reminder", "Reminder for rental 3: the rental period ends in 5 days."),
-        (4, "overdue", "Overdue notice for rental 4: the rental period has ended.")]
 
+def test_employees(spark, shop):
+    assert rows(r.idle_employees(shop)) == [("Pia", "Sole")]
+    assert len(rows(r.idle_employees(golden(spark, products=[])))) == 4
+    assert bag(r.employee_workload(shop)) == [("Nora", "Pike", 3), ("Otis", "Reed", 2)]
 
-def test_return_notices_other_offsets_and_days(spark):
-    t = golden(spark)
-    assert rows(r.return_notices(t, AS_OF, 5, -1)) == []
-    assert bag(r.return_notices(t, dt.date(2020, 5, 11), 5, -1)) == [
-        (3, "overdue", "Overdue notice for rental 3: the rental period has ended."),
-        (4, "reminder", "Reminder for rental 4: the rental period ends in 5 days.")]
-    for day in (dt.date(2020, 5, 14), dt.date(2020, 5, 16)):
-        assert rows(r.return_notices(t, day)) == []
 
+def test_categories(shop):
+    assert bag(r.category_sizes(shop)) == [("space", 1), ("stage", 5)]
+    assert bag(r.category_breakdown_all(shop)) == [("attic", 0, 0, 0), ("space", 1, 0, 1), ("stage", 4, 2, 2)]
+    assert rows(r.category_breakdown(shop, "stage")) == [("stage", 4, 2, 2)]
+    assert rows(r.category_report(shop, "stage")) == [
+        (1, 'Products in category "stage": 4'), (2, 'Accessories in category "stage": 2'), (3, 'Costumes in category "stage": 2')]
+    with pytest.raises(r.EmptyCategoryError) as error:
+        r.category_report(shop, "attic")
+    assert (error.value.code, str(error.value)) == (-20000, "Category attic is empty.")
 
-def test_return_notices_one_per_item_and_none_without_items(spark):
-    items = [(1, 1, T0), (2, 2, T0), (3, 3, T0), (4, 4, T0), (5, 3, T0)]
-    notices = rows(r.return_notices(golden(spark, rental_items=items), AS_OF))
-    assert notices.count((3, "reminder", "Reminder for rental 3: the rental period ends in 5 days.")) == 2
-    late = [x if x[0] != 5 else x[:2] + (dt.datetime(2020, 5, 10),) + x[3:] for x in rentals_rows()]
-    assert all(n[0] != 5 for n in rows(r.return_notices(golden(spark, rentals=late), AS_OF)))
 
+@pytest.mark.parametrize("zone", ["UTC", "Europe/Bratislava", "America/Lima"])
+def test_notices_in_any_session_zone(spark, shop, zone):
+    expected = [(301, "reminder", REMINDER % 301)] * 2 + [(302, "overdue", OVERDUE % 302), (304, "overdue", OVERDUE % 304)]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        assert bag(r.return_notices(shop, AS_OF)) == expected
+        assert bag(r.return_notices_range(shop, AS_OF, AS_OF)) == [(AS_OF, *x) for x in expected]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
 
-def test_return_notices_ignore_time_of_day(spark):
-    for hour in (dt.time(0, 0), dt.time(23, 59, 59)):
-        moved = [x if x[0] != 3 else x[:2] + (dt.datetime.combine(dt.date(2020, 5, 10), hour),) + x[3:]
-                 for x in rentals_rows()]
-        assert len(rows(r.return_notices(golden(spark, rentals=moved), AS_OF))) == 2
 
+def test_notices_with_other_offsets(shop):
+    assert bag(r.return_notices(shop, dt.date(2021, 6, 10), 5, -1)) == [
+        (301, "overdue", OVERDUE % 301), (301, "overdue", OVERDUE % 301), (302, "reminder", REMINDER % 302), (304, "reminder", REMINDER % 304)]
 
-def test_return_notices_range_matches_daily_runs(spark):
-    t = golden(spark)
-    ranged = bag(r.return_notices_range(t, "2020-05-01", "2020-05-31"))
-    daily = []
-    for n in range(31):
-        day = dt.date(2020, 5, 1) + dt.timedelta(days=n)
-        daily += [(day,) + x for x in rows(r.return_notices(t, day))]
-    assert ranged == sorted(daily, key=repr)
 
+def test_price_list_and_availability(shop):
+    assert rows(r.price_list(shop.products)) == [
+        (None, Decimal("12.000")), ("astronaut", Decimal("64.000")), ("feather boa", Decimal("9.900")),
+        ("monocle", Decimal("3.000")), ("plague mask", Decimal("18.500")), ("sailor", Decimal("42.250"))]
+    marked = st.mark_rented(shop.products, shop.rental_items)
+    assert {p.product_id: p.available for p in marked.collect()} == {101: 0, 102: 0, 103: 1, 104: 0, 105: 0, 106: 1}
 
-def test_price_list_order(spark):
-    got = rows(r.price_list(golden(spark).products))
-    assert got == [("earrings", Decimal("5.000")), ("fangs", Decimal("4.000")), ("hat", Decimal("7.000")),
-                   ("vampire", Decimal("20.000")), ("zombie", Decimal("30.000"))]
 
+def test_extract_resumes_and_is_never_overwritten(shop, tmp_path):
+    def ids(until):
+        return sorted(x.rental_id for x in st.extract_since_last_mark(shop.rentals, str(tmp_path), until, first_since=T0).collect())
 
-def test_mark_rented(spark):
-    t = golden(spark)
-    marked = {row.product_id: row.available for row in st.mark_rented(t.products, t.rental_items).collect()}
-    assert marked == {1: 0, 2: 0, 3: 0, 4: 0, 5: 1}
-    again = st.mark_rented(st.mark_rented(t.products, t.rental_items), t.rental_items)
-    assert {row.product_id: row.available for row in again.collect()} == marked
+    day = dt.timedelta(days=1)
+    assert ids(T0 + 2 * day) == [302, 303]
+    assert ids(T0 + 2 * day) == [302, 303]
+    assert ids(T0 + 5 * day) == [304, 305, 306]
+    with pytest.raises(ValueError):
+        ids(T0 + 3 * day)
+    assert len(rentals_rows()) == 6

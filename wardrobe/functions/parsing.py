@@ -8,6 +8,8 @@ parse failure. All of this stays inside whole-stage code generation: no UDFs.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +31,11 @@ def parse_day(text: Column | str) -> Column:
                   F.try_to_date(text, "yyyy-MM-dd")).cast("timestamp_ntz")
 
 
+def wall_time(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal; passed as text, since a Python datetime would be shifted by the session's zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def parse_price(text: Column | str) -> Column:
     """Decimal-comma text to ``decimal(10,2)``; null unless it is ``-?digits(,d{1,2})?``
     with an absolute value below 10^8 (larger values overflow the cast to null)."""

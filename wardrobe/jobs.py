@@ -350,9 +350,11 @@ def upsert_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_rental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rentals delivered in (2020-06-01, 2020-07-01], recording the mark afterwards."""
-    return st.extract_since_last_mark(_t(spark, data_dir).rentals, new_work_folder(spark, "extract"),
-                                      until=dt.datetime(2020, 7, 1), first_since=dt.datetime(2020, 6, 1))
+    """Rentals delivered in (2020-06-01, 2020-07-01], in two runs of which the second resumes at the first one's mark."""
+    rentals, folder = _t(spark, data_dir).rentals, new_work_folder(spark, "extract")
+    first, second = [st.extract_since_last_mark(rentals, folder, until, first_since=dt.datetime(2020, 6, 1))
+                     for until in (dt.datetime(2020, 6, 15), dt.datetime(2020, 7, 1))]
+    return first.unionByName(second)
 
 
 def rental_fact_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardrobe.functions.parsing import day_of, month_start, parse_day
+from wardrobe.functions.parsing import day_of, month_start, parse_day, wall_time
 from wardrobe.operators.current import current_rentals, current_typed_rentals, distinct_items, distinct_links
 from wardrobe.operators.intervals import open_per_day, peak_per_key
 from wardrobe.operators.keys import ranks_descending
@@ -60,7 +60,7 @@ ORDER BY rental_count DESC, product_id LIMIT 10
 def unrented_products(t: Tables) -> DataFrame:
     """Product ids that occur in no rental item."""
     ids = t.products.select("product_id").filter(F.col("product_id").isNotNull()).distinct()
-    return ids.join(t.rental_items.select("product_id"), "product_id", "left_anti")
+    return ids.join(t.rental_items.select("product_id").distinct(), "product_id", "left_anti")
 
 
 UNRENTED_PRODUCTS_SQL = """
@@ -169,7 +169,7 @@ SELECT customer_id, total_price, rental_count, CAST(rank() OVER (ORDER BY total_
 def customers_without_rentals(t: Tables) -> DataFrame:
     """Customer ids that appear in no rentals row."""
     ids = t.customers.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
-    return ids.join(t.rentals.select("customer_id"), "customer_id", "left_anti")
+    return ids.join(t.rentals.select("customer_id").distinct(), "customer_id", "left_anti")
 
 
 CUSTOMERS_WITHOUT_RENTALS_SQL = """
@@ -488,8 +488,8 @@ def _as_ts(value: dt.datetime | str) -> dt.datetime:
 def rentals_delivered_between(t: Tables, since: dt.datetime | str, until: dt.datetime | str) -> DataFrame:
     """Rentals rows with ``since < received_at <= until`` (a Parquet-pushable range)."""
     lo, hi = _as_ts(since), _as_ts(until)
-    return t.rentals.filter((F.col("received_at") > F.lit(lo).cast("timestamp_ntz"))
-                            & (F.col("received_at") <= F.lit(hi).cast("timestamp_ntz")))
+    return t.rentals.filter((F.col("received_at") > wall_time(lo))
+                            & (F.col("received_at") <= wall_time(hi)))
 
 
 INCREMENTAL_RENTAL_EXTRACT_SQL = """

@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardrobe.functions.parsing import day_of, parse_price
+from wardrobe.functions.parsing import day_of, parse_price, wall_time
 from wardrobe.sources.schemas import MONEY_SUM
 from wardrobe.sources.tables import Tables
 from wardrobe.plans.sql_parts import parsed_price
@@ -42,8 +42,7 @@ def _full_name(first: str, last: str) -> F.Column:
 def products_of_employee(t: Tables, employee_id: int = 1) -> DataFrame:
     """Names of the products one employee looks after (one row per product x employee row)."""
     products = t.products.filter(F.col("employee_id") == employee_id).select("employee_id", "product_name")
-    # Rows of a single employee id: bounded by that employee's copies.
-    staff = F.broadcast(t.employees.filter(F.col("employee_id") == employee_id).select("employee_id"))
+    staff = t.employees.filter(F.col("employee_id") == employee_id).select("employee_id")
     return products.join(staff, "employee_id").select("product_name")
 
 
@@ -163,7 +162,7 @@ WHERE r.event_name = 'halloween'
 
 def idle_employees(t: Tables) -> DataFrame:
     """Employees rows whose id is the employee of no product."""
-    busy = t.products.select("employee_id").filter(F.col("employee_id").isNotNull())
+    busy = t.products.select("employee_id").filter(F.col("employee_id").isNotNull()).distinct()
     return t.employees.join(busy, "employee_id", "left_anti").select("first_name", "last_name")
 
 
@@ -305,7 +304,7 @@ def _due_window(offsets: list[int], as_of: dt.date) -> F.Column:
     for off in sorted(set(offsets)):
         lo = dt.datetime.combine(as_of + dt.timedelta(days=off), dt.time())
         hi = lo + dt.timedelta(days=1)
-        p = (F.col("due_at") >= F.lit(lo).cast("timestamp_ntz")) & (F.col("due_at") < F.lit(hi).cast("timestamp_ntz"))
+        p = (F.col("due_at") >= wall_time(lo)) & (F.col("due_at") < wall_time(hi))
         pred = p if pred is None else pred | p
     return pred
 
@@ -380,7 +379,7 @@ def return_notices_range(t: Tables, from_day: dt.date | str, to_day: dt.date | s
 def _due_window_range(lo: dt.date, hi: dt.date, *offsets: int) -> F.Column:
     start = dt.datetime.combine(lo + dt.timedelta(days=min(offsets)), dt.time())
     end = dt.datetime.combine(hi + dt.timedelta(days=max(offsets) + 1), dt.time())
-    return (F.col("due_at") >= F.lit(start).cast("timestamp_ntz")) & (F.col("due_at") < F.lit(end).cast("timestamp_ntz"))
+    return (F.col("due_at") >= wall_time(start)) & (F.col("due_at") < wall_time(end))
 
 
 RETURN_NOTICES_RANGE_SQL = """

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
-from wardrobe.functions.parsing import month_start, parse_day, parse_error, parse_price
+from wardrobe.functions.parsing import month_start, parse_day, parse_error, parse_price, wall_time
 from wardrobe.operators.current import current_rentals, current_typed_rentals, distinct_items
 from wardrobe.operators.keys import number_rows
 from wardrobe.plans.reports import price_list, products_per_employee, workload_by_name
@@ -189,7 +189,9 @@ def last_mark(spark: SparkSession, marks_folder: str) -> dt.datetime | None:
     """The most recently recorded high-water mark, or None when nothing was recorded."""
     try:
         row = read_table(spark, marks_folder, MARK_SCHEMA).agg(F.max("mark")).first()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return row[0] if row else None
 
@@ -200,14 +202,20 @@ def extract_since_last_mark(rentals: DataFrame, folder: str, until: dt.datetime,
 
     The extract is written under ``folder/extracts``; the mark ``until`` is recorded
     only after the extract is written, so a failed run is simply repeated from the
-    same mark, and consecutive runs neither miss nor repeat rows.
+    same mark, and consecutive runs neither miss nor repeat rows. A run up to the last
+    mark returns the stored extract; one up to an earlier time is refused.
     """
     spark = rentals.sparkSession
     marks = f"{folder}/marks"
-    since = last_mark(spark, marks) or first_since
-    window = rentals.filter((F.col("received_at") > F.lit(since).cast("timestamp_ntz"))
-                            & (F.col("received_at") <= F.lit(until).cast("timestamp_ntz")))
+    mark = last_mark(spark, marks)
+    since = mark or first_since
+    window = rentals.filter((F.col("received_at") > wall_time(since))
+                            & (F.col("received_at") <= wall_time(until)))
     target = f"{folder}/extracts/until={until:%Y%m%dT%H%M%S}"
+    if mark == until:
+        return read_table(spark, target, RAW_SCHEMAS["rentals"])
+    if until < since:
+        raise ValueError(f"rentals up to {since} are extracted already")
     extract = write_and_read(window, target, RAW_SCHEMAS["rentals"])
     recorded = spark.createDataFrame([(until, dt.datetime.now())], MARK_SCHEMA)
     recorded.write.mode("append").parquet(marks)

@@ -1,8 +1,8 @@
 """Reading the shop tables under their declared schemas.
 
-Tables are always read with an explicit schema: Parquet footers are not used to
-infer types, so a feed that changes a column type fails loudly at read time
-instead of silently flowing into the reports.
+Tables are always read with an explicit schema. The stored schema is only compared
+with it, so a feed that changes a column's type or leaves out a required column fails
+at once instead of silently flowing into the reports.
 """
 
 from __future__ import annotations
@@ -29,6 +29,27 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+#: Columns that a feed may leave out; they read as null. New customers get their id from the load.
+OPTIONAL_COLUMNS = {"customers": {"customer_id"}}
+
+
+class SchemaMismatch(ValueError):
+    """A stored table doesn't have the declared columns."""
+
+
+def read_feed_table(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
+    """Table ``name`` of a folder; raises ``SchemaMismatch`` for other types or absent required columns."""
+    path = table_path(folder, name)
+    stored = {field.name: field.dataType for field in spark.read.parquet(path).schema}
+    for field in schema:
+        if field.name not in stored:
+            if field.name not in OPTIONAL_COLUMNS.get(name, ()):
+                raise SchemaMismatch(f"{name} has no column {field.name}")
+        elif stored[field.name] != field.dataType:
+            raise SchemaMismatch(f"{name}.{field.name} is {stored[field.name].simpleString()}, not {field.dataType.simpleString()}")
+    return read_table(spark, path, schema)
+
+
 class Tables:
     """A bundle of the shop tables, loaded lazily from a folder or given as DataFrames.
 
@@ -53,7 +74,7 @@ class Tables:
         if name not in self._frames:
             if self.folder is None:
                 raise KeyError(f"table {name!r} was not supplied")
-            self._frames[name] = read_table(self.spark, table_path(self.folder, name), self._schemas[name])
+            self._frames[name] = read_feed_table(self.spark, self.folder, name, self._schemas[name])
         return self._frames[name]
 
     def replace(self, **frames: DataFrame) -> "Tables":
