@@ -18,9 +18,9 @@ round is checkpointed to cut lineage; the loop stops when no label changes.
 
 Two joins are keyed by values that can be hot: edges meet attribute labels by
 attribute (a popular phone number), and pointer jumping meets labels by label (a
-giant component). The other side holds one row per key in both, so adaptive
-execution's skew-join handling (on by default) splits a hot partition of the edge
-or entity side across tasks and copies the single matching row to each.
+giant component). The other side holds one row per key in both. Adaptive execution
+can split a hot partition only where that side is shuffled for the join; an aggregate
+that is already partitioned on the key leaves the hot partition to one task.
 """
 
 from __future__ import annotations
