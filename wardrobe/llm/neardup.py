@@ -18,8 +18,9 @@ Exact copies are first folded into one representative. Then, in rounds,
 
 After ``rounds`` of these, the documents of lists that still hold several components are
 paired by their rarest shingles: two sets at the threshold must share one among the first
-few of each. That loses no link, and copies which resemble their original but not each
-other are never paired.
+few of each. That loses no link and spares most pairs of copies that resemble their
+original but not each other. In a large group of copies close to the threshold, the pairs
+to compare still grow with the square of its size.
 
 Documents without words are linked with nothing; fewer words than a shingle make one
 shingle. Repeated rows are copies. A missing id counts as the largest id.
