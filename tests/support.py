@@ -11,7 +11,8 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("customers", "employees", "products", "categories", "product_categories", "rentals", "rental_items")
+TABLES = ("customers", "employees", "products", "categories", "product_categories", "rentals", "rental_items",
+          "rental_returns")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -8,7 +8,7 @@ import pytest
 
 from golden import customers_rows, golden, products_rows
 from wardrobe.sources.schemas import RAW_SCHEMAS
-from wardrobe.sources.tables import SchemaMismatch, Tables
+from wardrobe.sources.tables import SchemaMismatch, Tables, read_feed_files
 from wardrobe.streaming.feeds import DailyRentalWindows
 
 
@@ -45,3 +45,14 @@ def test_far_future_start_closes_no_day_early(spark, tmp_path, zone):
         assert sorted(map(tuple, windows.days().collect())) == [(dt.date(2021, 3, 1), 2), (dt.date(2021, 3, 2), 1), (dt.date(2099, 6, 1), 1)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_files_with_different_columns(spark, tmp_path):
+    customers = spark.createDataFrame(customers_rows(), RAW_SCHEMAS["customers"])
+    files = {"no_mail": customers.drop("email"), "no_phone": customers.drop("phone"), "reversed": customers.select(*reversed(customers.columns))}
+    for name, rows in files.items():
+        rows.write.parquet(f"{tmp_path}/{name}")
+    found = read_feed_files(spark, [f"{tmp_path}/{name}" for name in files], "customers")
+    assert found.refused == {f"{tmp_path}/no_phone": ["phone"]}
+    expected = [*customers_rows(), *[(*r[:4], None, *r[5:]) for r in customers_rows()]]
+    assert sorted(map(tuple, found.rows.collect()), key=repr) == sorted(expected, key=repr)

@@ -83,6 +83,6 @@ def test_parse_error_names_failed_columns(spark):
 
 def test_normalized_contacts(spark):
     phones = ["+421 900 123 456", "00421900123456", "0900-123-456", "+", " ", None]
-    assert evaluate(spark, phones, normalized_phone) == ["0900123456"] * 3 + ["+", None, None]
+    assert evaluate(spark, phones, normalized_phone) == ["0900123456"] * 3 + [None, None, None]
     emails = ["  Ada@Example.COM\n", "", None]
     assert evaluate(spark, emails, normalized_email) == ["ada@example.com", None, None]

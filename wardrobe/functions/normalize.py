@@ -3,7 +3,7 @@
 Phone numbers are compared after formatting is removed and the Slovak country
 prefix is folded into the national trunk prefix (``+421 9..`` and ``00421 9..``
 both become ``09..``). E-mail addresses are compared trimmed and lower-cased.
-Empty results never match anything, so they become null.
+Empty addresses and phones without a digit never match anything, so they become null.
 """
 
 from __future__ import annotations
@@ -17,10 +17,10 @@ def _col(c: Column | str) -> Column:
 
 
 def normalized_phone(c: Column | str) -> Column:
-    """Keep digits and '+', then replace a leading '+421' or '00421' by '0'; '' -> null."""
+    """Keep digits and '+', then replace a leading '+421' or '00421' by '0'; null without a digit."""
     kept = F.regexp_replace(_col(c), r"[^0-9+]", "")
     folded = F.regexp_replace(kept, r"^(\+421|00421)", "0")
-    return F.nullif(folded, F.lit(""))
+    return F.when(folded.rlike("[0-9]"), folded)
 
 
 def normalized_email(c: Column | str) -> Column:

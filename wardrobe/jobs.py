@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wardrobe.operators import validation as v
 from wardrobe.plans import analytics as a
+from wardrobe.plans import desk as dk
 from wardrobe.plans import learning as lr
 from wardrobe.plans import loading as ld
 from wardrobe.plans import matching as mt
@@ -416,8 +417,37 @@ def nightly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return ld.nightly_load(_t(spark, data_dir), store, "0001")
 
 
+def rental_returns_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The returned rentals loaded after a nightly load: every product's availability."""
+    t, store = _t(spark, data_dir), ld.RentalStore(spark, new_work_folder(spark, "store"))
+    ld.load_tables(t, store, "0001")
+    return ld.returns_load(t, store, "0002")
+
+
+# ---------------------------------------------------------------- the desk
+
+def overdue_rentals_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers to call on 2 November 2020 about rentals past their due day."""
+    return dk.overdue_rentals_by_customer(_t(spark, data_dir), dt.date(2020, 11, 2))
+
+
+def product_free_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each product can be rented in the last quarter of 2020."""
+    return dk.product_free_periods(_t(spark, data_dir), dt.date(2020, 10, 1), dt.date(2020, 12, 31))
+
+
+def rental_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rentals whose price was corrected."""
+    return dk.rental_corrections(_t(spark, data_dir))
+
+
 # ---------------------------------------------------------------- matching
 
+def shared_phone_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phone numbers that several customers hold."""
+    return mt.shared_phone_groups(_t(spark, data_dir))
+
+
 def customer_household_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer ids grouped by shared phone numbers and e-mail addresses."""
     return mt.customer_household_groups(_t(spark, data_dir))
@@ -477,3 +507,10 @@ def daily_rentals_stream_window(spark: SparkSession, data_dir: str) -> DataFrame
     windows.end_feed()
     windows.run(source).awaitTermination()
     return windows.days()
+
+
+def open_rentals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rentals still out, after both the rentals and the returns feed have streamed."""
+    desk = sf.OpenRentals(spark, new_work_folder(spark, "open_rentals"))
+    desk.run(table_path(data_dir, "rentals"), table_path(data_dir, "rental_returns")).awaitTermination()
+    return desk.current()

@@ -14,9 +14,11 @@ keys that repeat are compared with their winner, as a multiset difference
 re-sent feed can repeat one row very many times - are counted, not gathered into
 one task, and a load without repeats shuffles its rows once.
 
-``nightly_load`` runs all seven loads against a store folder, parents first, and
-writes every table with overwrite semantics keyed by ``load_id``: re-running a
-load after a failure replaces its own output and never duplicates rows.
+``nightly_load`` runs all seven loads against a store folder, parents first;
+``returns_load`` follows with the rentals brought back. Every load writes a folder of
+its own per table, so re-running it replaces its output, also by an empty one, and never
+duplicates rows. Once a later load exists, an earlier one can't be run again, since the
+later one was checked against what it stored.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ from wardrobe.functions.parsing import parse_day, parse_price
 from wardrobe.operators.validation import Check, row_checks
 from wardrobe.plans.storing import CUSTOMER_ORDER, mark_rented, number_new_customers, store_price_list
 from wardrobe.sources.schemas import CLEAN_SCHEMAS, LOAD_ORDER, RAW_SCHEMAS
-from wardrobe.sources.storage import replace_partitions
+from wardrobe.sources.storage import write_table
 from wardrobe.sources.tables import Tables, read_table
 
 REJECT_RULES = "reject_rules"
@@ -100,10 +102,13 @@ def keep_first(valid: DataFrame, keys: Sequence[str], order: Sequence[str]) -> t
 
 
 def parent_check(df: DataFrame, column: str, parent_keys: DataFrame, parent_column: str) -> tuple[DataFrame, Check]:
-    """Flag rows whose non-null ``column`` matches no accepted parent; return the frame and its check."""
+    """Flag rows whose non-null ``column`` matches no accepted parent; return the frame and its check.
+
+    ``parent_keys`` holds each key once. It isn't aggregated here, so that a join on a hot
+    reference can still be split at run time.
+    """
     flag = f"_has_{column}"
-    keys = (parent_keys.select(F.col(parent_column).alias(f"_pk_{column}")).distinct()
-            .withColumn(flag, F.lit(True)))
+    keys = parent_keys.select(F.col(parent_column).alias(f"_pk_{column}"), F.lit(True).alias(flag))
     joined = df.join(keys, df[column] == keys[f"_pk_{column}"], "left").drop(f"_pk_{column}")
     return joined, Check(column, "foreign_key", F.col(column).isNotNull() & F.col(flag).isNull())
 
@@ -144,7 +149,8 @@ def load_customers(batch: DataFrame, stored: DataFrame | None = None) -> Loaded:
     """Customer register: number rows without an id, check every column rule, keep one row per id.
 
     Rows without an id are numbered after the greatest stored or supplied id before
-    they are checked, so rejected rows leave gaps, as a numbering trigger does.
+    they are checked, so rejected rows leave gaps, as a numbering trigger does. The
+    rejected rows themselves keep the missing id they came with.
     """
     held: list[DataFrame] = []
     stored_max = stored.agg(F.max("customer_id")).first()[0] if stored is not None else None
@@ -156,7 +162,9 @@ def load_customers(batch: DataFrame, stored: DataFrame | None = None) -> Loaded:
     valid, clash = _stored_clash(valid, stored, ["customer_id"])
     accepted, dups = keep_first(valid, ["customer_id"], list(CUSTOMER_ORDER))
     accepted = accepted.withColumn("email", F.nullif(F.col("email"), F.lit("")))
-    return Loaded(accepted, _rejected(invalid, dups.unionByName(clash), "customers"), tuple(held))
+    supplied = F.when(F.col("customer_id") <= after, F.col("customer_id"))
+    rejected = _rejected(invalid, dups.unionByName(clash), "customers").withColumn("customer_id", supplied)
+    return Loaded(accepted, rejected, tuple(held))
 
 
 PRODUCT_ORDER = ("product_name", "size", "color", "manufacturer", "material", "description", "kind",
@@ -252,14 +260,28 @@ def load_rental_items(batch: DataFrame, products: DataFrame, rentals: DataFrame,
     return Loaded(accepted, _rejected(invalid, dups.unionByName(clash), "rental_items"), tuple(held))
 
 
+def load_returns(batch: DataFrame, rentals: DataFrame, stored: DataFrame | None = None) -> Loaded:
+    """Dated returns of accepted rentals; the earliest delivery per rental wins, then the earliest return."""
+    held: list[DataFrame] = []
+    flagged, fk = parent_check(batch, "rental_id", rentals, "rental_id")
+    valid, invalid = split_valid(with_rules(flagged, _table_checks("rental_returns", "required") + [fk]), held)
+    valid, clash = _stored_clash(valid.drop("_has_rental_id"), stored, ["rental_id"])
+    accepted, dups = keep_first(valid, ["rental_id"], ["received_at", "returned_at"])
+    return Loaded(accepted, _rejected(invalid, dups.unionByName(clash), "rental_returns"), tuple(held))
+
+
 # --------------------------------------------------------------------------- the store
 
+class LaterLoadExists(RuntimeError):
+    """A load can't be repeated after later ones have built on it."""
+
+
 class RentalStore:
     """A folder of clean tables, quarantined rows and the price list.
 
-    Append-only tables are partitioned by ``load_id``; each load replaces only its
-    own partition. Products change after their load (availability), so each load
-    writes a complete products snapshot under its ``load_id``; the newest snapshot
+    Tables are partitioned by ``load_id``; each load replaces only its own partition,
+    and load ids ascend as text. Products change after their load (availability), so each
+    load writes a complete products snapshot under its ``load_id``; the newest snapshot
     is the current table. The price list is rebuilt from it after every load.
     """
 
@@ -285,17 +307,25 @@ class RentalStore:
             raise
         return df
 
-    def clean(self, table: str, exclude_load: str | None = None) -> DataFrame | None:
-        """Stored clean rows of ``table`` from loads other than ``exclude_load``.
+    def start(self, load_id: str) -> None:
+        """Record that ``load_id`` is being loaded; raises ``LaterLoadExists`` if later ones are recorded."""
+        loads = self._read_loads("loads", "started", StructType([]))
+        latest = loads.agg(F.max("load_id")).first()[0] if loads is not None else None
+        if latest is not None and latest > load_id:
+            raise LaterLoadExists(f"load {load_id} can't run again: load {latest} has built on it")
+        self.write("loads", "started", self.spark.range(1), load_id)
 
-        For products this is the newest snapshot written by another load.
+    def clean(self, table: str, before: str | None = None) -> DataFrame | None:
+        """Stored clean rows of ``table``, all or from loads earlier than ``before``.
+
+        For products this is the newest such snapshot.
         """
         kind = "snapshots" if table == "products" else "clean"
         df = self._read_loads(kind, table, CLEAN_SCHEMAS[table])
         if df is None:
             return None
-        if exclude_load is not None:
-            df = df.filter(F.col("load_id") != exclude_load)
+        if before is not None:
+            df = df.filter(F.col("load_id") < before)
         if table == "products":
             latest = df.agg(F.max("load_id")).first()[0]
             if latest is None:
@@ -305,14 +335,13 @@ class RentalStore:
 
     def write(self, kind: str, table: str, df: DataFrame, load_id: str) -> DataFrame:
         """Replace partition ``load_id`` of a stored table with ``df``; return that partition read back."""
-        replace_partitions(df.withColumn("load_id", F.lit(load_id)), self.path(kind, table), ("load_id",))
-        return (read_table(self.spark, self.path(kind, table), _with_load_id(df.schema))
-                .filter(F.col("load_id") == load_id).drop("load_id"))
+        folder = f"{self.path(kind, table)}/load_id={load_id}"
+        write_table(df, folder)
+        return read_table(self.spark, folder, df.schema)
 
     def rejected(self, table: str, load_id: str) -> DataFrame:
         """Quarantined rows of ``table`` from one load."""
-        return (read_table(self.spark, self.path("quarantine", table), _with_load_id(quarantine_schema(table)))
-                .filter(F.col("load_id") == load_id).drop("load_id"))
+        return read_table(self.spark, f"{self.path('quarantine', table)}/load_id={load_id}", quarantine_schema(table))
 
 
 # Tables each table's load needs accepted first (its parents, transitively).
@@ -338,11 +367,12 @@ def load_tables(t: Tables, store: RentalStore, load_id: str = "0001",
     marked unavailable is written and the stored price list is rebuilt from it.
     Re-running with the same ``load_id`` replaces this load's output.
     """
+    store.start(load_id)
     wanted = set(tables)
     for name in tables:
         wanted.update(LOAD_NEEDS[name])
     order = [name for name in LOAD_ORDER if name in wanted]
-    stored = {name: store.clean(name, exclude_load=load_id) for name in order}
+    stored = {name: store.clean(name, before=load_id) for name in order}
     accepted: dict[str, DataFrame] = {}
 
     def everything(name: str) -> DataFrame | None:
@@ -352,8 +382,8 @@ def load_tables(t: Tables, store: RentalStore, load_id: str = "0001",
         return stored[name] if new is None else stored[name].unionByName(new)
 
     def refresh_products() -> None:
-        products = everything("products")
-        items = everything("rental_items")
+        # Items of earlier loads have left their mark in the stored snapshot.
+        products, items = everything("products"), accepted.get("rental_items")
         snapshot = products if items is None else mark_rented(products, items)
         current = store.write("snapshots", "products", snapshot, load_id)
         store_price_list(current, store.price_list_path)
@@ -394,7 +424,7 @@ def nightly_load(t: Tables, store: RentalStore, load_id: str = "0001") -> DataFr
     """
     accepted = load_tables(t, store, load_id, LOAD_ORDER)
     tag = [("r", 1, 0, 0), ("a", 0, 1, 0), ("q", 0, 0, 1)]
-    parts = []
+    parts = [t.spark.createDataFrame([(name, 0, 0, 0) for name in LOAD_ORDER], "table_name string, r int, a int, q int")]
     for name in LOAD_ORDER:
         frames = {"r": t.table(name), "a": accepted[name], "q": store.rejected(name, load_id)}
         for key, r, a, q in tag:
@@ -408,6 +438,27 @@ def nightly_load(t: Tables, store: RentalStore, load_id: str = "0001") -> DataFr
                                           F.sum("q").cast("long").alias("rows_rejected"))
 
 
+def returns_load(t: Tables, store: RentalStore, load_id: str) -> DataFrame:
+    """Load the returned rentals; return every product's id and new availability.
+
+    A product is available again (1) once all rentals holding it are back, and unavailable
+    (0) while one is out. Products that nobody has rented keep their value.
+    """
+    store.start(load_id)
+    rentals, items, products, earlier = [store.clean(name, before=load_id)
+                                         for name in ("rentals", "rental_items", "products", "rental_returns")]
+    result = load_returns(t.rental_returns, rentals, earlier)
+    returns = store.write("clean", "rental_returns", result.accepted, load_id)
+    store.write("quarantine", "rental_returns", result.rejected, load_id)
+    result.release()
+    returned = (returns if earlier is None else returns.unionByName(earlier)).select("rental_id", F.lit(1).alias("_back"))
+    back = (items.join(returned, "rental_id", "left")
+            .groupBy("product_id").agg(F.min(F.coalesce("_back", F.lit(0))).alias("_back")))
+    snapshot = (products.join(back, "product_id", "left")
+                .withColumn("available", F.coalesce("_back", "available")).select(*products.columns))
+    return store.write("snapshots", "products", snapshot, load_id).select("product_id", "available")
+
+
 def _with_load_id(schema: StructType) -> StructType:
     return StructType([*schema.fields, StructField("load_id", StringType(), True)])
 
@@ -534,3 +585,11 @@ SELECT p.product_id,
                  THEN 0 ELSE p.available END AS INTEGER) AS available
 FROM ({ACCEPTED_PRODUCTS_SQL}) p
 """
+
+RETURNS_LOAD_SQL = f"""
+WITH back AS (SELECT DISTINCT rental_id FROM rental_returns WHERE returned_at IS NOT NULL),
+held AS (SELECT product_id, bool_and(rental_id IN (SELECT rental_id FROM back)) AS free
+         FROM ({ACCEPTED_RENTAL_ITEMS_SQL}) i GROUP BY product_id)
+SELECT p.product_id, CAST(CASE WHEN free THEN 1 WHEN NOT free THEN 0 ELSE available END AS INTEGER) AS available
+FROM ({ACCEPTED_PRODUCTS_SQL}) p LEFT JOIN held USING (product_id)
+"""

@@ -33,10 +33,13 @@ def customer_household_groups(t: Tables) -> DataFrame:
     return grouped.join(sizes, "group_id").select("customer_id", "group_id", "group_size")
 
 
-_CONTACT_PAIRS_SQL = """
+_PHONE_SQL = ("nullif(regexp_replace(regexp_replace(regexp_replace(phone, '[^0-9+]', '', 'g'), "
+              "'^(\\+421|00421)', '0'), '^\\++$', ''), '')")
+
+_CONTACT_PAIRS_SQL = f"""
 WITH n AS (
   SELECT customer_id,
-    nullif(regexp_replace(regexp_replace(phone, '[^0-9+]', '', 'g'), '^(\\+421|00421)', '0'), '') AS phone,
+    {_PHONE_SQL} AS phone,
     nullif(lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')), '') AS email
   FROM customers WHERE customer_id IS NOT NULL
 ),
@@ -59,6 +62,20 @@ SELECT s AS customer_id, min(d) AS group_id, count(DISTINCT d) AS group_size FRO
 """
 
 
+def shared_phone_groups(t: Tables) -> DataFrame:
+    """Normalised phones held by several customer ids, with how many hold each."""
+    held = (t.customers.select("customer_id", normalized_phone("phone").alias("phone"))
+            .filter(F.col("customer_id").isNotNull() & F.col("phone").isNotNull()).distinct())
+    return held.groupBy("phone").agg(F.count(F.lit(1)).alias("customers")).filter("customers > 1")
+
+
+SHARED_PHONE_GROUPS_SQL = f"""
+SELECT p AS phone, count(DISTINCT customer_id) AS customers
+FROM (SELECT customer_id, {_PHONE_SQL} AS p FROM customers) n
+WHERE p IS NOT NULL GROUP BY p HAVING count(DISTINCT customer_id) > 1
+"""
+
+
 def duplicate_customer_candidates(t: Tables, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Pairs of distinct customer ids sharing a normalised phone number, with the (smallest) phone.
 
@@ -73,10 +90,10 @@ def duplicate_customer_candidates(t: Tables, block_size: int = DEFAULT_BLOCK_SIZ
     return pairs.groupBy("customer_id_a", "customer_id_b").agg(F.min("phone").alias("phone"))
 
 
-DUPLICATE_CUSTOMER_CANDIDATES_SQL = """
+DUPLICATE_CUSTOMER_CANDIDATES_SQL = f"""
 WITH p AS (
   SELECT DISTINCT customer_id,
-    nullif(regexp_replace(regexp_replace(phone, '[^0-9+]', '', 'g'), '^(\\+421|00421)', '0'), '') AS phone
+    {_PHONE_SQL} AS phone
   FROM customers WHERE customer_id IS NOT NULL
 )
 SELECT a.customer_id AS customer_id_a, b.customer_id AS customer_id_b, min(a.phone) AS phone

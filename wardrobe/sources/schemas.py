@@ -1,4 +1,4 @@
-"""Declared schemas and column rules of the seven shop tables.
+"""Declared schemas and column rules of the shop tables.
 
 The raw schemas describe the feeds as they arrive (text dates and decimal-comma
 prices in ``rentals``); the clean schemas describe the validated, typed tables
@@ -47,6 +47,7 @@ RAW_SCHEMAS: dict[str, StructType] = {
         ("employee_id", L), ("customer_id", L), ("received_at", TS),
     ),
     "rental_items": _schema(("product_id", L), ("rental_id", L), ("received_at", TS)),
+    "rental_returns": _schema(("rental_id", L), ("returned_at", TS), ("received_at", TS)),
 }
 
 # Tables in the order a load must respect: parents before children.
@@ -68,6 +69,7 @@ CLEAN_SCHEMAS: dict[str, StructType] = {
         ("employee_id", L), ("customer_id", L), ("received_at", TS),
     ),
     "rental_items": RAW_SCHEMAS["rental_items"],
+    "rental_returns": RAW_SCHEMAS["rental_returns"],
 }
 
 # Primary key columns of each table.
@@ -93,6 +95,7 @@ REQUIRED: dict[str, tuple[str, ...]] = {
     "product_categories": ("product_id", "category_name"),
     "rentals": ("rental_id", "rented_at", "due_at", "event_name", "price", "employee_id", "customer_id"),
     "rental_items": ("product_id", "rental_id"),
+    "rental_returns": ("rental_id", "returned_at"),
 }
 
 # Text width limits in UTF-8 bytes.
@@ -133,4 +136,5 @@ FOREIGN_KEYS: tuple[tuple[str, str, str, str], ...] = (
     ("rental_items", "rental_id", "rentals", "rental_id"),
 )
 
-TABLE_NAMES: tuple[str, ...] = tuple(RAW_SCHEMAS)
+# The tables that the register's checks and the nightly load cover; returns are loaded apart.
+TABLE_NAMES: tuple[str, ...] = tuple(PRIMARY_KEYS)

@@ -7,7 +7,9 @@ at once instead of silently flowing into the reports.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -30,7 +32,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 #: Columns that a feed may leave out; they read as null. New customers get their id from the load.
-OPTIONAL_COLUMNS = {"customers": {"customer_id"}}
+OPTIONAL_COLUMNS = {"customers": {"customer_id", "email"}}
 
 
 class SchemaMismatch(ValueError):
@@ -40,14 +42,42 @@ class SchemaMismatch(ValueError):
 def read_feed_table(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
     """Table ``name`` of a folder; raises ``SchemaMismatch`` for other types or absent required columns."""
     path = table_path(folder, name)
+    absent = absent_columns(spark, path, name, schema)
+    if absent:
+        raise SchemaMismatch(f"{name} has no column {', '.join(absent)}")
+    return read_table(spark, path, schema)
+
+
+def absent_columns(spark: SparkSession, path: str, name: str, schema: StructType) -> list[str]:
+    """Required columns that a stored feed lacks; raises ``SchemaMismatch`` for columns of another type."""
     stored = {field.name: field.dataType for field in spark.read.parquet(path).schema}
     for field in schema:
-        if field.name not in stored:
-            if field.name not in OPTIONAL_COLUMNS.get(name, ()):
-                raise SchemaMismatch(f"{name} has no column {field.name}")
-        elif stored[field.name] != field.dataType:
+        if stored.get(field.name, field.dataType) != field.dataType:
             raise SchemaMismatch(f"{name}.{field.name} is {stored[field.name].simpleString()}, not {field.dataType.simpleString()}")
-    return read_table(spark, path, schema)
+    return [c for c in schema.fieldNames() if c not in stored and c not in OPTIONAL_COLUMNS.get(name, ())]
+
+
+class FeedFiles(NamedTuple):
+    """The rows of the accepted files, and the required columns each refused file lacks."""
+
+    rows: DataFrame
+    refused: dict[str, list[str]]
+
+
+def read_feed_files(spark: SparkSession, paths: Sequence[str], name: str) -> FeedFiles:
+    """Several deliveries of feed ``name``, which may leave out or reorder columns.
+
+    Columns are matched by name; optional ones that a file leaves out read as null. A file
+    without a required column is refused whole and logged, and the others are still read.
+    """
+    schema = RAW_SCHEMAS[name]
+    lacking = {path: absent_columns(spark, path, name, schema) for path in paths}
+    refused = {path: columns for path, columns in lacking.items() if columns}
+    for path, columns in refused.items():
+        logging.getLogger(__name__).warning("refused %s: no column %s", path, ", ".join(columns))
+    accepted = [path for path in paths if path not in refused]
+    rows = spark.read.schema(schema).parquet(*accepted) if accepted else spark.createDataFrame([], schema)
+    return FeedFiles(rows, refused)
 
 
 class Tables:
