@@ -16,11 +16,11 @@ Exact copies are first folded into one representative. Then, in rounds,
    rest is confirmed on full sets;
 3. confirmed links merge into components.
 
-After ``rounds`` of these, the documents of lists that still hold several components are
-paired by their rarest shingles: two sets at the threshold must share one among the first
-few of each. That loses no link and spares most pairs of copies that resemble their
-original but not each other. In a large group of copies close to the threshold, the pairs
-to compare still grow with the square of its size.
+After ``rounds`` of these, the documents of lists that still hold several components go
+into blocks of bounded size, each with those of its largest list. Two sets at the
+threshold must share one of the rarest shingles of each, so blocks that share none are
+spared, and the others are compared as matrices. That loses no link, and a large group of
+copies just below the threshold makes no rows for its pairs.
 
 Documents without words are linked with nothing; fewer words than a shingle make one
 shingle. Repeated rows are copies. A missing id counts as the largest id.
@@ -29,7 +29,10 @@ shingle. Repeated rows are copies. A missing id counts as the largest id.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +40,8 @@ from wardrobe.llm.rows import BLANK_RUN, BLANKS, ascii_lower, documents, join_ro
 from wardrobe.sources.storage import checkpointed
 
 RUN = 3
+#: Most documents, and about the most shingles, of a block that is compared as a matrix.
+BLOCK_SETS, BLOCK_SHINGLES = 512, 500_000
 
 
 def shingle_hashes(text: Column, shingle: int) -> Column:
@@ -90,26 +95,60 @@ def _similar(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, shingle: int,
             .filter(100 * common >= percent * (F.size("va") + F.size("vb") - common)).select("a", "b").distinct())
 
 
-def _pairs_by_prefix(rest: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Pairs of ``rest`` (id, row, n, label) from different groups that may reach the threshold.
+def _links_within(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """A function that links each set (id, n, hashes) to the first one of its component, if that is another."""
+    def compare(sets: pd.DataFrame) -> pd.DataFrame:
+        ids, sizes = sets["id"].to_numpy(), sets["n"].to_numpy()
+        _, column, holders = np.unique(np.concatenate(sets["hashes"].to_numpy()), return_inverse=True, return_counts=True)
+        row, shared = np.repeat(np.arange(len(ids)), sizes), holders[column] > 1
+        row, column = row[shared], (np.cumsum(holders > 1) - 1)[column[shared]]
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        common = np.zeros((len(ids), len(ids)), np.float32)
+        width = 4096
+        for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+            low, high = np.searchsorted(column, [start, start + width])
+            held = np.zeros((len(ids), width), np.float32)
+            held[row[low:high], column[low:high] - start] = 1
+            common += held @ held.T
+        linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+        first, before = np.arange(len(ids)), None
+        while before is None or (first != before).any():
+            before, first = first, np.minimum(first, np.where(linked, first, len(ids)).min(axis=1))
+        return pd.DataFrame({"a": ids, "b": ids[first]})[ids != ids[first]]
+    return compare
+
+
+def _links_between_blocks(rest: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links (a, b) that join all of ``rest`` (id, row, n, label, home) that reach the threshold.
 
     With every set ordered by how rare its shingles are, a set of n and one at least as large
     can only reach it if they share a shingle among the first n - 2tn / (1 + t) + 1 of the
     smaller and the first m - tm + 1 of the larger, t being the threshold.
     """
-    sized = F.broadcast if rest.count() <= 2_000_000 else lambda rows: rows
-    sets = (texts.select("id", "row", "text").join(sized(rest), ["id", "row"])
-            .select("id", "row", "n", "label", F.explode(shingle_hashes(F.col("text"), shingle)).alias("h")))
-    held = sets.groupBy("h").agg(F.count("*").alias("held"))
-    ordered = (sets.join(held, "h").groupBy("id", "row", "n", "label")
-               .agg(F.sort_array(F.collect_set(F.struct("held", "h"))).alias("hashes")))
-    first = checkpointed(ordered.select("id", "row", "n", "label", F.posexplode(F.slice(
-        "hashes", F.lit(1), (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).cast("int"))).alias("at", "x"))
-        .filter("x.held > 1").select("id", "row", "n", "label", "at", F.col("x.h").alias("h")))
-    smaller = first.filter(F.col("at") <= F.col("n") - F.ceil(F.col("n") * 2 * percent / (100 + percent)))
-    larger = first.drop("at").withColumnsRenamed({c: f"_{c}" for c in ("id", "row", "n", "label", "h")})
-    return smaller.join(larger, (F.col("h") == F.col("_h")) & (F.col("label") != F.col("_label"))
-                        & ((F.col("n") < F.col("_n")) | ((F.col("n") == F.col("_n")) & (F.col("id") < F.col("_id")))))
+    parts = rest.groupBy("home").agg(F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)).alias("parts"))
+    placed = checkpointed(rest.join(parts, "home").select(
+        "id", "row", "n", "label", F.xxhash64("home", F.pmod(F.xxhash64("id"), F.col("parts"))).alias("block")))
+    sized = F.broadcast if placed.count() <= 2_000_000 else lambda rows: rows
+    sets = checkpointed(texts.select("id", "row", "text").join(sized(placed), ["id", "row"]).dropDuplicates(["id"])
+                        .select("id", "n", "label", "block", shingle_hashes(F.col("text"), shingle).alias("hashes")))
+    shingles = sets.select("id", "n", "label", "block", F.explode("hashes").alias("h"))
+    held = shingles.groupBy("h").agg(F.count("*").alias("held")).filter("held > 1")
+    # Shingles of one document alone come first in its order; only their number matters.
+    ordered = (shingles.join(held, "h").groupBy("id", "n", "label", "block")
+               .agg(F.sort_array(F.collect_list(F.struct("held", "h"))).alias("hashes")))
+    alone = F.col("n") - F.size("hashes")
+    first = F.greatest(F.lit(0), F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - alone).cast("int")
+    rare = (ordered.select("n", "label", "block", alone.alias("alone"), F.posexplode(F.slice("hashes", F.lit(1), first)).alias("at", "x"))
+            .withColumn("smaller", F.col("at") + F.col("alone") <= F.col("n") - F.ceil(F.col("n") * 2 * percent / (100 + percent)))
+            .groupBy(F.col("x.h").alias("h"), "block").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.max("smaller").alias("smaller")))
+    rare = checkpointed(rare)
+    other = rare.select("h", *[F.col(c).alias(f"_{c}") for c in ("block", "low", "high")])
+    pairs = (rare.filter("smaller").join(other, "h").filter(F.least("low", "_low") < F.greatest("high", "_high"))
+             .select(F.least("block", "_block").alias("one"), F.greatest("block", "_block").alias("two")).distinct())
+    sent = pairs.select("one", "two", F.explode(F.array_distinct(F.array("one", "two"))).alias("block"))
+    return (sets.select("id", "n", "block", "hashes").join(sent, "block").groupBy("one", "two")
+            .applyInPandas(_links_within(percent), "a long, b long"))
 
 
 def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -159,15 +198,16 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
             F.min("label").alias("low"), F.max("label").alias("high"),
             *[F.min_by(c, draw).alias(f"_{c}") for c in ("id", "row", "n", "label")]).filter("low < high").drop("low", "high"))
         if turn == rounds:
-            rest = checkpointed(active.join(mixed.select("key"), "key", "left_semi").select("id", "row", "n", "label").distinct())
-            pairs = _pairs_by_prefix(rest, texts, shingle, percent).filter(near)
+            rest = checkpointed(active.join(mixed.select("key"), "key", "left_semi").groupBy("id", "row", "n", "label")
+                                .agg(F.max(F.struct("members", "key")).alias("home")))
+            links = checkpointed(_links_between_blocks(rest, texts, shingle, percent))
         else:
             pairs = active.join(mixed, "key").filter((F.col("label") != F.col("_label")) & near)
-        pairs = checkpointed(pairs.select(F.col("id").alias("a"), F.col("row").alias("ra"), F.col("_id").alias("b"), F.col("_row").alias("rb"))
-                             .distinct())
-        if pairs.isEmpty():
-            break
-        links = checkpointed(_similar(pairs, nodes, texts, shingle, percent, sketch))
+            pairs = checkpointed(pairs.select(F.col("id").alias("a"), F.col("row").alias("ra"), F.col("_id").alias("b"), F.col("_row").alias("rb"))
+                                 .distinct())
+            if pairs.isEmpty():
+                break
+            links = checkpointed(_similar(pairs, nodes, texts, shingle, percent, sketch))
         labels = checkpointed(_merged(labels, links))
     groups = classes.join(labels, "id").select("k1", "k2", "label")
     joined = members.drop("sketch").join(groups, ["k1", "k2"], "left")
