@@ -132,11 +132,11 @@ def _links_between_blocks(rest: DataFrame, texts: DataFrame, shingle: int, perce
     sized = F.broadcast if placed.count() <= 2_000_000 else lambda rows: rows
     sets = checkpointed(texts.select("id", "row", "text").join(sized(placed), ["id", "row"]).dropDuplicates(["id"])
                         .select("id", "n", "label", "block", shingle_hashes(F.col("text"), shingle).alias("hashes")))
-    shingles = sets.select("id", "n", "label", "block", F.explode("hashes").alias("h"))
+    shingles = sets.select("id", F.explode("hashes").alias("h"))
     held = shingles.groupBy("h").agg(F.count("*").alias("held")).filter("held > 1")
     # Shingles of one document alone come first in its order; only their number matters.
-    ordered = (shingles.join(held, "h").groupBy("id", "n", "label", "block")
-               .agg(F.sort_array(F.collect_list(F.struct("held", "h"))).alias("hashes")))
+    ordered = (shingles.join(held, "h").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("held", "h"))).alias("hashes"))
+               .join(sized(placed.select("id", "n", "label", "block")), "id"))
     alone = F.col("n") - F.size("hashes")
     first = F.greatest(F.lit(0), F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - alone).cast("int")
     rare = (ordered.select("n", "label", "block", alone.alias("alone"), F.posexplode(F.slice("hashes", F.lit(1), first)).alias("at", "x"))
