@@ -64,5 +64,15 @@ def test_one_of_each_group_stays(spark):
     assert "_letters" in kept.columns
 
 
+def test_texts_that_share_an_id_or_have_none(spark):
+    """Only copies go, whatever the ids: each unrelated text stays once."""
+    prose = [" ".join(f"{word}{i}" for word in range(40)) for i in range(6)]
+    texts = [(1, prose[0]), (None, prose[0] + " more"), (None, prose[1]), (None, prose[2]), (None, prose[2] + " more"),
+             (7, prose[3]), (7, prose[4]), (7, prose[4] + " more"), (8, prose[3] + " more"), (9, prose[5])]
+    kept = samples.rows(neardup.keep_one_of_each_group(samples.table(spark, texts)), "doc_id", "text")
+    assert sorted(text.removesuffix(" more") for _, text in kept) == sorted(prose)
+    assert sorted(str(doc_id) for doc_id, _ in kept) == ["1", "7", "7", "9", "None", "None"]
+
+
 def test_empty_table(spark):
     assert neardup.keep_one_of_each_group(samples.table(spark, [])).collect() == []

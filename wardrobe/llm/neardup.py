@@ -23,7 +23,8 @@ spared, and the others are compared as matrices. That loses no link, and a large
 copies just below the threshold makes no rows for its pairs.
 
 Documents without words are linked with nothing; fewer words than a shingle make one
-shingle. Repeated rows are copies. A missing id counts as the largest id.
+shingle. Repeated rows are copies. A missing id counts as the largest id. Ids only name
+the groups at the end: texts that share an id, or have none, are told apart.
 """
 
 from __future__ import annotations
@@ -74,22 +75,26 @@ def _both(pairs: DataFrame, table: DataFrame, value: Column, broadcast_pairs: in
     """The pairs with ``value`` of both ends, as va and vb. Only rows that pairs name are computed and moved."""
     # Pairs are broadcast if a count shows that there are few, and shuffled otherwise.
     sized = F.broadcast if pairs.count() <= broadcast_pairs else lambda rows: rows
-    ends = pairs.select(F.col("b").alias("_id"), F.col("rb").alias("_row")).distinct()
-    left = (table.join(sized(pairs), (F.col("id") == F.col("a")) & (F.col("row") == F.col("ra")))
-            .select("a", "ra", "b", "rb", value.alias("va")))
-    right = (table.join(sized(ends), (F.col("id") == F.col("_id")) & (F.col("row") == F.col("_row")))
-             .select(F.col("_id").alias("b"), F.col("_row").alias("rb"), value.alias("vb")))
-    return left.join(right, ["b", "rb"])
+    ends = pairs.select("b", "db", "rb").distinct()
+    left = (table.join(sized(pairs), (F.col("doc") == F.col("da")) & (F.col("row") == F.col("ra")))
+            .select(*pairs.columns, value.alias("va")))
+    # A repeated row is needed once, or its copies would be paired with each other.
+    right = (table.join(sized(ends), (F.col("doc") == F.col("db")) & (F.col("row") == F.col("rb")))
+             .select("b", value.alias("vb")).dropDuplicates(["b"]))
+    return left.join(right, "b")
 
 
 def _similar(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, shingle: int, percent: int, sketch: int) -> DataFrame:
-    """Of the pairs (a, b), those whose sets reach the threshold: first by their sketches, then in full."""
+    """Of the pairs, those whose sets reach the threshold, as (a, b): first by their sketches, then in full.
+
+    A pair has the nodes a and b, and the ids (da, db) and rows (ra, rb) of their texts.
+    """
     union = F.slice(F.sort_array(F.array_union("va", "vb")), 1, sketch)
     shared = let(union, lambda u: F.size(F.array_intersect(F.array_intersect("va", "vb"), u)) / F.size(u))
     # Six standard deviations of the estimate below the threshold.
     t = percent / 100
     likely = checkpointed(_both(pairs, nodes, F.col("sketch")).filter(shared >= t - 6 * math.sqrt(t * (1 - t) / sketch))
-                          .select("a", "ra", "b", "rb"))
+                          .select(*pairs.columns))
     common = F.size(F.array_intersect("va", "vb"))
     return (_both(likely, texts, shingle_hashes(F.col("text"), shingle))
             .filter(100 * common >= percent * (F.size("va") + F.size("vb") - common)).select("a", "b").distinct())
@@ -120,7 +125,7 @@ def _links_within(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
 
 
 def _links_between_blocks(rest: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Links (a, b) that join all of ``rest`` (id, row, n, label, home) that reach the threshold.
+    """Links (a, b) that join all of ``rest`` (id, doc, row, n, label, home) that reach the threshold.
 
     With every set ordered by how rare its shingles are, a set of n and one at least as large
     can only reach it if they share a shingle among the first n - 2tn / (1 + t) + 1 of the
@@ -128,9 +133,9 @@ def _links_between_blocks(rest: DataFrame, texts: DataFrame, shingle: int, perce
     """
     parts = rest.groupBy("home").agg(F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)).alias("parts"))
     placed = checkpointed(rest.join(parts, "home").select(
-        "id", "row", "n", "label", F.xxhash64("home", F.pmod(F.xxhash64("id"), F.col("parts"))).alias("block")))
+        "id", "doc", "row", "n", "label", F.xxhash64("home", F.pmod(F.xxhash64("id"), F.col("parts"))).alias("block")))
     sized = F.broadcast if placed.count() <= 2_000_000 else lambda rows: rows
-    sets = checkpointed(texts.select("id", "row", "text").join(sized(placed), ["id", "row"]).dropDuplicates(["id"])
+    sets = checkpointed(texts.select("doc", "row", "text").join(sized(placed), ["doc", "row"]).dropDuplicates(["id"])
                         .select("id", "n", "label", "block", shingle_hashes(F.col("text"), shingle).alias("hashes")))
     shingles = sets.select("id", F.explode("hashes").alias("h"))
     held = shingles.groupBy("h").agg(F.count("*").alias("held")).filter("held > 1")
@@ -152,7 +157,7 @@ def _links_between_blocks(rest: DataFrame, texts: DataFrame, shingle: int, perce
 
 
 def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """``labels`` (id, label) after the groups at both ends of each link have become one, named by its smallest id.
+    """``labels`` (id, label) after the groups at both ends of each link have become one, named by its smallest node.
 
     Only groups that a link touches take part. Each takes the smallest label around it, then
     the label of that label, until the labels' sum stops falling.
@@ -171,18 +176,21 @@ def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, sketch: int = 48,
                           rounds: int = 1) -> DataFrame:
-    """(doc_id, row, n_shingles, component_id): the group of each document, named by its smallest id.
+    """(doc_id, row, n_shingles, component_id, kept): the group of each document, named by its smallest id.
 
     Documents are linked when 100 * common shingles >= ``percent`` * all their shingles.
+    ``kept`` marks one text of each group, one with the smallest id.
     """
     if not 50 <= percent <= 100:
         raise ValueError("percent must be between 50 and 100")
-    texts = keyed(docs).select(F.coalesce("doc_id", F.lit((1 << 63) - 1)).cast("long").alias("id"), "doc_id", "row", "text")
-    members = checkpointed(texts.select("doc_id", "row", "id", shingle_hashes(F.col("text"), shingle).alias("hashes")).select(
-        "doc_id", "row", "id", F.xxhash64("hashes").alias("k1"), F.xxhash64(F.lit("second"), "hashes").alias("k2"),
+    texts = keyed(docs).select(F.coalesce("doc_id", F.lit((1 << 63) - 1)).cast("long").alias("doc"), "doc_id", "row", "text")
+    members = checkpointed(texts.select("doc_id", "row", "doc", shingle_hashes(F.col("text"), shingle).alias("hashes")).select(
+        "doc_id", "row", "doc", F.xxhash64("hashes").alias("k1"), F.xxhash64(F.lit("second"), "hashes").alias("k2"),
         F.size("hashes").cast("long").alias("n"), F.slice("hashes", 1, sketch).alias("sketch")))
-    classes = members.filter("n > 0").groupBy("k1", "k2").agg(F.min("id").alias("id"), F.min_by("row", "id").alias("row"))
-    nodes = checkpointed(members.select("id", "row", "n", "sketch").join(classes.select("id", "row"), ["id", "row"], "left_semi")
+    # Each distinct set is a node with a number of its own, since several may share a document id.
+    classes = checkpointed(members.filter("n > 0").groupBy("k1", "k2").agg(F.min("doc").alias("doc"), F.min_by("row", "doc").alias("row"))
+                           .withColumn("id", F.monotonically_increasing_id()))
+    nodes = checkpointed(members.select("doc", "row", "n", "sketch").join(classes.select("id", "doc", "row"), ["doc", "row"])
                          .dropDuplicates(["id"]))
     near = 100 * F.least("n", "_n") >= percent * F.greatest("n", "_n")
     lists = _members_of_lists(nodes, percent)
@@ -196,28 +204,36 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
         draw = chance - F.col("overlap") * (1 << 20) if turn == 0 else chance
         mixed = checkpointed(active.groupBy("key").agg(
             F.min("label").alias("low"), F.max("label").alias("high"),
-            *[F.min_by(c, draw).alias(f"_{c}") for c in ("id", "row", "n", "label")]).filter("low < high").drop("low", "high"))
+            *[F.min_by(c, draw).alias(f"_{c}") for c in ("id", "doc", "row", "n", "label")]).filter("low < high").drop("low", "high"))
         if turn == rounds:
-            rest = checkpointed(active.join(mixed.select("key"), "key", "left_semi").groupBy("id", "row", "n", "label")
+            rest = checkpointed(active.join(mixed.select("key"), "key", "left_semi").groupBy("id", "doc", "row", "n", "label")
                                 .agg(F.max(F.struct("members", "key")).alias("home")))
             links = checkpointed(_links_between_blocks(rest, texts, shingle, percent))
         else:
             pairs = active.join(mixed, "key").filter((F.col("label") != F.col("_label")) & near)
-            pairs = checkpointed(pairs.select(F.col("id").alias("a"), F.col("row").alias("ra"), F.col("_id").alias("b"), F.col("_row").alias("rb"))
-                                 .distinct())
+            pairs = checkpointed(pairs.select("id", "doc", "row", "_id", "_doc", "_row").toDF("a", "da", "ra", "b", "db", "rb").distinct())
             if pairs.isEmpty():
                 break
             links = checkpointed(_similar(pairs, nodes, texts, shingle, percent, sketch))
         labels = checkpointed(_merged(labels, links))
-    groups = classes.join(labels, "id").select("k1", "k2", "label")
-    joined = members.drop("sketch").join(groups, ["k1", "k2"], "left")
-    return joined.select("doc_id", "row", F.col("n").alias("n_shingles"),
-                         F.when(F.col("n") > 0, F.col("label")).otherwise(F.col("id")).alias("component_id"))
+    joined = members.drop("sketch").join(_named(classes, labels), ["k1", "k2"], "left")
+    return joined.select("doc_id", "row", F.col("n").alias("n_shingles"), F.coalesce("first_doc", "doc").alias("component_id"),
+                         ((F.col("n") == 0) | (F.col("doc") == F.col("first_doc")) & (F.col("row") == F.col("first_row"))).alias("kept"))
+
+
+def _named(classes: DataFrame, labels: DataFrame) -> DataFrame:
+    """(k1, k2, first_doc, first_row): for each distinct set, the text with the smallest id in its group."""
+    labelled = checkpointed(classes.join(labels, "id").select("k1", "k2", "doc", "row", "label"))
+    merged = checkpointed(labelled.groupBy("label").agg(F.min("doc").alias("_doc"), F.min_by("row", "doc").alias("_row"), F.count("*").alias("sets"))
+                          .filter("sets > 1"))
+    sized = F.broadcast if merged.count() <= 2_000_000 else lambda rows: rows
+    return labelled.join(sized(merged), "label", "left").select(
+        "k1", "k2", F.coalesce("_doc", "doc").alias("first_doc"), F.coalesce("_row", "row").alias("first_row"))
 
 
 def _members_of_lists(nodes: DataFrame, percent: int) -> DataFrame:
-    """(key, id, row, n, members): the inverted lists that hold more than one document."""
-    keys = nodes.select(F.explode(_list_keys(F.col("sketch"), F.col("n"), percent)).alias("key"), "id", "row", "n")
+    """(key, id, doc, row, n, members): the inverted lists that hold more than one document."""
+    keys = nodes.select(F.explode(_list_keys(F.col("sketch"), F.col("n"), percent)).alias("key"), "id", "doc", "row", "n")
     shared = checkpointed(keys.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1"))
     return checkpointed(keys.join(shared, "key"))
 
@@ -225,7 +241,7 @@ def _members_of_lists(nodes: DataFrame, percent: int) -> DataFrame:
 def keep_one_of_each_group(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, that with the smallest id."""
     groups = near_duplicate_groups(docs, shingle, percent)
-    kept = groups.filter(F.coalesce("doc_id", F.lit((1 << 63) - 1)) == F.col("component_id")).select("doc_id", "row").distinct()
+    kept = groups.filter("kept").select("doc_id", "row").distinct()
     named = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", F.xxhash64("doc_id", "text").alias("row"))
     return join_rows(named, kept, "inner").select("doc.*")
 
@@ -233,4 +249,4 @@ def keep_one_of_each_group(docs: DataFrame, shingle: int = 5, percent: int = 80)
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's near-duplicate group by three-word shingles at 85 %, and whether it stays."""
     groups = near_duplicate_groups(documents(spark, data_dir), shingle=3, percent=85)
-    return groups.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
