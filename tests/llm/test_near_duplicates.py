@@ -59,8 +59,7 @@ def test_chains_of_edited_texts(spark):
 def test_one_of_each_group_stays(spark):
     texts = [t for t in samples.TEXTS if t[0] != 12]
     kept = neardup.keep_one_of_each_group(samples.with_clashing_columns(samples.table(spark, texts)))
-    assert [r[0] for r in samples.rows(kept, "doc_id")].count(11) == 0
-    assert {r[0] for r in samples.rows(kept, "doc_id")} == {t[0] for t in texts} - {11}
+    assert samples.rows(kept, "doc_id", "text") == sorted({t for t in texts if t[0] != 11}, key=repr)
     assert "_letters" in kept.columns
 
 

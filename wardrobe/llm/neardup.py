@@ -239,11 +239,18 @@ def _members_of_lists(nodes: DataFrame, percent: int) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, that with the smallest id."""
+    """``docs`` with one row of each near-duplicate group, one with the smallest id.
+
+    Of rows with equal id and text one stays, also where the text has no words.
+    """
     groups = near_duplicate_groups(docs, shingle, percent)
-    kept = groups.filter("kept").select("doc_id", "row").distinct()
+    kept = checkpointed(groups.filter("kept").groupBy("doc_id", "row").agg(F.count("*").alias("copies")))
     named = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", F.xxhash64("doc_id", "text").alias("row"))
-    return join_rows(named, kept, "inner").select("doc.*")
+    once, repeated = kept.filter("copies = 1"), kept.filter("copies > 1")
+    single = join_rows(named, once, "inner").select("doc")
+    if not repeated.isEmpty():  # only rows that have copies are grouped, not the whole table
+        single = single.union(join_rows(named, repeated, "inner").dropDuplicates(["doc_id", "row"]).select("doc"))
+    return single.select("doc.*")
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
