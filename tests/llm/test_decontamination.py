@@ -28,6 +28,15 @@ def test_copies_and_changed_values(spark):
     assert found(spark, texts) == [(1, 1, False), (2, 1, True), (3, 2, False), (5, 6, False)]
 
 
+def test_items_of_numbers_and_names_match_word_for_word(spark):
+    benchmark = spark.createDataFrame([(1, "What is 37 plus 48?"), (2, "Add 12, 30, 45, 61, 70, 82, 93, 14, 25 and 36."), (3, "7 times 8")],
+                                      "item_id long, text string")
+    texts = [(1, "Quiz\nWhat is 37 plus 48? 85"), (2, "What is 37 plus 49?"), (3, "Now add 12, 30, 45, 61, 70, 82, 93, 14, 25 and 36."),
+             (4, "Add 1, 2, 3, 4, 5, 6, 7, 8, 9 and 10."), (5, "so 7 times 8 is 56"), (6, "7 times 9")]
+    hits = decontamination.contaminated(samples.table(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.changed) for r in hits) == [(1, 1, False), (3, 2, False), (5, 3, False)]
+
+
 def test_windows_with_inconsistent_values_do_not_count(spark):
     """One benchmark value that stands for two values of the document is no re-parameterised copy."""
     item = "first take 5 red apples from the box and then put 5 green apples back into it"

@@ -7,8 +7,9 @@ match must then be consistent: within a document, a benchmark value may stand fo
 value only ("12" may have become "30", but not "30" here and "45" there). Windows that
 hold an inconsistent slot do not count.
 
-Benchmark windows with fewer than ``min_words`` plain words are left out, since nearly
-bare placeholders match anything. Shorter items are matched as a whole. Benchmark
+Nearly bare placeholders match anything, so benchmark windows with fewer than
+``min_words`` plain words only match word for word, values included. Items shorter than a
+window are matched as a whole. Benchmark
 windows are broadcast only while their counted number stays below
 ``broadcast_windows``; a larger benchmark is joined by shuffling.
 
@@ -17,6 +18,8 @@ Null and empty texts hold nothing and match nothing; repeated rows are reported
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,11 +48,31 @@ def _is_slot(word: Column) -> Column:
     return word < "\x04"
 
 
-def _window_hashes(words: Column, size: int) -> Column:
-    """One hash for each window of ``size`` words, by position; slots count by their type only."""
-    hashes = F.transform(words, lambda w: F.xxhash64(F.when(_is_slot(w), F.substring(w, 1, 1)).otherwise(w)))
+def _value(word: Column) -> Column:
+    """The word without the mark of its slot."""
+    return F.ltrim(word, F.lit(NUMBER + UNIT + NAME))
+
+
+def _windows(words: Column, size: int, exact: bool) -> Column:
+    """(place, h) of each window of ``size`` words; slots count by their type only, or if ``exact`` by their value only."""
+    hashes = F.transform(words, lambda w: F.xxhash64(_value(w) if exact else F.when(_is_slot(w), F.substring(w, 1, 1)).otherwise(w)))
     return let(hashes, lambda hs: F.when(F.size(hs) >= size, F.transform(
-        F.sequence(F.lit(1), F.size(hs) - size + 1), lambda i: F.xxhash64(F.lit(size), F.slice(hs, i, size)))))
+        F.sequence(F.lit(0), F.size(hs) - size),
+        lambda i: F.struct(i.alias("place"), F.xxhash64(F.lit(-size if exact else size), F.slice(hs, i + 1, size)).alias("h"))))
+        .otherwise(F.array().cast("array<struct<place: int, h: bigint>>")))
+
+
+def _index(items: DataFrame, size: int, min_words: int) -> DataFrame:
+    """(h, item_id, at, width, exact): the windows of the items whose width is ``size``."""
+    items = items.filter(F.col("width") == size)
+    plain = F.size(F.filter(F.slice("item_words", F.col("at") + 1, size), lambda w: ~_is_slot(w)))
+
+    def windows(rows: DataFrame, words: Column, exact: bool) -> DataFrame:
+        found = rows.select("item_id", "item_words", F.inline(_windows(words, size, exact))).withColumnRenamed("place", "at")
+        return (found.filter(plain < min_words if exact else plain >= min_words)
+                .select("h", "item_id", "at", F.lit(size).alias("width"), F.lit(exact).alias("exact")))
+
+    return windows(items, F.col("item_words"), False).union(windows(items, F.col("item_words"), True))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_words: int = 4,
@@ -60,27 +83,19 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_wor
     any slot holds another value than in the benchmark.
     """
     items = (benchmark.select("item_id", template_words(F.col("text")).alias("item_words"))
-             .filter(F.size("item_words") >= min_words)
+             .filter(F.size("item_words") > 0)
              .withColumn("width", F.least(F.size("item_words"), F.lit(window))))
     sizes = sorted(r[0] for r in items.select("width").distinct().collect())  # at most `window` numbers
     if not sizes:
         sizes = [window]
-    literal = F.filter(F.slice("item_words", F.col("at") + 1, F.col("width")), lambda w: ~_is_slot(w))
-    windows = None
-    for size in sizes:
-        part = (items.filter(F.col("width") == size)
-                .select("item_id", "item_words", "width", F.posexplode(_window_hashes(F.col("item_words"), size)).alias("at", "h")))
-        windows = part if windows is None else windows.unionByName(part)
-    index = windows.filter(F.size(literal) >= min_words).select("h", "item_id", "at", "width").distinct()
+    index = reduce(DataFrame.union, [_index(items, size, min_words) for size in sizes]).distinct()
+    kinds = sorted((r["width"], r["exact"]) for r in index.select("width", "exact").distinct().collect()) or [(window, False)]
     if index.count() <= broadcast_windows:
         index = F.broadcast(index)
 
     words = keyed(docs).select("doc_id", "row", template_words(F.col("text")).alias("words"))
-    found = None
-    for size in sizes:
-        part = (words.select("doc_id", "row", F.posexplode(_window_hashes(F.col("words"), size)).alias("place", "h"))
-                .join(index, "h"))
-        found = part if found is None else found.unionByName(part)
+    windows = let(F.col("words"), lambda ws: F.concat(*[_windows(ws, size, exact) for size, exact in kinds]))
+    found = words.select("doc_id", "row", F.inline(windows)).join(index, "h")
     aligned = (found.groupBy("doc_id", "row", "item_id", (F.col("place") - F.col("at")).alias("shift"), "width")
                .agg(F.sort_array(F.collect_set("at")).alias("starts")))
     return _consistent(aligned, words, items.select("item_id", "item_words"))
@@ -91,7 +106,7 @@ def _consistent(aligned: DataFrame, words: DataFrame, items: DataFrame) -> DataF
     both = join_rows(aligned, words, "inner").join(items, "item_id")
     covered = F.array_distinct(F.flatten(F.transform("starts", lambda s: F.sequence(s, s + F.col("width") - 1))))
     slots = F.array_distinct(F.filter(F.transform(covered, lambda p: F.struct(
-        F.get("item_words", p).alias("item"), F.get("words", p + F.col("shift")).alias("doc"))), lambda x: _is_slot(x["item"])))
+        F.get("item_words", p).alias("item"), _value(F.get("words", p + F.col("shift"))).alias("doc"))), lambda x: _is_slot(x["item"])))
     clashing = let(slots, lambda ss: F.transform(F.filter(ss, lambda x: F.size(F.filter(
         ss, lambda y: y["item"] == x["item"])) > 1), lambda x: x["item"]))
     starts = let(clashing, lambda bad: F.filter("starts", lambda s: ~F.arrays_overlap(
@@ -99,7 +114,7 @@ def _consistent(aligned: DataFrame, words: DataFrame, items: DataFrame) -> DataF
     return (both.select("doc_id", "row", "item_id", slots.alias("slots"), starts.alias("starts")).filter(F.size("starts") > 0)
             .groupBy("doc_id", "row", "item_id")
             .agg(F.sum(F.size("starts")).cast("long").alias("n_windows"),
-                 F.max(F.exists("slots", lambda x: x["item"] != x["doc"])).alias("changed")))
+                 F.max(F.exists("slots", lambda x: _value(x["item"]) != x["doc"])).alias("changed")))
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
