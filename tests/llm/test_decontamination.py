@@ -28,6 +28,13 @@ def test_copies_and_changed_values(spark):
     assert found(spark, texts) == [(1, 1, False), (2, 1, True), (3, 2, False), (5, 6, False)]
 
 
+def test_short_items_after_other_text(spark):
+    """What stands before an item does not hide it, and another first word is no copy."""
+    texts = [(1, "Quiz\nWhy is the sky blue?"), (2, "Question 7 Why is the sky blue?"), (3, "They say Ivan is the sky blue?"),
+             (4, "Why is the sea blue?")]
+    assert found(spark, texts) == [(1, 6, False), (2, 6, False)]
+
+
 def test_items_of_numbers_and_names_match_word_for_word(spark):
     benchmark = spark.createDataFrame([(1, "What is 37 plus 48?"), (2, "Add 12, 30, 45, 61, 70, 82, 93, 14, 25 and 36."), (3, "7 times 8")],
                                       "item_id long, text string")

@@ -9,7 +9,9 @@ hold an inconsistent slot do not count.
 
 Nearly bare placeholders match anything, so benchmark windows with fewer than
 ``min_words`` plain words only match word for word, values included. Items shorter than a
-window are matched as a whole. Benchmark
+window are matched as a whole. What precedes an item in a document, such as a heading or
+a question number, may make its first word look like a name or unit; that word is then
+compared by its value. Benchmark
 windows are broadcast only while their counted number stays below
 ``broadcast_windows``; a larger benchmark is joined by shuffling.
 
@@ -66,13 +68,18 @@ def _index(items: DataFrame, size: int, min_words: int) -> DataFrame:
     """(h, item_id, at, width, exact): the windows of the items whose width is ``size``."""
     items = items.filter(F.col("width") == size)
     plain = F.size(F.filter(F.slice("item_words", F.col("at") + 1, size), lambda w: ~_is_slot(w)))
+    first = F.get("item_words", F.lit(0))
 
     def windows(rows: DataFrame, words: Column, exact: bool) -> DataFrame:
         found = rows.select("item_id", "item_words", F.inline(_windows(words, size, exact))).withColumnRenamed("place", "at")
         return (found.filter(plain < min_words if exact else plain >= min_words)
                 .select("h", "item_id", "at", F.lit(size).alias("width"), F.lit(exact).alias("exact")))
 
-    return windows(items, F.col("item_words"), False).union(windows(items, F.col("item_words"), True))
+    index = windows(items, F.col("item_words"), False).union(windows(items, F.col("item_words"), True))
+    for mark in (NAME, UNIT):
+        marked = F.concat(F.array(F.concat(F.lit(mark), first)), F.slice("item_words", 2, size - 1))
+        index = index.union(windows(items.filter(~_is_slot(first)), marked, False))
+    return index
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_words: int = 4,
@@ -103,7 +110,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_wor
 
 def _consistent(aligned: DataFrame, words: DataFrame, items: DataFrame) -> DataFrame:
     """Keep the windows whose slots map each benchmark value to one document value."""
-    both = join_rows(aligned, words, "inner").join(items, "item_id")
+    first = F.get("item_words", F.lit(0))
+    both = join_rows(aligned, words, "inner").join(items, "item_id").withColumn("starts", F.filter(
+        "starts", lambda s: (s > 0) | _is_slot(first) | (_value(F.get("words", F.col("shift"))) == first)))
     covered = F.array_distinct(F.flatten(F.transform("starts", lambda s: F.sequence(s, s + F.col("width") - 1))))
     slots = F.array_distinct(F.filter(F.transform(covered, lambda p: F.struct(
         F.get("item_words", p).alias("item"), _value(F.get("words", p + F.col("shift"))).alias("doc"))), lambda x: _is_slot(x["item"])))
