@@ -66,6 +66,8 @@ def test_random_strings():
     ("see https://jane:pw@files.example.org/home now", "url", "https://jane:pw@files.example.org/home"),
     ("IBAN: GB82 WEST 1234 5698 7654 32 please", "account", "GB82 WEST 1234 5698 7654 32"),
     ("Account number: 99120-883", "account", "99120-883"),
+    ("token=" + "ab12" * 16 + " expires", "account", "ab12" * 16),
+    ("token: " + "abcd" * 15 + "2024.", "account", "abcd" * 15 + "2024"),
 ])
 def test_added_kinds(text, kind, span):
     found = [text[a:b] for k, a, b in personaldata.find_spans(text, personaldata.anchors()) if k == kind]
@@ -77,6 +79,11 @@ def test_plain_prose_has_no_added_kinds():
     assert personaldata.find_spans(text, personaldata.anchors()) == []
 
 
+def test_long_words_full_of_cues():
+    text = "token" * 100_000 + "no: 4711-0815"
+    assert [text[a:b] for k, a, b in personaldata.find_spans(text, personaldata.anchors()) if k == "account"] == ["4711-0815"]
+
+
 def test_odd_rows(spark):
     found = personaldata.personal_data(samples.with_clashing_columns(samples.odd(spark)))
     assert found.count() == len(samples.TEXTS)

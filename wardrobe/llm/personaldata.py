@@ -39,7 +39,7 @@ IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 USER_URL = re.compile(r"[^\s/@<>\"']+@[A-Za-z0-9.-]+(?::[0-9]+)?(?:/[^\s<>\"']*)?")
-IDENTIFIER = re.compile(r"(?:\s?(?:number|no\.?|id))?\s?[:=#]?\s?[\"']?([A-Za-z0-9][A-Za-z0-9_-]{5,40})")
+IDENTIFIER = re.compile(r"(?:\s?(?:number|no\.?|id))?\s?[:=#]?\s?[\"']?([A-Za-z0-9][A-Za-z0-9_-]{5,})")
 IBAN = re.compile(r"(?:\s?(?:number|no\.?))?\s?[:=#]?\s?([A-Z]{2}[0-9]{2}(?:\s?[A-Z0-9]{4}){2,7}(?:\s?[A-Z0-9]{1,3}\b)?)")
 
 
@@ -71,6 +71,7 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[str, i
     found: dict[str, list[tuple[int, int]]] = {}
     passed = dict.fromkeys(KINDS, 0)  # where the last match of a kind ended, accepted or not
     last_digit = -2
+    plain_end = 0  # where the last word without digits behind a cue ended
 
     def settle(kind: str, start: int, end: int, accepted: bool) -> None:
         passed[kind] = end
@@ -105,8 +106,12 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[str, i
         elif parser == "iban":
             if at >= passed["account"] and (m := IBAN.match(text, at + 1)):
                 settle("account", m.start(1), m.end(1), _iban(m[1]))
-        elif at >= passed["account"] and (m := IDENTIFIER.match(text, at + 1)) and any(map(str.isdigit, m[1])):
-            settle("account", m.start(1), m.end(1), True)
+        # A cue well inside such a word (more than "number" and an identifier before its end) would only find its rest.
+        elif at >= passed["account"] and at + 12 >= plain_end and (m := IDENTIFIER.match(text, at + 1)):
+            if any(map(str.isdigit, m[1])):
+                settle("account", m.start(1), m.end(1), True)
+            else:
+                plain_end = m.end(1)
     return [(kind, start, end) for kind in KINDS for start, end in found.get(kind, ())]
 
 
