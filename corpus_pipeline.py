@@ -18,13 +18,13 @@ from wardrobe.sources.storage import new_work_folder
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any letter; fill missing languages with the predicted ones.
+    """Drop documents without any letter, and no others; fill missing languages with the predicted ones.
 
-    Where no document names its language, there is nothing to learn from, and all stay.
+    Where no document names its language, there is nothing to learn from, and they stay missing.
     """
     model = language.learn(docs.select("text", "lang"))
     if not model.languages:
-        return docs
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     return (language.identify(docs, model).filter(F.col("lang_pred") != "und")
             .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns))
 

@@ -23,6 +23,11 @@ def test_stages_keep_clean_documents(spark, small_dir, tmp_path):
     assert not {4, 5, 6, 13, 90} & set(kept)
 
 
+def test_texts_without_letters_go_without_any_label(spark, small_dir):
+    kept = corpus_pipeline.known_language(spark, samples.odd(spark), small_dir)
+    assert samples.rows(kept, "doc_id", "text") == sorted([t for t in samples.TEXTS if t[0] not in (4, 5, 6, 13)], key=repr)
+
+
 def test_whole_run(spark, small_dir):
     library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     found = corpus_pipeline.run(spark, small_dir).collect()
