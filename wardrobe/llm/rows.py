@@ -46,3 +46,8 @@ def join_rows(left: DataFrame, right: DataFrame, how: str = "left") -> DataFrame
     right = right.withColumnsRenamed({"doc_id": "_doc", "row": "_row"})
     on = (left["row"] == right["_row"]) & left["doc_id"].eqNullSafe(right["_doc"])
     return left.join(right, on, how).drop("_doc", "_row")
+
+
+def broadcast_if_small(rows: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """``rows``, to be broadcast if a count shows that there are few."""
+    return F.broadcast(rows) if rows.count() <= most else rows
