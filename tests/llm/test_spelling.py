@@ -68,3 +68,12 @@ def test_odd_texts(spark):
     assert sorted((len(r.word), r.n_near) for r in found) == [(49_999, 1), (50_000, 1)]
     nothing = spelling.spelling_groups(spelling.counted(spelling.words_of(docs.limit(0), 7)))
     assert nothing.collect() == []
+
+
+@pytest.mark.parametrize("longer", [0, 1])
+def test_search_in_a_deep_tree(monkeypatch, longer):
+    monkeypatch.setattr(spelling, "LEAF", 8)
+    draw = random.Random(longer)
+    stored, asking = [list({"".join(draw.choices("abcdeé", k=k)) for _ in range(600)}) for k in (6, 6 + longer)]
+    found = {(asking[q], stored[s]) for rows in spelling._search(spelling._letters(stored), spelling._letters(asking)) for q, s in zip(*rows)}
+    assert found == {(a, b) for a in asking for b in stored if one_slip(b, a)}

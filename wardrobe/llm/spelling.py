@@ -34,7 +34,7 @@ from wardrobe.sources.storage import checkpointed
 #: Letters are counted in this many classes, a-z apart and the others by their code.
 CLASSES = 32
 #: Words of a node that are compared without a further split, and comparisons made at once.
-LEAF, PAIRS = 32, 1 << 18
+LEAF, PAIRS = 512, 1 << 20
 
 
 def words_of(docs: DataFrame, min_length: int) -> DataFrame:
@@ -109,7 +109,13 @@ def _one_slip(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _search(stored: np.ndarray, asking: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(rows of ``asking``, rows of ``stored``) that are one slip apart."""
-    held, asked = _counts(stored), _counts(asking)
+    # Counts are whole numbers, which 32 bits hold exactly, squares included, up to 2,000 letters.
+    exact = np.float32 if stored.shape[1] <= 2000 else np.float64
+    held, asked = _counts(stored).astype(exact), _counts(asking).astype(exact)
+    one = np.ones((len(stored), 1), exact), np.ones((len(asking), 1), exact)
+    # The product of these is the squared distance.
+    points = np.hstack([held, (held * held).sum(axis=1, keepdims=True), one[0]])
+    queries = np.hstack([-2 * asked, one[1], (asked * asked).sum(axis=1, keepdims=True)])
     reach = 2 if stored.shape[1] == asking.shape[1] else 1
     todo = [(np.arange(len(stored)), np.arange(len(asking)))]
     while todo:
@@ -131,7 +137,8 @@ def _search(stored: np.ndarray, asking: np.ndarray) -> Iterator[tuple[np.ndarray
             # Anagrams can't be told apart by their counts, so a node may be large.
             for start in range(0, len(node), PAIRS):
                 part = node[start:start + PAIRS]
-                q, s = np.nonzero(np.abs(asked[some][:, None] - held[part][None]).sum(axis=2) <= reach)
+                # Between words of these lengths, squared distances are within reach just where the L1 distances are.
+                q, s = np.divmod(np.flatnonzero(queries[some] @ points[part].T <= reach), len(part))
                 q, s = some[q], part[s]
                 short, long = (asking[q], stored[s]) if asking.shape[1] <= stored.shape[1] else (stored[s], asking[q])
                 near = _one_slip(short, long)
