@@ -297,7 +297,7 @@ def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product table read under its declared schema."""
-    return st.scan_products(spark, table_path(data_dir, "products"))
+    return st.scan_products(spark, data_dir)
 
 
 def table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,7 +308,7 @@ def table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 def bucketed_product_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employee workload answered from products and employees bucketed by employee id."""
     t = _t(spark, data_dir)
-    return st.workload_on_bucketed(t.products, t.employees, new_work_folder(spark, "bucketed"), buckets=8)
+    return st.workload_on_bucketed(t.products, t.employees, new_work_folder(spark, "bucketed"))
 
 
 def sequence_keys(spark: SparkSession, data_dir: str) -> DataFrame:

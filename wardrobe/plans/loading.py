@@ -25,9 +25,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
@@ -36,7 +37,7 @@ from wardrobe.functions import rules as R
 from wardrobe.functions.parsing import parse_day, parse_price
 from wardrobe.operators.validation import Check, row_checks
 from wardrobe.plans.storing import CUSTOMER_ORDER, mark_rented, number_new_customers, store_price_list
-from wardrobe.sources.schemas import CLEAN_SCHEMAS, LOAD_ORDER, RAW_SCHEMAS
+from wardrobe.sources.schemas import CLEAN_SCHEMAS, LOAD_ORDER, PRIMARY_KEYS, RAW_SCHEMAS
 from wardrobe.sources.storage import write_table
 from wardrobe.sources.tables import Tables, read_table
 
@@ -113,7 +114,8 @@ def parent_check(df: DataFrame, column: str, parent_keys: DataFrame, parent_colu
     return joined, Check(column, "foreign_key", F.col(column).isNotNull() & F.col(flag).isNull())
 
 
-def _rejected(invalid: DataFrame, duplicates: DataFrame, table: str) -> DataFrame:
+def rejected_rows(invalid: DataFrame, duplicates: DataFrame, table: str) -> DataFrame:
+    """Quarantine rows: rule breakers with their rules, repeated keys as ``primary_key``."""
     raw_columns = RAW_SCHEMAS[table].fieldNames()
     dup = duplicates.withColumn(REJECT_RULES, F.array(F.lit("primary_key")))
     bad = invalid.select(*[c for c in invalid.columns if not c.startswith("_has_")])
@@ -122,13 +124,34 @@ def _rejected(invalid: DataFrame, duplicates: DataFrame, table: str) -> DataFram
 
 
 def _stored_clash(valid: DataFrame, stored_keys: DataFrame | None, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split off rows whose key is already stored (rejected as repeated keys)."""
+    """Split off rows whose key is already stored (rejected as repeated keys).
+
+    Only stored keys within the batch's ranges of the first key are read. Stored keys are
+    unique, so they need no ``distinct``.
+    """
     if stored_keys is None:
         return valid, valid.limit(0)
-    k = stored_keys.select(*keys).distinct()
+    k = stored_keys.filter(key_ranges(valid, keys[0])).select(*keys)
     return valid.join(k, list(keys), "left_anti"), valid.join(k, list(keys), "left_semi")
 
 
+def key_ranges(batch: DataFrame, key: str, most: int = 64) -> Column:
+    """A condition on ``key`` that every row of ``batch`` meets, for cutting a scan of stored rows short.
+
+    Whole numbers are covered by up to ``most`` ranges, so that a few old keys among new ones
+    don't widen the scan to all that lies between; other keys by one.
+    """
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return F.lit(False)
+    ranges = [(low, high)]
+    if isinstance(low, int):
+        width = (high - low) // most + 1
+        ranges = sorted(tuple(r) for r in batch.groupBy(F.floor((F.col(key) - low) / width).alias("_range"))
+                        .agg(F.min(key), F.max(key)).drop("_range").collect())
+    return reduce(Column.__or__, [F.col(key).between(*r) for r in ranges])
+
+
 def _table_checks(table: str, *rules: str) -> list[Check]:
     return row_checks(table, rules)
 
@@ -142,7 +165,7 @@ def load_employees(batch: DataFrame, stored: DataFrame | None = None) -> Loaded:
     valid, invalid = split_valid(with_rules(batch, checks), held)
     valid, clash = _stored_clash(valid, stored, ["employee_id"])
     accepted, dups = keep_first(valid, ["employee_id"], ["first_name", "last_name", "phone", "email"])
-    return Loaded(accepted, _rejected(invalid, dups.unionByName(clash), "employees"), tuple(held))
+    return Loaded(accepted, rejected_rows(invalid, dups.unionByName(clash), "employees"), tuple(held))
 
 
 def load_customers(batch: DataFrame, stored: DataFrame | None = None) -> Loaded:
@@ -163,7 +186,7 @@ def load_customers(batch: DataFrame, stored: DataFrame | None = None) -> Loaded:
     accepted, dups = keep_first(valid, ["customer_id"], list(CUSTOMER_ORDER))
     accepted = accepted.withColumn("email", F.nullif(F.col("email"), F.lit("")))
     supplied = F.when(F.col("customer_id") <= after, F.col("customer_id"))
-    rejected = _rejected(invalid, dups.unionByName(clash), "customers").withColumn("customer_id", supplied)
+    rejected = rejected_rows(invalid, dups.unionByName(clash), "customers").withColumn("customer_id", supplied)
     return Loaded(accepted, rejected, tuple(held))
 
 
@@ -181,7 +204,7 @@ def load_products(batch: DataFrame, employees: DataFrame, stored: DataFrame | No
     valid, clash = _stored_clash(valid, stored, ["product_id"])
     accepted, dups = keep_first(valid, ["product_id"], list(PRODUCT_ORDER))
     accepted = accepted.withColumn("price", R.to_money("price"))
-    return Loaded(accepted, _rejected(invalid, dups.unionByName(clash), "products"), tuple(held))
+    return Loaded(accepted, rejected_rows(invalid, dups.unionByName(clash), "products"), tuple(held))
 
 
 def load_categories(batch: DataFrame, stored: DataFrame | None = None) -> Loaded:
@@ -191,7 +214,7 @@ def load_categories(batch: DataFrame, stored: DataFrame | None = None) -> Loaded
     valid, invalid = split_valid(with_rules(batch, checks), held)
     valid, clash = _stored_clash(valid, stored, ["category_name"])
     accepted, dups = keep_first(valid, ["category_name"], ["occasion"])
-    return Loaded(accepted, _rejected(invalid, dups.unionByName(clash), "categories"), tuple(held))
+    return Loaded(accepted, rejected_rows(invalid, dups.unionByName(clash), "categories"), tuple(held))
 
 
 def load_product_categories(batch: DataFrame, products: DataFrame, categories: DataFrame,
@@ -205,7 +228,7 @@ def load_product_categories(batch: DataFrame, products: DataFrame, categories: D
     valid = valid.drop("_has_product_id", "_has_category_name")
     valid, clash = _stored_clash(valid, stored, ["product_id", "category_name"])
     accepted, dups = keep_first(valid, ["product_id", "category_name"], [])
-    return Loaded(accepted, _rejected(invalid, dups.unionByName(clash), "product_categories"), tuple(held))
+    return Loaded(accepted, rejected_rows(invalid, dups.unionByName(clash), "product_categories"), tuple(held))
 
 
 RENTAL_ORDER = ("received_at", "rented_at", "due_at", "event_name", "price", "employee_id", "customer_id")
@@ -218,7 +241,7 @@ def load_rentals(batch: DataFrame, customers: DataFrame, employees: DataFrame,
     valid, invalid = validate_rentals(batch, customers, employees, held)
     valid, clash = _stored_clash(valid, stored, ["rental_id"])
     accepted, dups = keep_first(valid, ["rental_id"], list(RENTAL_ORDER))
-    rejected = _rejected(invalid, dups.unionByName(clash), "rentals")
+    rejected = rejected_rows(invalid, dups.unionByName(clash), "rentals")
     return Loaded(typed_accepted_rentals(accepted), rejected, tuple(held))
 
 
@@ -241,11 +264,6 @@ def typed_accepted_rentals(accepted: DataFrame) -> DataFrame:
         parse_price("price").alias("price"), "employee_id", "customer_id", "received_at")
 
 
-def rejected_rows(invalid: DataFrame, duplicates: DataFrame, table: str) -> DataFrame:
-    """Quarantine rows: rule breakers with their rules, repeated keys as ``primary_key``."""
-    return _rejected(invalid, duplicates, table)
-
-
 def load_rental_items(batch: DataFrame, products: DataFrame, rentals: DataFrame,
                       stored: DataFrame | None = None) -> Loaded:
     """Products in rentals with accepted parents; earliest delivery per (product, rental) wins."""
@@ -255,9 +273,9 @@ def load_rental_items(batch: DataFrame, products: DataFrame, rentals: DataFrame,
     checks = _table_checks("rental_items", "required") + [fk_product, fk_rental]
     valid, invalid = split_valid(with_rules(flagged, checks), held)
     valid = valid.drop("_has_product_id", "_has_rental_id")
-    valid, clash = _stored_clash(valid, stored, ["product_id", "rental_id"])
+    valid, clash = _stored_clash(valid, stored, ["rental_id", "product_id"])
     accepted, dups = keep_first(valid, ["product_id", "rental_id"], ["received_at"])
-    return Loaded(accepted, _rejected(invalid, dups.unionByName(clash), "rental_items"), tuple(held))
+    return Loaded(accepted, rejected_rows(invalid, dups.unionByName(clash), "rental_items"), tuple(held))
 
 
 def load_returns(batch: DataFrame, rentals: DataFrame, stored: DataFrame | None = None) -> Loaded:
@@ -267,11 +285,15 @@ def load_returns(batch: DataFrame, rentals: DataFrame, stored: DataFrame | None
     valid, invalid = split_valid(with_rules(flagged, _table_checks("rental_returns", "required") + [fk]), held)
     valid, clash = _stored_clash(valid.drop("_has_rental_id"), stored, ["rental_id"])
     accepted, dups = keep_first(valid, ["rental_id"], ["received_at", "returned_at"])
-    return Loaded(accepted, _rejected(invalid, dups.unionByName(clash), "rental_returns"), tuple(held))
+    return Loaded(accepted, rejected_rows(invalid, dups.unionByName(clash), "rental_returns"), tuple(held))
 
 
 # --------------------------------------------------------------------------- the store
 
+#: The key that each stored table is sorted by. New items come with new rentals, but for any product.
+SORTED_BY = {**{table: keys[0] for table, keys in PRIMARY_KEYS.items()}, "rental_items": "rental_id", "rental_returns": "rental_id"}
+
+
 class LaterLoadExists(RuntimeError):
     """A load can't be repeated after later ones have built on it."""
 
@@ -334,8 +356,14 @@ class RentalStore:
         return df.drop("load_id")
 
     def write(self, kind: str, table: str, df: DataFrame, load_id: str) -> DataFrame:
-        """Replace partition ``load_id`` of a stored table with ``df``; return that partition read back."""
+        """Replace partition ``load_id`` of a stored table with ``df``; return that partition read back.
+
+        Clean tables and snapshots are sorted by key across their files, so that a later load
+        reads only the files, and the parts of them, that hold keys near its own.
+        """
         folder = f"{self.path(kind, table)}/load_id={load_id}"
+        if kind in ("clean", "snapshots"):
+            df = df.repartitionByRange(SORTED_BY[table]).sortWithinPartitions(SORTED_BY[table])
         write_table(df, folder)
         return read_table(self.spark, folder, df.schema)
 

@@ -23,16 +23,19 @@ from wardrobe.plans.reports import price_list, products_per_employee, workload_b
 from wardrobe.plans.sql_parts import CURRENT_RENTALS_SQL, CURRENT_TYPED_RENTALS_SQL, parsed_day, parsed_price
 from wardrobe.sources.schemas import CLEAN_SCHEMAS, MONEY_SUM, RAW_SCHEMAS
 from wardrobe.sources.storage import replace_partitions, write_and_read, write_table
-from wardrobe.sources.tables import read_table
+from wardrobe.sources.tables import read_feed_table, read_table
 
 CUSTOMER_ORDER = ("first_name", "last_name", "phone", "email", "street", "house_no", "city", "postal_code", "country")
 
 
 # --------------------------------------------------------------------------- typed reads and replaces
 
-def scan_products(spark: SparkSession, path: str) -> DataFrame:
-    """The stored product table under its declared schema, every row unchanged."""
-    return read_table(spark, path, RAW_SCHEMAS["products"])
+def scan_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The product table of ``folder`` under its declared schema, every row unchanged.
+
+    Raises ``SchemaMismatch`` if a column is missing or stored with another type.
+    """
+    return read_feed_table(spark, folder, "products", RAW_SCHEMAS["products"])
 
 
 def replace_with_event(rentals: DataFrame, folder: str, event: str = "halloween") -> DataFrame:
@@ -55,18 +58,26 @@ def store_bucketed(df: DataFrame, table_name: str, key: str, buckets: int, folde
     return df.sparkSession.table(table_name)
 
 
-def workload_on_bucketed(products: DataFrame, employees: DataFrame, folder: str, buckets: int = 8) -> DataFrame:
+def workload_on_bucketed(products: DataFrame, employees: DataFrame, folder: str,
+                         rows_per_bucket: int = 1_000_000) -> DataFrame:
     """Per-name product counts answered from products and employees bucketed by employee id.
 
-    Both tables share the bucket count, so counting products per employee id and the
-    join to employees run without an exchange; only the final grouping by name shuffles.
+    Both tables share the bucket count, which follows the size of the larger one, so counting
+    products per employee id and the join to employees run without an exchange; only the final
+    grouping by name shuffles. The result is stored in ``folder``, too, and the two tables then
+    leave the catalog; their files stay.
     """
-    run = uuid.uuid4().hex[:12]
-    stored_products = store_bucketed(products, f"wardrobe_products_{run}", "employee_id", buckets,
-                                     f"{folder}/products")
-    stored_employees = store_bucketed(employees, f"wardrobe_employees_{run}", "employee_id", buckets,
-                                      f"{folder}/employees")
-    return workload_by_name(products_per_employee(stored_products), stored_employees)
+    spark, run = products.sparkSession, uuid.uuid4().hex[:12]
+    buckets = max(1, -(-max(products.count(), employees.count()) // rows_per_bucket))
+    names = {kind: f"wardrobe_{kind}_{run}" for kind in ("products", "employees")}
+    try:
+        stored = [store_bucketed(df, names[kind], "employee_id", buckets, f"{folder}/{kind}")
+                  for kind, df in (("products", products), ("employees", employees))]
+        workload = workload_by_name(products_per_employee(stored[0]), stored[1])
+        return write_and_read(workload, f"{folder}/workload", workload.schema)
+    finally:
+        for name in names.values():
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 # --------------------------------------------------------------------------- price list
