@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from wardrobe.operators import validation as v
 from wardrobe.plans import analytics as a
 from wardrobe.plans import desk as dk
+from wardrobe.plans import incremental as inc
 from wardrobe.plans import learning as lr
 from wardrobe.plans import loading as ld
 from wardrobe.plans import matching as mt
+from wardrobe.plans import planning as pl
 from wardrobe.plans import reports as r
 from wardrobe.plans import storing as st
 from wardrobe.sources.storage import new_work_folder
@@ -441,6 +443,35 @@ def rental_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return dk.rental_corrections(_t(spark, data_dir))
 
 
+# ---------------------------------------------------------------- planning
+
+def booking_copy_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbered copy of its product that each booking gets."""
+    return pl.booking_copy_plan(_t(spark, data_dir))
+
+
+def unbeaten_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, the accepted products that none beats in price, rating and newness."""
+    store = ld.RentalStore(spark, new_work_folder(spark, "store"))
+    accepted = ld.load_tables(_t(spark, data_dir), store, "0001", ["product_categories"])
+    return pl.unbeaten_products(accepted["products"], accepted["product_categories"])
+
+
+# ---------------------------------------------------------------- figures kept current
+
+def customer_totals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose totals changed with the rentals delivered in June 2020."""
+    rentals, totals = _t(spark, data_dir).rentals, inc.CustomerTotals(spark, new_work_folder(spark, "customer_totals"))
+    totals.refresh(rentals, dt.datetime(2020, 6, 1))
+    return totals.refresh(rentals, dt.datetime(2020, 7, 1))
+
+
+def active_customers_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated customers who rented in the 30 days up to each day of 2020."""
+    summaries = inc.store_daily_customers(_t(spark, data_dir).rentals, new_work_folder(spark, "daily_customers"))
+    return inc.active_customers_by_day(summaries, dt.date(2020, 1, 1), dt.date(2020, 12, 31))
+
+
 # ---------------------------------------------------------------- matching
 
 def shared_phone_groups(spark: SparkSession, data_dir: str) -> DataFrame:
