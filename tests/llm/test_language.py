@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 
 from llm import samples
@@ -30,12 +32,27 @@ def test_held_out_accuracy(spark, small_dir):
 
 def test_phrases_are_longest_matches():
     english, german = "the cat sat on the mat and the dog ran", "der hund lief und die katze saß auf der matte"
-    alphabet = np.array(sorted({ord(c) for c in english + german if c.isalpha()}), np.uint32)
-    samples_ = [language._symbols(text, alphabet) for text in (english, german)]
-    model = language.Model(alphabet, ["en", "de"], [language._automaton(s.tolist(), len(alphabet) + 1) for s in samples_], np.ones(2))
-    texts = ["the dog sat", "die katze lief", "xyz", "a", "the mat and die matte qq the"]
+    raw = [language._bytes(text) for text in (english, german)]
+    symbols = language._numbered(raw)
+    learned = [symbols[text] for text in raw]
+    model = language.Model(symbols, ["en", "de"], [language._automaton(s.tolist(), int(symbols.max()) + 1) for s in learned], np.ones(2))
+    texts = ["the dog sat", "die katze lief", "xyz", "a", "the mat and die matte qq the", "東京"]
     counts = language.phrase_counts(texts, model)
-    assert counts.tolist() == [[longest_phrases(language._squeezed(language._symbols(t, alphabet)), s) for s in samples_] for t in texts]
+    assert counts.tolist() == [[longest_phrases(language._squeezed(symbols[language._bytes(t)]), s) for s in learned] for t in texts]
+
+
+def test_scripts_with_many_letters_and_few_texts(spark):
+    """Three thousand letters of one script take no places from those of another."""
+    draw = random.Random(2)
+    thai, hebrew = "กขคงจฉชซญดตถทนบปผพฟมยรลวสหอ", "אבגדהוזחטיכלמנסעפצקרשת"
+    invented = {"zh": lambda: "".join(chr(0x4E00 + int(3000 * draw.random() ** 2)) for _ in range(300)),
+                "th": lambda: "".join(draw.choices(thai, k=200)), "he": lambda: " ".join("".join(draw.choices(hebrew, k=5)) for _ in range(40)),
+                "en": lambda: " ".join(draw.choices("the a cat dog house over under runs sleeps green and not".split(), k=60))}
+    rows = [(make(), name) for name, make in invented.items() for _ in range(200 if name == "zh" else 2)]
+    model = language.learn(spark.createDataFrame(rows, "text string, lang string"))
+    asked = [(i, make()) for i, make in enumerate([*invented.values()] * 5)]
+    found = language.identify(samples.table(spark, asked), model).collect()
+    assert [r.lang_pred for r in sorted(found, key=lambda r: r.doc_id)] == [*invented] * 5
 
 
 def test_odd_rows(spark):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 
@@ -75,3 +76,42 @@ def test_texts_that_share_an_id_or_have_none(spark):
 
 def test_empty_table(spark):
     assert neardup.keep_one_of_each_group(samples.table(spark, [])).collect() == []
+
+
+#: Of these words' first 8, 9 and 14 and the last 20, only the first two texts are near, but the third is the hub of every list.
+CHAIN = """w784236 w674587 w785779 w971939 w277534 w457990 w390841 w822523 w241756 w56843 w107465 w625915 w540256 w539152
+w536166 w170984 w136026 w306244 w967354 w50672 w927233 w71623 w228847 w3325 w705100 w64799 w443486""".split()
+
+
+def linked(texts: list[str], shingle: int, percent: int) -> list[int]:
+    """The first text of each one's group, by comparing all pairs."""
+    sets = [shingles(text, shingle) for text in texts]
+    group = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) and group[a] != group[b]:
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    return group
+
+
+def test_hubs_that_resemble_no_text_of_their_list(spark):
+    """Overlapping texts of growing length: a list's hub is often too long to pair with anything."""
+    corpora = [[CHAIN[:8], CHAIN[:9], CHAIN[:14], CHAIN[7:]]]
+    draw = random.Random(7)
+    for n in range(40):
+        line = [f"{n}x{i}" for i in range(40)]
+        corpora.append([line[a:a + draw.randint(6, 24)] for a in draw.choices(range(4), k=7)])
+    # Corpora share no words, so all are searched at once.
+    texts, wanted = [], []
+    for corpus in corpora:
+        part = [" ".join(t) for t in corpus]
+        wanted += [len(texts) + g for g in linked(part, 3, 85)]
+        texts += part
+    found = neardup.near_duplicate_groups(samples.table(spark, enumerate(texts)), shingle=3, percent=85)
+    assert [g for _, g in sorted((r.doc_id, r.component_id) for r in found.collect())] == wanted
+
+
+def test_only_the_four_texts(spark):
+    texts = [" ".join(part) for part in (CHAIN[:8], CHAIN[:9], CHAIN[:14], CHAIN[7:])]
+    found = neardup.near_duplicate_groups(samples.table(spark, enumerate(texts, 1)), shingle=3, percent=85)
+    assert sorted((r.doc_id, r.component_id) for r in found.collect()) == [(1, 1), (2, 1), (3, 3), (4, 4)]

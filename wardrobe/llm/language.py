@@ -3,12 +3,13 @@
 A suffix automaton per language recognises every substring of that language's sample
 text. A document is parsed against each automaton into the longest phrases the sample
 contains; the language that needs the fewest phrases, each costing the logarithm of its
-sample's length, wins. A letter that the sample lacks starts a phrase of its own. The automata are flat transition tables, so many pieces of text
-advance through them together, one character at a time.
+sample's length, wins. Texts are parsed as UTF-8 bytes, so scripts with thousands of letters
+need no larger tables than others; a byte that the sample lacks is a phrase of its own. The
+automata are flat transition tables, so many pieces of text advance through them together.
 
 The sample is the only thing learned, and it is bounded: ``sample_rows`` documents per
-language, chosen by a hash of their text, cut off at ``sample_chars`` characters
-together. Every document is then parsed whole, in pieces of ``PIECE`` characters.
+language, chosen by a hash of their text, with up to ``text_chars`` characters of each and
+``sample_bytes`` bytes together. Every document is then parsed whole, in pieces of ``PIECE`` bytes.
 
 Null texts and texts without a letter get ``und`` and score 0. Without labelled text,
 every text does. Ties go to the language first in alphabetical order.
@@ -16,7 +17,6 @@ every text does. Ties go to the language first in alphabetical order.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,22 +34,28 @@ BATCH_CHARS = 4_000_000
 
 @dataclass
 class Model:
-    """``alphabet`` holds the learned letters' code points in order; symbol 0 stands for
-    everything else. ``steps[language]`` maps state * symbols +
-    symbol to the next state * symbols, or, where a phrase ends, to minus that of the next phrase."""
+    """``symbols`` numbers the bytes: 0 for ASCII other than letters, 1 for bytes in no sample.
+    ``steps[language]`` maps state * symbols + symbol to the next state * symbols, or, where a
+    phrase ends, to minus that of the next phrase."""
 
-    alphabet: np.ndarray
+    symbols: np.ndarray
     languages: list[str]
     steps: list[np.ndarray]
     phrase_bits: np.ndarray
 
 
-def _symbols(text: str, alphabet: np.ndarray) -> np.ndarray:
-    """The text as symbol numbers: learned letters in lower case, everything else one gap."""
-    points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-    table = np.zeros((int(alphabet[-1]) if len(alphabet) else 0) + 2, np.uint8)
-    table[alphabet] = np.arange(1, len(alphabet) + 1)
-    return table[np.minimum(points, len(table) - 1)]
+def _bytes(text: str) -> np.ndarray:
+    return np.frombuffer(text.lower().encode("utf-8", "surrogatepass"), np.uint8)
+
+
+def _numbered(samples: list[np.ndarray]) -> np.ndarray:
+    """The symbol of each byte value."""
+    symbols = np.ones(256, np.uint8)
+    seen = np.unique(np.concatenate([*samples, np.array([], np.uint8)]))
+    letters = [b for b in seen.tolist() if b >= 128 or chr(b).isalpha()]
+    symbols[letters] = np.arange(2, len(letters) + 2)
+    symbols[[b for b in range(128) if not chr(b).isalpha()]] = 0
+    return symbols
 
 
 def _automaton(symbols: list[int], width: int) -> np.ndarray:
@@ -87,21 +93,21 @@ def _automaton(symbols: list[int], width: int) -> np.ndarray:
     return np.where(steps > 0, steps, -first - 1).ravel().astype(np.int32)
 
 
-def learn(labelled: DataFrame, sample_rows: int = 400, sample_chars: int = 60_000) -> Model:
+def learn(labelled: DataFrame, sample_rows: int = 400, text_chars: int = 4000, sample_bytes: int = 60_000) -> Model:
     """Build the automata from (text, lang); rows where either is missing are not used."""
     rows = labelled.filter(F.col("text").isNotNull() & F.col("lang").isNotNull())
     first = Window.partitionBy("lang").orderBy("order", "text")
-    sample = (rows.select("lang", F.xxhash64("text").alias("order"), F.substring("text", 1, 4000).alias("text"))
+    sample = (rows.select("lang", F.xxhash64("text").alias("order"), F.substring("text", 1, text_chars).alias("text"))
               .withColumn("n", F.row_number().over(first)).filter(F.col("n") <= sample_rows)
               .orderBy("lang", "n").collect())
     texts: dict[str, str] = {}
     for row in sample:
-        texts[row["lang"]] = (texts.get(row["lang"], "") + "\n" + row["text"])[:sample_chars]
-    letters = Counter(c for text in texts.values() for c in text.lower() if c.isalpha())
-    alphabet = np.array(sorted(ord(c) for c, _ in letters.most_common(255)), np.uint32)
-    steps = [_automaton(_squeezed(_symbols(text, alphabet)).tolist(), len(alphabet) + 1) for text in texts.values()]
-    bits = np.log2([max(2, len(text)) for text in texts.values()])
-    return Model(alphabet, list(texts), steps, bits)
+        texts[row["lang"]] = (texts.get(row["lang"], "") + "\n" + row["text"])[:sample_bytes]
+    samples = [_bytes(text)[:sample_bytes] for text in texts.values()]
+    symbols = _numbered(samples)
+    steps = [_automaton(_squeezed(symbols[sample]).tolist(), int(symbols.max()) + 1) for sample in samples]
+    bits = np.log2([max(2, len(sample)) for sample in samples])
+    return Model(symbols, list(texts), steps, bits)
 
 
 def _squeezed(symbols: np.ndarray) -> np.ndarray:
@@ -118,7 +124,7 @@ def phrase_counts(texts: list[str], model: Model) -> np.ndarray:
         while end < len(texts) and (end == start or chars + len(texts[end]) <= BATCH_CHARS):
             chars += len(texts[end])
             end += 1
-        parts = [_squeezed(_symbols(text, model.alphabet)) for text in texts[start:end]]
+        parts = [_squeezed(model.symbols[_bytes(text)]) for text in texts[start:end]]
         pieces = np.array([-(-len(p) // PIECE) for p in parts])
         # One column per piece; the longest first, so that each step works on a block of columns.
         flat = np.concatenate([*parts, np.zeros(PIECE, np.uint8)])

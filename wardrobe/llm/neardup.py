@@ -212,8 +212,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
         else:
             pairs = active.join(mixed, "key").filter((F.col("label") != F.col("_label")) & near)
             pairs = checkpointed(pairs.select("id", "doc", "row", "_id", "_doc", "_row").toDF("a", "da", "ra", "b", "db", "rb").distinct())
-            if pairs.isEmpty():
-                break
+            if pairs.isEmpty():  # a hub may resemble none of its list; the last round still compares all
+                continue
             links = checkpointed(_similar(pairs, nodes, texts, shingle, percent, sketch))
         labels = checkpointed(_merged(labels, links))
     joined = members.drop("sketch").join(_named(classes, labels), ["k1", "k2"], "left")
