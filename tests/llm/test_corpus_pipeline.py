@@ -23,6 +23,17 @@ def test_stages_keep_clean_documents(spark, small_dir, tmp_path):
     assert not {4, 5, 6, 13, 90} & set(kept)
 
 
+def test_other_columns_keep_their_values_and_empty_tables_pass(spark, small_dir):
+    docs = samples.with_clashing_columns(samples.table(spark, samples.TEXTS)).selectExpr("*", "7 AS n_lines", "7 AS n_dropped", "'x' AS lang_pred")
+    docs = docs.withColumn("lang", F.when(F.col("doc_id") < 3, "en"))
+    nothing = docs.limit(0)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs, nothing = stage(spark, docs, small_dir), stage(spark, nothing, small_dir)
+        assert docs.columns == nothing.columns and nothing.count() == 0
+        assert {tuple(r) for r in docs.select("score", "n", "n_lines", "n_dropped", "lang_pred").collect()} == {("7", 7, 7, 7, "x")}
+    assert corpus_pipeline.token_ids(spark, nothing, small_dir).count() == 0
+
+
 def test_texts_without_letters_go_without_any_label(spark, small_dir):
     kept = corpus_pipeline.known_language(spark, samples.odd(spark), small_dir)
     assert samples.rows(kept, "doc_id", "text") == sorted([t for t in samples.TEXTS if t[0] not in (4, 5, 6, 13)], key=repr)

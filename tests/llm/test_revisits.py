@@ -42,5 +42,15 @@ def test_latest_earlier_response(spark):
     assert {i: r.response_id for i, r in resolved(spark, records).items()} == wanted
 
 
+def test_addresses_without_a_host_and_shared_ids(spark):
+    later = NOON + dt.timedelta(hours=1)
+    records = [(1, "response", "dns:one.example", NOON, {}, "192.0.2.1"), (1, "response", "urn:x:two", NOON, {}, "two"),
+               (9, "revisit", "dns:one.example", later, {}, None), (9, "revisit", "urn:x:two", later, {}, None), (9, "revisit", "urn:x:two", later, {}, None),
+               (None, "revisit", "urn:x:two", later, {}, None), (None, "revisit", "dns:two.example", later, {}, None)]
+    found = revisits.resolve_revisits(spark.createDataFrame(records, SCHEMA)).collect()
+    assert sorted(((r.record_id or 0), r.url, r.body) for r in found) == [
+        (0, "dns:two.example", None), (0, "urn:x:two", "two"), (9, "dns:one.example", "192.0.2.1"), (9, "urn:x:two", "two"), (9, "urn:x:two", "two")]
+
+
 def test_empty_table(spark):
     assert resolved(spark, []) == {}

@@ -30,14 +30,18 @@ TRACKING = r"(utm_[a-z]+|ref|fbclid|gclid|sessionid)"
 
 
 def canonical_url(url: Column) -> Column:
-    """Scheme and host in lower case, without default port, fragment, tracking parameters and "www."; parameters sorted."""
+    """Host in lower case, without default port, fragment, tracking parameters and "www."; parameters sorted.
+
+    Addresses without ``://``, such as ``dns:`` records, stay as they are.
+    """
     bare = F.regexp_replace(F.trim(url), "#.*$", "")
     site = F.lower(F.regexp_extract(bare, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?]*", 0))
     site = F.regexp_replace(F.regexp_replace(site, r"^(http://.*):80$", "$1"), r"^(https://.*):443$", "$1")
     path = F.regexp_extract(bare, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?]*([^?]*)", 1)
     query = F.filter(F.split(F.regexp_extract(bare, r"\?(.*)$", 1), "&"), lambda p: (p != "") & ~p.rlike(f"(?i)^{TRACKING}="))
-    return F.concat(F.regexp_replace(site, r"^https?://(www\.)?", ""), F.when(path == "", "/").otherwise(path),
+    page = F.concat(F.regexp_replace(site, r"^https?://(www\.)?", ""), F.when(path == "", "/").otherwise(path),
                     F.when(F.size(query) > 0, F.concat(F.lit("?"), F.array_join(F.array_sort(query), "&"))).otherwise(""))
+    return F.when(site == "", F.trim(url)).otherwise(page)
 
 
 def _header(headers: Column, name: str) -> Column:
@@ -64,12 +68,14 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """(record_id, url, captured_at, status, response_id, headers, body) for each revisit.
 
     ``records`` holds record_id, record_type ("response" or "revisit"), url, captured_at
-    (timestamp), headers (map) and body; other columns are ignored.
+    (timestamp), headers (map) and body; other columns are ignored. Ids may be missing or repeated:
+    records are told apart by all their columns but the body.
     """
+    records = records.withColumn("name", F.concat_ws(":", "record_id", F.xxhash64("record_id", "record_type", "url", "captured_at", F.to_json("headers"))))
     captures = records.filter(F.col("record_type").isin("response", "revisit")).select(
-        canonical_url(F.col("url")).alias("page"), F.to_date("captured_at").alias("day"), "captured_at", "record_id", "record_type",
+        canonical_url(F.col("url")).alias("page"), F.to_date("captured_at").alias("day"), "captured_at", "record_id", "record_type", "name",
         F.regexp_replace(_header(F.col("headers"), "etag"), "^W/", "").alias("etag"), _header(F.col("headers"), "last-modified").alias("modified")).filter("page IS NOT NULL AND day IS NOT NULL")
-    response = F.when(F.col("record_type") == "response", F.struct("captured_at", "record_id", "etag", "modified"))
+    response = F.when(F.col("record_type") == "response", F.struct("captured_at", "record_id", "etag", "modified", "name"))
     in_time = Window.partitionBy("page", "day").orderBy("captured_at", "record_type", "record_id")
     days = captures.groupBy("page", "day").agg(F.max(response).alias("last"))
     earlier = days.withColumn("before", F.last("last", ignorenulls=True).over(
@@ -79,13 +85,14 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
                 .withColumn("found", F.coalesce("same_day", "before")))
     agree = F.when(F.col("etag").isNotNull() & F.col("found.etag").isNotNull(), F.col("etag") == F.col("found.etag")).when(
         F.col("modified").isNotNull() & F.col("found.modified").isNotNull(), F.col("modified") == F.col("found.modified")).otherwise(True)
-    judged = revisits.select("record_id", F.when(F.col("found").isNull(), "no_response").when(agree, "resolved")
-                             .otherwise("validator_mismatch").alias("status"), F.col("found.record_id").alias("response_id")).distinct()
-    stored = (records.filter("record_type = 'response'").select(F.col("record_id").alias("response_id"), F.col("headers").alias("stored"), "body")
-              .dropDuplicates(["response_id"]))
+    judged = revisits.select("name", F.when(F.col("found").isNull(), "no_response").when(agree, "resolved")
+                             .otherwise("validator_mismatch").alias("status"), F.col("found.record_id").alias("response_id"),
+                             F.col("found.name").alias("response_name")).distinct()
+    stored = (records.filter("record_type = 'response'").select(F.col("name").alias("response_name"), F.col("headers").alias("stored"), "body")
+              .dropDuplicates(["response_name"]))
     resolved = F.col("status") == "resolved"
-    return (records.filter("record_type = 'revisit'").select("record_id", "url", "captured_at", "headers")
-            .join(judged, "record_id", "left")
-            .join(stored, "response_id", "left")
+    return (records.filter("record_type = 'revisit'").select("name", "record_id", "url", "captured_at", "headers")
+            .join(judged, "name", "left")
+            .join(stored, "response_name", "left")
             .select("record_id", "url", "captured_at", F.coalesce("status", F.lit("no_response")).alias("status"), "response_id",
                     F.when(resolved, merged_headers(F.col("stored"), F.col("headers"))).alias("headers"), F.when(resolved, F.col("body")).alias("body")))
