@@ -1,6 +1,7 @@
 """From raw documents to token ids: the cleaning stages of a training corpus, in order.
 
-Each stage takes the documents that the one before has kept. ``run`` stores what a stage
+Each stage takes the documents that the one before has kept. All but the last return the
+columns they were given; texts that are missing or have no letter go in the first. ``run`` stores what a stage
 returns in the shared work folder and reads it back, so a lost executor never costs more
 than the current stage.
 """
@@ -9,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardrobe.llm import decontamination, language, linededup, neardup, sentencepieces
@@ -17,6 +18,16 @@ from wardrobe.llm.rows import documents
 from wardrobe.sources.storage import new_work_folder
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """Ids and texts, with all other columns in one, so that none clashes with those that a stage adds."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")]).alias("others"))
+
+
+def unpacked(result: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """``result`` with the columns of ``docs``, of which some have changed."""
+    return result.select(*[changed.get(c, F.col(c if c in ("doc_id", "text") else f"others.{c}")).alias(c) for c in docs.columns])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without any letter, and no others; fill missing languages with the predicted ones.
 
@@ -25,14 +36,13 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     model = language.learn(docs.select("text", "lang"))
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    return (language.identify(docs, model).filter(F.col("lang_pred") != "und")
-            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns))
+    return unpacked(language.identify(packed(docs), model).filter(F.col("lang_pred") != "und"), docs,
+                    lang=F.coalesce("others.lang", "lang_pred"))
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop lines that many documents share."""
-    return (linededup.drop_repeated_lines(docs)
-            .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
+    return unpacked(linededup.drop_repeated_lines(packed(docs)), docs, n_chars=F.length("text").cast("long"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
