@@ -12,7 +12,9 @@ import pytest
 import support
 from golden import T0, golden
 from wardrobe import jobs
-from wardrobe.plans import incremental, planning
+from wardrobe.operators.current import current_rentals
+from wardrobe.plans import history, incremental, planning
+from wardrobe.sources.storage import new_work_folder
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -74,3 +76,16 @@ def test_active_customers(spark, folder):
     exact = dict(support.duck(path).execute(incremental.ACTIVE_CUSTOMERS_BY_DAY_SQL).fetchall())
     found = {r.day: r.customers_estimate for r in jobs.active_customers_by_day(spark, path).collect()}
     assert found.keys() == exact.keys() and all(abs(found[d] - n) <= 0.05 * n for d, n in exact.items())
+
+
+def test_rentals_as_of_a_past_moment(spark, small_dir):
+    """The history answers what the feed would have said then, and late versions fall into place."""
+    rentals = jobs._t(spark, small_dir).rentals
+    kept = history.RentalHistory(spark, new_work_folder(spark, "history"))
+    late = rentals["rental_id"] % 3 == rentals["customer_id"] % 3
+    kept.load(rentals.filter(~late | late.isNull()), "0001")
+    kept.load(rentals.filter(late), "0002")
+    moment = dt.datetime(2020, 3, 1, 12)
+    then = current_rentals(rentals.filter(rentals["received_at"] <= moment))
+    columns = [c for c in rentals.columns if c != "received_at"]
+    assert support.same_multiset(*[support.rows_of(df.select(*columns)) for df in (kept.as_of(moment), then)]) == (True, "")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from wardrobe.operators import validation as v
 from wardrobe.plans import analytics as a
 from wardrobe.plans import desk as dk
+from wardrobe.plans import history as hs
 from wardrobe.plans import incremental as inc
 from wardrobe.plans import learning as lr
 from wardrobe.plans import loading as ld
@@ -472,6 +473,15 @@ def active_customers_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return inc.active_customers_by_day(summaries, dt.date(2020, 1, 1), dt.date(2020, 12, 31))
 
 
+def rental_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rental's periods of validity, from two loads that share rentals, the first of them repeated."""
+    rentals, history = _t(spark, data_dir).rentals, hs.RentalHistory(spark, new_work_folder(spark, "rental_history"))
+    second = (F.abs(F.xxhash64("rental_id", "received_at")) % 2) == 1
+    for load_id, batch in (("0001", rentals.filter(~second)), ("0002", rentals.filter(second)), ("0001", rentals.filter(~second))):
+        history.load(batch, load_id)
+    return history.periods()
+
+
 # ---------------------------------------------------------------- matching
 
 def shared_phone_groups(spark: SparkSession, data_dir: str) -> DataFrame:
