@@ -35,6 +35,14 @@ def test_short_items_after_other_text(spark):
     assert found(spark, texts) == [(1, 6, False), (2, 6, False)]
 
 
+def test_changed_names_at_the_start(spark):
+    benchmark = spark.createDataFrame([(1, "Maria has 3 red apples and 4 pears")], "item_id long, text string")
+    texts = [(1, "Ivan has 5 red apples and 6 pears"), (2, "Homework.\nIvan has 5 red apples and 6 pears."), (3, "maria has 3 red apples and 4 pears"),
+             (4, "Ivan has 5 red apples and 6 plums"), (5, "She has 5 red apples and 6 pears"), (6, "Exercise 9 Olga has 5 red apples and 6 pears")]
+    hits = decontamination.contaminated(samples.table(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.changed) for r in hits) == [(1, True), (2, True), (3, False), (6, True)]
+
+
 def test_items_of_numbers_and_names_match_word_for_word(spark):
     benchmark = spark.createDataFrame([(1, "What is 37 plus 48?"), (2, "Add 12, 30, 45, 61, 70, 82, 93, 14, 25 and 36."), (3, "7 times 8")],
                                       "item_id long, text string")

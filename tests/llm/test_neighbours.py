@@ -43,3 +43,9 @@ def test_fewer_candidates_than_asked_for_and_none(spark):
     assert sorted(map(tuple, neighbours.nearest(rows, rows).collect())) == [(1, 1, 2, 0.5), (2, 1, 1, 0.5)]
     assert neighbours.nearest(rows.limit(0), rows).collect() == []
     assert neighbours.nearest(rows, rows.limit(0)).collect() == []
+
+
+def test_vectors_of_several_lengths_stay_apart(spark):
+    rows = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.5, 1.0]), (3, [1.0, 2.0, 3.0]), (4, [1.0, 1.0, 1.0]), (5, [9.0])], "id long, vector array<double>")
+    found = neighbours.nearest(rows, rows).select("query_id", "vec_id").collect()
+    assert sorted(map(tuple, found)) == [(1, 2), (2, 1), (3, 4), (4, 3)]

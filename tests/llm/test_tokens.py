@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from llm import samples
 from wardrobe.llm import sentencepieces, tokenstore
+from wardrobe.llm.wordtable import WordTable
 
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -88,6 +89,24 @@ def test_pieces_of_odd_texts(spark):
     assert samples.rows(decoded, "doc_id", "text") == sorted(((i, (t or "").replace("▁", " ")) for i, t in texts), key=repr)
 
 
+def test_texts_without_blanks(spark):
+    """A long text in one word has the library's ids, and takes no more time than others."""
+    letters = "的一是在不了有和人这中大为上个国我以要他时来用们生到作地于出就分对成会可主发年动同工也能下过子说产种面而方后多定行学法所民得经"
+    draw = np.random.default_rng(5)
+    text = "".join(draw.choice(list(letters + "abc,1"), 300_000))
+    pieces, library = sentencepieces.load_pieces(PIECES), sentencepiece.SentencePieceProcessor(model_file=PIECES)
+    found = sentencepieces.encode_texts(samples.table(spark, [(1, text)]), pieces).first()
+    assert list(found.ids) == library.encode(text)
+
+
+def test_long_words_are_not_kept():
+    table = WordTable(lambda words: (np.concatenate([np.full(len(w), len(w), np.int32) for w in words]), np.array([len(w) for w in words])), longest=5)
+    for _ in range(2):
+        ids, counts = table.ids([["a" * 9, "bb"], ["ccc", "a" * 9, "bb"]])
+        assert ids.tolist() == [9] * 9 + [2] * 2 + [3] * 3 + [9] * 9 + [2] * 2 and counts.tolist() == [11, 14]
+    assert set(table._known) == {"bb", "ccc"}
+
+
 def test_unigram_model_finds_the_best_scores():
     """A made-up model: the search must match the library's own choice."""
     from sentencepiece import sentencepiece_model_pb2

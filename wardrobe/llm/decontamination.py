@@ -1,7 +1,8 @@
 """Finding benchmark questions in documents, also when their numbers or names were changed.
 
-Texts become templates: numbers, the units after them, and names (capitalised words
-inside a sentence, but not words all in capitals) turn into typed placeholders, the rest into lower-case words.
+Texts become templates: numbers, the units after them, and names turn into typed
+placeholders, the rest into lower-case words. Names are capitalised words, but not words
+all in capitals, nor ``OPENERS`` at the start of a sentence.
 Windows of ``window`` template words are hashed and joined with the benchmark's. A
 match must then be consistent: within a document, a benchmark value may stand for one
 value only ("12" may have become "30", but not "30" here and "45" there). Windows that
@@ -11,7 +12,7 @@ Nearly bare placeholders match anything, so benchmark windows with fewer than
 ``min_words`` plain words only match word for word, values included. Items shorter than a
 window are matched as a whole. What precedes an item in a document, such as a heading or
 a question number, may make its first word look like a name or unit; that word is then
-compared by its value. Benchmark
+compared by its value. An item's first word is also found in lower case or capitals. Benchmark
 windows are broadcast only while their counted number stays below
 ``broadcast_windows``; a larger benchmark is joined by shuffling.
 
@@ -25,20 +26,30 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardrobe.llm.rows import documents, join_rows, keyed, let
+from wardrobe.llm.rows import broadcast_if_small, documents, join_rows, keyed, let
+from wardrobe.sources.storage import new_work_folder, write_and_read
 
 #: Units replaced when they follow a number.
 UNITS = ("km cm mm m miles mile feet foot ft inches inch yards kg g mg lb lbs pounds ounces oz tons l ml litres liters "
          "gallons seconds second minutes minute hours hour days day weeks week months month years year percent "
          "dollars euros cents usd eur mph kmh degrees").split()
 
+#: Words that often open a sentence, and then are no names.
+OPENERS = ("A About Add After All Also Although An And Any Are Arrange As At Because Before Between But By Calculate Can Choose Compare "
+           "Complete Compute Consider Convert Could Define Describe Determine Did Divide Do Does During Each Estimate Evaluate Every Explain "
+           "Express Find First For From Give Given Had Has Have He Her Here His How I Identify If In Is It Its Last Let List Many Most "
+           "Multiply My Name No Not Now Of On One Only Or Order Other Our Out Over Prove Put Read Round Select She Should Show Simplify Since "
+           "So Solve Some State Subtract Suppose Take That The Their Then There These They This Those Three To Two Under Until Use Was We "
+           "Were What When Where Which While Who Whom Whose Why Will With Would Write You Your").split()
+
 # A slot token starts with its type's mark, followed by the value it replaced.
 NUMBER, UNIT, NAME = "\x01", "\x02", "\x03"
 
 
 def template_words(text: Column) -> Column:
     """The text's words in lower case; slots carry a type mark before their value."""
-    marked = F.regexp_replace(text, r"(\p{Lu})(?<=[\p{L}\p{N},;]\s.)(?=\p{Ll})", rf"{NAME}$1")
+    marked = F.regexp_replace(text, rf"(?=\p{{Lu}}\p{{Ll}})(?:(?<=[\p{{L}}\p{{N}},;]\s)|(?<![\p{{L}}\p{{M}}\p{{N}}])"
+                              rf"(?!(?:{'|'.join(OPENERS)})(?!\p{{L}})))(\p{{Lu}})", rf"{NAME}$1")
     marked = F.regexp_replace(marked, r"([0-9])[.,](?=[0-9])", "$1")
     marked = F.regexp_replace(marked, r"([0-9]+)", rf" {NUMBER}$1 ")
     marked = F.regexp_replace(F.lower(marked), rf"({NUMBER}[0-9]+) \s?({'|'.join(UNITS)})(?!\p{{L}})", rf"$1 {UNIT}$2 ")
@@ -76,9 +87,9 @@ def _index(items: DataFrame, size: int, min_words: int) -> DataFrame:
                 .select("h", "item_id", "at", F.lit(size).alias("width"), F.lit(exact).alias("exact")))
 
     index = windows(items, F.col("item_words"), False).union(windows(items, F.col("item_words"), True))
-    for mark in (NAME, UNIT):
-        marked = F.concat(F.array(F.concat(F.lit(mark), first)), F.slice("item_words", 2, size - 1))
-        index = index.union(windows(items.filter(~_is_slot(first)), marked, False))
+    for mark, fitting in ((NAME, ~_is_slot(first)), (UNIT, ~_is_slot(first)), ("", first.startswith(NAME))):
+        marked = F.concat(F.array(F.concat(F.lit(mark), _value(first))), F.slice("item_words", 2, size - 1))
+        index = index.union(windows(items.filter(fitting), marked, False))
     return index
 
 
@@ -103,15 +114,17 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_wor
     words = keyed(docs).select("doc_id", "row", template_words(F.col("text")).alias("words"))
     windows = let(F.col("words"), lambda ws: F.concat(*[_windows(ws, size, exact) for size, exact in kinds]))
     found = words.select("doc_id", "row", F.inline(windows)).join(index, "h")
-    aligned = (found.groupBy("doc_id", "row", "item_id", (F.col("place") - F.col("at")).alias("shift"), "width")
-               .agg(F.sort_array(F.collect_set("at")).alias("starts")))
+    aligned = found.groupBy("doc_id", "row", "item_id", (F.col("place") - F.col("at")).alias("shift"), "width")
+    aligned = aligned.agg(F.sort_array(F.collect_set("at")).alias("starts"))
+    # Stored, so that a count can show whether the texts need to be shuffled for their values.
+    aligned = write_and_read(aligned, new_work_folder(docs.sparkSession, "matches"), aligned.schema)
     return _consistent(aligned, words, items.select("item_id", "item_words"))
 
 
 def _consistent(aligned: DataFrame, words: DataFrame, items: DataFrame) -> DataFrame:
     """Keep the windows whose slots map each benchmark value to one document value."""
     first = F.get("item_words", F.lit(0))
-    both = join_rows(aligned, words, "inner").join(items, "item_id").withColumn("starts", F.filter(
+    both = join_rows(broadcast_if_small(aligned), words, "inner").join(items, "item_id").withColumn("starts", F.filter(
         "starts", lambda s: (s > 0) | _is_slot(first) | (_value(F.get("words", F.col("shift"))) == first)))
     covered = F.array_distinct(F.flatten(F.transform("starts", lambda s: F.sequence(s, s + F.col("width") - 1))))
     slots = F.array_distinct(F.filter(F.transform(covered, lambda p: F.struct(

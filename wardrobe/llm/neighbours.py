@@ -8,7 +8,7 @@ survivors are recomputed in double precision from the original vectors and kept
 heap per query. The blocks' lists are then merged.
 
 Vectors that are null, zero, or hold null or non-finite components take no part, nor do
-rows without an id. All vectors must have one length. Ties go to the smaller id; a row
+rows without an id. Vectors are compared with those of their own length only. Ties go to the smaller id; a row
 is never its own neighbour, and repeated ids are one row if their vectors are equal.
 """
 
@@ -90,7 +90,7 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = 20, query_block:
     def usable(rows: DataFrame) -> DataFrame:
         sound = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
         return (rows.select(F.col("id").cast("long").alias("id"), F.col("vector").cast("array<double>").alias("vector"))
-                .filter(F.col("id").isNotNull() & F.coalesce(sound, F.lit(False))).dropDuplicates())
+                .filter(F.col("id").isNotNull() & F.coalesce(sound, F.lit(False))).dropDuplicates().withColumn("length", F.size("vector")))
 
     def blocks(rows: DataFrame, size: int) -> int:
         return max(1, -(-rows.count() // size))
@@ -101,7 +101,7 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = 20, query_block:
          .withColumn("c", F.explode(F.sequence(F.lit(0), F.lit(c_blocks - 1)).cast("array<bigint>"))))
     c = (candidates.withColumn("c", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(c_blocks)))
          .withColumn("q", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1)).cast("array<bigint>"))))
-    lists = q.groupBy("q", "c").cogroup(c.groupBy("q", "c")).applyInArrow(_nearest(k), "query_id long, vec_id long, score double")
+    lists = q.groupBy("q", "c", "length").cogroup(c.groupBy("q", "c", "length")).applyInArrow(_nearest(k), "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (lists.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -1,7 +1,8 @@
 """SentencePiece encoding and decoding with a batched Viterbi search in numpy.
 
 Pieces never reach across the blank that starts a word, so each distinct word is encoded
-once. Words of equal length advance together: for every end position, the hashes of all
+once. Long words, as in scripts without blanks, are first cut between characters that no
+piece holds side by side. Words of equal length advance together: for every end position, the hashes of all
 substrings that end there probe the sorted hashes of the pieces, and a vectorised maximum
 picks the last piece, whose start is the way back.
 
@@ -100,6 +101,30 @@ def merge(parts: list[str], pieces: Pieces, stop: int = 1) -> list[str]:
     return parts
 
 
+class Cutter:
+    """Cuts words where no piece can reach across, which changes no ids."""
+
+    def __init__(self, pieces: Pieces, longest: int = 24):
+        self.longest = longest
+        self.pairs = np.array(sorted({ord(a) << 21 | ord(b) for piece in pieces.known for a, b in zip(piece, piece[1:])} | {0}), np.int64)
+
+    def cut(self, words: list[str]) -> list[str]:
+        """The words in turn, those over ``longest`` characters in parts."""
+        if max(map(len, words), default=0) <= self.longest:
+            return words
+        out: list[str] = []
+        for word in words:
+            if len(word) <= self.longest:
+                out.append(word)
+                continue
+            points = np.frombuffer(word.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+            pairs = points[:-1] << 21 | points[1:]
+            at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+            cuts = [0, *(np.flatnonzero(self.pairs[at] != pairs) + 1).tolist(), len(word)]
+            out += [word[a:b] for a, b in zip(cuts, cuts[1:])]
+        return out
+
+
 class Encoder:
     """Encodes distinct words; one per task."""
 
@@ -227,11 +252,12 @@ def encode_texts(docs: DataFrame, pieces: Pieces) -> DataFrame:
     words = re.compile(f"{BLANK}*[^{BLANK}\n]+|\n|{BLANK}+" if not any("\n" in p for p in pieces.known) else f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cutter = Cutter(pieces)
         table = shared_table(("pieces", zlib.crc32(b"|".join(pieces.texts)), pieces.bpe), lambda: Encoder(pieces).encode)
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for part in in_batches(texts):
-                ids, counts = table.ids([words.findall(BLANK + text.replace(" ", BLANK)) if text else [] for text in texts[part]])
+                ids, counts = table.ids([cutter.cut(words.findall(BLANK + text.replace(" ", BLANK))) if text else [] for text in texts[part]])
                 offsets = np.r_[0, np.cumsum(counts)].astype(np.int32)
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id")[part.start:part.stop],
                                                   pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))], names=["doc_id", "ids"])

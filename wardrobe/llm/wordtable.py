@@ -8,16 +8,16 @@ in flat arrays, from which the ids of many texts are gathered together.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import chain, repeat
+from itertools import chain, islice, repeat
 
 import numpy as np
 
 
 class WordTable:
-    """Keeps the ids of the first ``limit`` words met; later ones only while a batch needs them."""
+    """Keeps the ids of the first ``limit`` words met; later ones, and those over ``longest`` characters, only while a batch needs them."""
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 600_000):
-        self._encode, self._limit = encode, limit
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 600_000, longest: int = 40):
+        self._encode, self._limit, self._longest = encode, limit, longest
         self._known: dict[str, int] = {}
         self._ids, self._counts = np.zeros(0, np.int32), np.zeros(0, np.int64)
 
@@ -28,13 +28,15 @@ class WordTable:
         ids, counts = self._ids, self._counts
         missing = np.flatnonzero(found < 0)
         if len(missing):
-            new = {word: i for i, word in enumerate(dict.fromkeys(words[i] for i in missing), len(counts))}
+            distinct = sorted(dict.fromkeys(words[i] for i in missing), key=lambda word: len(word) > self._longest)  # long ones last
+            new = {word: i for i, word in enumerate(distinct, len(counts))}
             found[missing] = [new[words[i]] for i in missing]
-            more, lengths = self._encode(list(new))
+            more, lengths = self._encode(distinct)
+            keep = len(counts) + sum(len(word) <= self._longest for word in distinct)
             ids, counts = np.concatenate([ids, more]), np.concatenate([counts, lengths])
-            if len(counts) <= self._limit:
-                self._known.update(new)
-                self._ids, self._counts = ids, counts
+            if keep <= self._limit:
+                self._known.update(islice(new.items(), keep - len(self._counts)))
+                self._ids, self._counts = ids[:counts[:keep].sum()].copy(), counts[:keep].copy()
         starts = np.cumsum(counts) - counts
         each = counts[found]
         before = np.cumsum(each) - each
