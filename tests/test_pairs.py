@@ -13,6 +13,7 @@ import random
 import pytest
 
 import support
+from golden import golden
 from wardrobe.operators.pairs import pairs_within_groups
 from wardrobe.plans import matching
 from wardrobe.sources.tables import Tables
@@ -53,3 +54,12 @@ def test_matching_jobs_with_small_blocks_match_sql(spark, folder):
                         matching.DUPLICATE_CUSTOMER_CANDIDATES_SQL)
     support.assert_same(matching.product_co_rental_pairs(t, 5, block_size=2), con,
                         matching.PRODUCT_CO_RENTAL_PAIRS_SQL)
+
+
+def test_slips_of_the_pen(spark):
+    """Made-up names: a letter added, left out, replaced or swapped; two slips, or one in each name, are no match."""
+    names = [(1, "Jana", "Novák"), (2, "JANA", "novak "), (3, "Jana", "Nvoák"), (4, "Jna", "Novák"), (5, "Jna", "Nováková"), (6, "Jana", "Novok"),
+             (7, "Jan", "Nova"), (1, "Jana", "Novák"), (2, "Jana", "Novákk"), (8, "J", "Li"), (9, "K", "Li"), (10, "Jana", None), (11, "-", "Novák")]
+    rows = [(i, first, last, None, None, None, None, "Brno", None, None) for i, first, last in names]
+    pairs = matching.misspelt_customer_pairs(golden(spark, customers=rows), block_size=2)
+    assert sorted(map(tuple, pairs.collect())) == [(1, 2, 0), (1, 3, 1), (1, 4, 1), (1, 6, 1), (2, 3, 1), (2, 4, 1), (2, 6, 1), (8, 9, 1)]

@@ -499,6 +499,11 @@ def duplicate_customer_candidates(spark: SparkSession, data_dir: str) -> DataFra
     return mt.duplicate_customer_candidates(_t(spark, data_dir))
 
 
+def misspelt_customer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of customer ids in one city whose names differ by at most one slip of the pen."""
+    return mt.misspelt_customer_pairs(_t(spark, data_dir))
+
+
 def product_co_rental_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products sharing at least five rentals."""
     return mt.product_co_rental_pairs(_t(spark, data_dir), 5)

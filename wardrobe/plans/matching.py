@@ -1,11 +1,11 @@
-"""Matching: customer households, duplicate candidates and products rented together."""
+"""Matching: customer households, duplicate candidates, misspelt names and products rented together."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardrobe.functions.normalize import normalized_email, normalized_phone
+from wardrobe.functions.normalize import letters_only, normalized_email, normalized_phone
 from wardrobe.operators.current import distinct_items
 from wardrobe.operators.graph import component_labels
 from wardrobe.operators.pairs import DEFAULT_BLOCK_SIZE, pairs_within_groups
@@ -102,6 +102,57 @@ WHERE a.phone IS NOT NULL GROUP BY 1, 2
 """
 
 
+def one_slip(a: Column, b: Column) -> Column:
+    """Whether one letter added, left out or replaced, or two neighbours swapped, turns ``a`` into ``b``."""
+    swapped = F.exists(F.sequence(F.lit(1), F.length(a) - 1), lambda i: b == F.concat(
+        F.substring(a, F.lit(1), i - 1), F.substring(a, i + 1, F.lit(1)), F.substring(a, i, F.lit(1)), F.substring(a, i + 2, F.length(a))))
+    distance = F.levenshtein(a, b)
+    return (distance == 1) | ((distance == 2) & (F.length(a) == F.length(b)) & swapped)
+
+
+def misspelt_customer_pairs(t: Tables, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """Pairs of customer ids in one city whose names are equal (0 slips) or one slip apart.
+
+    Two words one slip apart have a form in common once each has lost at most one letter.
+    Distinct names meet at such forms and are then compared exactly; only names that
+    match lead back to their customers.
+    """
+    city, first, last = (letters_only(c).alias(c) for c in ("city", "first_name", "last_name"))
+    rows = t.customers.filter("customer_id IS NOT NULL").select("customer_id", city, first, last).dropna()
+    named = rows.select("customer_id", F.concat_ws(" ", "city", "first_name", "last_name").alias("person")).distinct()
+    equal = pairs_within_groups(named, "person", "customer_id", "customer_id_a", "customer_id_b", block_size)
+
+    def forms(kept: int, changing: int) -> Column:
+        word = F.get("words", F.lit(changing))
+        shorter = F.transform(F.sequence(F.lit(1), F.length(word)), lambda i: F.concat(
+            F.substring(word, F.lit(1), i - 1), F.substring(word, i + 1, F.length(word))))
+        return F.transform(F.array_distinct(F.concat(F.array(word), shorter)), lambda form: F.concat_ws(
+            " ", F.get("words", F.lit(0)), F.get("words", F.lit(kept)), F.lit(str(changing)), form))
+
+    people = named.select("person").distinct().withColumn("words", F.split("person", " "))
+    meeting = people.select("person", F.explode(F.concat(forms(1, 2), forms(2, 1))).alias("form"))
+    a, b = F.split("name_a", " "), F.split("name_b", " ")
+    close = (pairs_within_groups(meeting, "form", "person", "name_a", "name_b", block_size).select("name_a", "name_b").distinct()
+             .filter(((a[1] == b[1]) & one_slip(a[2], b[2])) | ((a[2] == b[2]) & one_slip(a[1], b[1]))))
+    slipped = (close.join(named.toDF("a", "name_a"), "name_a").join(named.toDF("b", "name_b"), "name_b").filter("a <> b")
+               .select(F.least("a", "b").alias("customer_id_a"), F.greatest("a", "b").alias("customer_id_b"), F.lit(1).alias("slips")))
+    return (equal.select("customer_id_a", "customer_id_b", F.lit(0).alias("slips")).union(slipped)
+            .groupBy("customer_id_a", "customer_id_b").agg(F.min("slips").alias("slips")))
+
+
+MISSPELT_CUSTOMER_PAIRS_SQL = """
+WITH n AS (
+  SELECT DISTINCT customer_id AS id, regexp_replace(strip_accents(lower(city)), '[^\\p{L}]', '', 'g') AS city,
+    regexp_replace(strip_accents(lower(first_name)), '[^\\p{L}]', '', 'g') AS f, regexp_replace(strip_accents(lower(last_name)), '[^\\p{L}]', '', 'g') AS l
+  FROM customers WHERE customer_id IS NOT NULL)
+SELECT a.id AS customer_id_a, b.id AS customer_id_b, min(CASE WHEN a.f = b.f AND a.l = b.l THEN 0 ELSE 1 END) AS slips
+FROM n a JOIN n b ON a.city = b.city AND a.id < b.id
+WHERE a.city <> '' AND a.f <> '' AND a.l <> '' AND b.f <> '' AND b.l <> ''
+  AND ((a.f = b.f AND damerau_levenshtein(a.l, b.l) <= 1) OR (a.l = b.l AND damerau_levenshtein(a.f, b.f) <= 1))
+GROUP BY ALL
+"""
+
+
 def product_co_rental_pairs(t: Tables, min_support: int = 5, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Pairs of products sharing at least ``min_support`` distinct rentals.
 
