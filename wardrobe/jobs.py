@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from wardrobe.operators import validation as v
 from wardrobe.plans import analytics as a
 from wardrobe.plans import desk as dk
+from wardrobe.plans import erasure as er
 from wardrobe.plans import history as hs
 from wardrobe.plans import incremental as inc
 from wardrobe.plans import learning as lr
@@ -427,6 +428,14 @@ def rental_returns_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return ld.returns_load(t, store, "0002")
 
 
+def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers loaded, then every fiftieth one's personal data erased: the stored customers."""
+    store = ld.RentalStore(spark, new_work_folder(spark, "store"))
+    register = ld.load_tables(_t(spark, data_dir), store, "0001", ("customers",))["customers"]
+    ids = register.select("customer_id").union(store.rejected("customers", "0001").select("customer_id"))
+    return er.erase_customers(store, ids.filter(F.col("customer_id") % 50 == 0))
+
+
 # ---------------------------------------------------------------- the desk
 
 def overdue_rentals_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:

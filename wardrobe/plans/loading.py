@@ -318,7 +318,7 @@ class RentalStore:
     def price_list_path(self) -> str:
         return f"{self.root}/price_list"
 
-    def _read_loads(self, kind: str, table: str, schema: StructType) -> DataFrame | None:
+    def read_loads(self, kind: str, table: str, schema: StructType) -> DataFrame | None:
         """All stored loads of a table with their ``load_id``; None when nothing is stored yet."""
         try:
             df = read_table(self.spark, self.path(kind, table), _with_load_id(schema))
@@ -331,7 +331,7 @@ class RentalStore:
 
     def start(self, load_id: str) -> None:
         """Record that ``load_id`` is being loaded; raises ``LaterLoadExists`` if later ones are recorded."""
-        loads = self._read_loads("loads", "started", StructType([]))
+        loads = self.read_loads("loads", "started", StructType([]))
         latest = loads.agg(F.max("load_id")).first()[0] if loads is not None else None
         if latest is not None and latest > load_id:
             raise LaterLoadExists(f"load {load_id} can't run again: load {latest} has built on it")
@@ -343,7 +343,7 @@ class RentalStore:
         For products this is the newest such snapshot.
         """
         kind = "snapshots" if table == "products" else "clean"
-        df = self._read_loads(kind, table, CLEAN_SCHEMAS[table])
+        df = self.read_loads(kind, table, CLEAN_SCHEMAS[table])
         if df is None:
             return None
         if before is not None:
