@@ -37,7 +37,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardrobe.llm.rows import BLANK_RUN, BLANKS, ascii_lower, documents, join_rows, keyed, let
+from wardrobe.llm.rows import BLANK_RUN, BLANKS, ascii_lower, broadcast_if_small, documents, join_rows, keyed, let
 from wardrobe.sources.storage import checkpointed
 
 RUN = 3
@@ -85,16 +85,17 @@ def _both(pairs: DataFrame, table: DataFrame, value: Column, broadcast_pairs: in
 
 
 def _similar(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, shingle: int, percent: int, sketch: int) -> DataFrame:
-    """Of the pairs, those whose sets reach the threshold, as (a, b): first by their sketches, then in full.
-
-    A pair has the nodes a and b, and the ids (da, db) and rows (ra, rb) of their texts.
-    """
+    """Of the pairs of nodes (a, b), those whose sets reach the threshold: first by their sketches, then in full."""
     union = F.slice(F.sort_array(F.array_union("va", "vb")), 1, sketch)
     shared = let(union, lambda u: F.size(F.array_intersect(F.array_intersect("va", "vb"), u)) / F.size(u))
     # Six standard deviations of the estimate below the threshold.
     t = percent / 100
-    likely = checkpointed(_both(pairs, nodes, F.col("sketch")).filter(shared >= t - 6 * math.sqrt(t * (1 - t) / sketch))
-                          .select(*pairs.columns))
+    one, other = (nodes.select(F.col("id").alias(c), F.col("doc").alias(f"d{c}"), F.col("row").alias(f"r{c}"), F.col("sketch").alias(f"v{c}"))
+                  for c in "ab")
+    with_one = one.join(broadcast_if_small(pairs), "a")
+    with_other = other.join(broadcast_if_small(pairs.select("b").distinct()), "b")
+    likely = checkpointed(with_one.join(with_other, "b").filter(shared >= t - 6 * math.sqrt(t * (1 - t) / sketch))
+                          .select("a", "da", "ra", "b", "db", "rb"))
     common = F.size(F.array_intersect("va", "vb"))
     return (_both(likely, texts, shingle_hashes(F.col("text"), shingle))
             .filter(100 * common >= percent * (F.size("va") + F.size("vb") - common)).select("a", "b").distinct())
@@ -151,8 +152,8 @@ def _links_between_blocks(rest: DataFrame, texts: DataFrame, shingle: int, perce
     other = rare.select("h", *[F.col(c).alias(f"_{c}") for c in ("block", "low", "high")])
     pairs = (rare.filter("smaller").join(other, "h").filter(F.least("low", "_low") < F.greatest("high", "_high"))
              .select(F.least("block", "_block").alias("one"), F.greatest("block", "_block").alias("two")).distinct())
-    sent = pairs.select("one", "two", F.explode(F.array_distinct(F.array("one", "two"))).alias("block"))
-    return (sets.select("id", "n", "block", "hashes").join(sent, "block").groupBy("one", "two")
+    sent = checkpointed(pairs.select("one", "two", F.explode(F.array_distinct(F.array("one", "two"))).alias("block")))
+    return (sets.select("id", "n", "block", "hashes").join(broadcast_if_small(sent), "block").groupBy("one", "two")
             .applyInPandas(_links_within(percent), "a long, b long"))
 
 
@@ -162,16 +163,18 @@ def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
     Only groups that a link touches take part. Each takes the smallest label around it, then
     the label of that label, until the labels' sum stops falling.
     """
-    ends = (links.join(labels.toDF("a", "la"), "a").join(labels.toDF("b", "lb"), "b").select("la", "lb").filter("la <> lb"))
+    # No table of this function but ``labels`` has more than two rows for each link.
+    sized = F.broadcast if links.count() <= 500_000 else lambda rows: rows
+    ends = (labels.toDF("b", "lb").join(sized(labels.toDF("a", "la").join(sized(links), "a")), "b").select("la", "lb").filter("la <> lb"))
     edges = checkpointed(ends.union(ends.select("lb", "la")).distinct())
     found = edges.groupBy(F.col("la").alias("id")).agg(F.min("lb").alias("label")).select("id", F.least("id", "label").alias("label"))
     total, before = None, ...
     while total != before:
-        offers = edges.join(found.toDF("lb", "label"), "lb").select(F.col("la").alias("id"), "label")
+        offers = edges.join(sized(found.toDF("lb", "label")), "lb").select(F.col("la").alias("id"), "label")
         nearest = found.union(offers).groupBy("id").agg(F.min("label").alias("label"))
-        found = checkpointed(nearest.join(nearest.toDF("label", "next"), "label").select("id", F.col("next").alias("label")))
+        found = checkpointed(nearest.join(sized(nearest.toDF("label", "next")), "label").select("id", F.col("next").alias("label")))
         before, total = total, found.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-    return labels.join(found.toDF("label", "new"), "label", "left").select("id", F.coalesce("new", "label").alias("label"))
+    return labels.join(sized(found.toDF("label", "new")), "label", "left").select("id", F.coalesce("new", "label").alias("label"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, sketch: int = 48,
@@ -188,42 +191,41 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
         "doc_id", "row", "doc", F.xxhash64("hashes").alias("k1"), F.xxhash64(F.lit("second"), "hashes").alias("k2"),
         F.size("hashes").cast("long").alias("n"), F.slice("hashes", 1, sketch).alias("sketch")))
     # Each distinct set is a node with a number of its own, since several may share a document id.
-    classes = checkpointed(members.filter("n > 0").groupBy("k1", "k2").agg(F.min("doc").alias("doc"), F.min_by("row", "doc").alias("row"))
-                           .withColumn("id", F.monotonically_increasing_id()))
-    nodes = checkpointed(members.select("doc", "row", "n", "sketch").join(classes.select("id", "doc", "row"), ["doc", "row"])
-                         .dropDuplicates(["id"]))
+    nodes = checkpointed(members.filter("n > 0").groupBy("k1", "k2").agg(
+        F.min("doc").alias("doc"), F.min_by("row", "doc").alias("row"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
+        .withColumn("id", F.monotonically_increasing_id()))
     near = 100 * F.least("n", "_n") >= percent * F.greatest("n", "_n")
     lists = _members_of_lists(nodes, percent)
     overlaps = checkpointed(lists.groupBy("id").agg(F.sum("members").alias("overlap")))
     labels = nodes.select("id", F.col("id").alias("label"))
     for turn in range(rounds + 1):
-        active = lists.join(labels, "id").join(overlaps, "id")
+        active = lists.join(broadcast_if_small(checkpointed(overlaps.join(labels, "id"))), "id")
         # The same in every list, so that lists of one group agree on a hub: first the document with most overlaps
         # (copies resemble their original more than each other), then any.
         chance = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(1 << 20))
         draw = chance - F.col("overlap") * (1 << 20) if turn == 0 else chance
         mixed = checkpointed(active.groupBy("key").agg(
             F.min("label").alias("low"), F.max("label").alias("high"),
-            *[F.min_by(c, draw).alias(f"_{c}") for c in ("id", "doc", "row", "n", "label")]).filter("low < high").drop("low", "high"))
+            *[F.min_by(c, draw).alias(f"_{c}") for c in ("id", "n", "label")]).filter("low < high").drop("low", "high"))
         if turn == rounds:
-            rest = checkpointed(active.join(mixed.select("key"), "key", "left_semi").groupBy("id", "doc", "row", "n", "label")
-                                .agg(F.max(F.struct("members", "key")).alias("home")))
+            rest = checkpointed(active.join(mixed.select("key"), "key", "left_semi").groupBy("id", "n", "label")
+                                .agg(F.max(F.struct("members", "key")).alias("home")).join(nodes.select("id", "doc", "row"), "id"))
             links = checkpointed(_links_between_blocks(rest, texts, shingle, percent))
         else:
             pairs = active.join(mixed, "key").filter((F.col("label") != F.col("_label")) & near)
-            pairs = checkpointed(pairs.select("id", "doc", "row", "_id", "_doc", "_row").toDF("a", "da", "ra", "b", "db", "rb").distinct())
+            pairs = checkpointed(pairs.select("id", "_id").toDF("a", "b").distinct())
             if pairs.isEmpty():  # a hub may resemble none of its list; the last round still compares all
                 continue
             links = checkpointed(_similar(pairs, nodes, texts, shingle, percent, sketch))
         labels = checkpointed(_merged(labels, links))
-    joined = members.drop("sketch").join(_named(classes, labels), ["k1", "k2"], "left")
+    joined = members.drop("sketch").join(_named(nodes, labels), ["k1", "k2"], "left")
     return joined.select("doc_id", "row", F.col("n").alias("n_shingles"), F.coalesce("first_doc", "doc").alias("component_id"),
                          ((F.col("n") == 0) | (F.col("doc") == F.col("first_doc")) & (F.col("row") == F.col("first_row"))).alias("kept"))
 
 
-def _named(classes: DataFrame, labels: DataFrame) -> DataFrame:
+def _named(nodes: DataFrame, labels: DataFrame) -> DataFrame:
     """(k1, k2, first_doc, first_row): for each distinct set, the text with the smallest id in its group."""
-    labelled = checkpointed(classes.join(labels, "id").select("k1", "k2", "doc", "row", "label"))
+    labelled = checkpointed(nodes.join(labels, "id").select("k1", "k2", "doc", "row", "label"))
     merged = checkpointed(labelled.groupBy("label").agg(F.min("doc").alias("_doc"), F.min_by("row", "doc").alias("_row"), F.count("*").alias("sets"))
                           .filter("sets > 1"))
     sized = F.broadcast if merged.count() <= 2_000_000 else lambda rows: rows
@@ -232,8 +234,8 @@ def _named(classes: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _members_of_lists(nodes: DataFrame, percent: int) -> DataFrame:
-    """(key, id, doc, row, n, members): the inverted lists that hold more than one document."""
-    keys = nodes.select(F.explode(_list_keys(F.col("sketch"), F.col("n"), percent)).alias("key"), "id", "doc", "row", "n")
+    """(key, id, n, members): the inverted lists that hold more than one document."""
+    keys = nodes.select(F.explode(_list_keys(F.col("sketch"), F.col("n"), percent)).alias("key"), "id", "n")
     shared = checkpointed(keys.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1"))
     return checkpointed(keys.join(shared, "key"))
 
@@ -247,9 +249,9 @@ def keep_one_of_each_group(docs: DataFrame, shingle: int = 5, percent: int = 80)
     kept = checkpointed(groups.filter("kept").groupBy("doc_id", "row").agg(F.count("*").alias("copies")))
     named = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", F.xxhash64("doc_id", "text").alias("row"))
     once, repeated = kept.filter("copies = 1"), kept.filter("copies > 1")
-    single = join_rows(named, once, "inner").select("doc")
+    single = join_rows(named, broadcast_if_small(once), "inner").select("doc")
     if not repeated.isEmpty():  # only rows that have copies are grouped, not the whole table
-        single = single.union(join_rows(named, repeated, "inner").dropDuplicates(["doc_id", "row"]).select("doc"))
+        single = single.union(join_rows(named, broadcast_if_small(repeated), "inner").dropDuplicates(["doc_id", "row"]).select("doc"))
     return single.select("doc.*")
 
 
