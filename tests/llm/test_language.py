@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import random
 
 import numpy as np
@@ -70,3 +71,13 @@ def test_nothing_to_learn_from(spark):
     found = language.identify(samples.odd(spark), language.learn(none))
     assert {r.lang_pred for r in found.collect()} == {"und"}
     assert language.identify(samples.table(spark, []), language.learn(none)).collect() == []
+
+
+def test_model_sent_to_tasks_is_the_same():
+    texts = [language._bytes(text) for text in ("the cat and the other cat", "kočka a jiná kočka", "")]
+    symbols = language._numbered(texts)
+    width = int(symbols.max()) + 1
+    steps = [language._automaton(language._squeezed(symbols[s]).tolist(), width) for s in texts]
+    sent = pickle.loads(pickle.dumps(language.Model(symbols, ["en", "cs", "none"], steps, np.ones(3))))
+    assert all(a.dtype == b.dtype and (a == b).all() for a, b in zip(sent.steps, steps, strict=True))
+    assert sent.languages == ["en", "cs", "none"]

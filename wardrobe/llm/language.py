@@ -43,6 +43,17 @@ class Model:
     steps: list[np.ndarray]
     phrase_bits: np.ndarray
 
+    def __getstate__(self) -> dict:
+        """Few steps continue a phrase; only these are sent to tasks, with one row of those that end it."""
+        width = int(self.symbols.max()) + 1
+        sparse = [(len(s) // width, -np.maximum(s[:width], 0) - 1, np.flatnonzero(s > 0).astype(np.int32), s[s > 0]) for s in self.steps]
+        return {**self.__dict__, "steps": sparse}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state, steps=[np.tile(ends, states) for states, ends, _, _ in state["steps"]])
+        for steps, (_, _, at, to) in zip(self.steps, state["steps"]):
+            steps[at] = to
+
 
 def _bytes(text: str) -> np.ndarray:
     return np.frombuffer(text.lower().encode("utf-8", "surrogatepass"), np.uint8)
