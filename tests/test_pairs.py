@@ -39,6 +39,16 @@ def test_pairs_match_brute_force(spark, block_size):
     assert ok, why
 
 
+def test_copied_members_are_not_broadcast(spark):
+    """Members exploded from a few rows look small to the planner, which would gather them in the driver."""
+    few = spark.range(20).selectExpr("id AS m", "explode(sequence(id, id + 50)) AS g")
+    pairs = pairs_within_groups(few.distinct(), "g", "m", "a", "b")
+    assert pairs.count() == sum(51 - (b - a) for a, b in itertools.combinations(range(20), 2))
+    pairs.collect()
+    joins = [line for line in pairs._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line and "_x" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_block_size_must_be_positive(spark):
     members = spark.createDataFrame([("x", 1)], "g string, m long")
     with pytest.raises(ValueError):

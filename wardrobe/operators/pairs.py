@@ -11,7 +11,8 @@ tasks; groups of at most ``block_size`` members (B = 1) are not copied at all.
 Group sizes come from a grouped count (partial aggregation before the shuffle). Only
 groups larger than ``block_size`` are joined back, and their number is at most
 rows / block_size; adaptive execution broadcasts that table when its measured size
-is small and shuffles it otherwise.
+is small and shuffles it otherwise. The copied members are never broadcast: copying, here
+or by the caller, makes them larger than the sizes measured before it.
 """
 
 from __future__ import annotations
@@ -40,6 +41,6 @@ def pairs_within_groups(members: DataFrame, group: str, member: str, left: str,
     every_block = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
     a = tagged.select(group, F.col(member).alias(left), block.alias("_x"), every_block.alias("_y"))
     b = tagged.select(group, F.col(member).alias(right), every_block.alias("_x"), block.alias("_y"))
-    return (a.join(b, [group, "_x", "_y"])
+    return (a.join(b.hint("merge"), [group, "_x", "_y"])
             .filter(F.col(left) < F.col(right))
             .select(group, left, right))

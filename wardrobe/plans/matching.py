@@ -106,7 +106,7 @@ def one_slip(a: Column, b: Column) -> Column:
     """Whether one letter added, left out or replaced, or two neighbours swapped, turns ``a`` into ``b``."""
     swapped = F.exists(F.sequence(F.lit(1), F.length(a) - 1), lambda i: b == F.concat(
         F.substring(a, F.lit(1), i - 1), F.substring(a, i + 1, F.lit(1)), F.substring(a, i, F.lit(1)), F.substring(a, i + 2, F.length(a))))
-    distance = F.levenshtein(a, b)
+    distance = F.levenshtein(a, b, 2)
     return (distance == 1) | ((distance == 2) & (F.length(a) == F.length(b)) & swapped)
 
 
@@ -114,8 +114,8 @@ def misspelt_customer_pairs(t: Tables, block_size: int = DEFAULT_BLOCK_SIZE) ->
     """Pairs of customer ids in one city whose names are equal (0 slips) or one slip apart.
 
     Two words one slip apart have a form in common once each has lost at most one letter.
-    Distinct names meet at such forms and are then compared exactly; only names that
-    match lead back to their customers.
+    Distinct names meet at the hashes of such forms and are then compared exactly; only
+    names that match lead back to their customers.
     """
     city, first, last = (letters_only(c).alias(c) for c in ("city", "first_name", "last_name"))
     rows = t.customers.filter("customer_id IS NOT NULL").select("customer_id", city, first, last).dropna()
@@ -126,14 +126,14 @@ def misspelt_customer_pairs(t: Tables, block_size: int = DEFAULT_BLOCK_SIZE) ->
         word = F.get("words", F.lit(changing))
         shorter = F.transform(F.sequence(F.lit(1), F.length(word)), lambda i: F.concat(
             F.substring(word, F.lit(1), i - 1), F.substring(word, i + 1, F.length(word))))
-        return F.transform(F.array_distinct(F.concat(F.array(word), shorter)), lambda form: F.concat_ws(
-            " ", F.get("words", F.lit(0)), F.get("words", F.lit(kept)), F.lit(str(changing)), form))
+        return F.transform(F.array_distinct(F.concat(F.array(word), shorter)), lambda form: F.xxhash64(
+            F.get("words", F.lit(0)), F.get("words", F.lit(kept)), F.lit(changing), form))
 
     people = named.select("person").distinct().withColumn("words", F.split("person", " "))
-    meeting = people.select("person", F.explode(F.concat(forms(1, 2), forms(2, 1))).alias("form"))
+    meeting = people.select("person", F.explode(F.array_distinct(F.concat(forms(1, 2), forms(2, 1)))).alias("form"))
     a, b = F.split("name_a", " "), F.split("name_b", " ")
     close = (pairs_within_groups(meeting, "form", "person", "name_a", "name_b", block_size).select("name_a", "name_b").distinct()
-             .filter(((a[1] == b[1]) & one_slip(a[2], b[2])) | ((a[2] == b[2]) & one_slip(a[1], b[1]))))
+             .filter(a[0] == b[0]).filter(((a[1] == b[1]) & one_slip(a[2], b[2])) | ((a[2] == b[2]) & one_slip(a[1], b[1]))))
     slipped = (close.join(named.toDF("a", "name_a"), "name_a").join(named.toDF("b", "name_b"), "name_b").filter("a <> b")
                .select(F.least("a", "b").alias("customer_id_a"), F.greatest("a", "b").alias("customer_id_b"), F.lit(1).alias("slips")))
     return (equal.select("customer_id_a", "customer_id_b", F.lit(0).alias("slips")).union(slipped)
