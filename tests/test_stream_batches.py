@@ -17,6 +17,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import support
+from wardrobe import jobs
 from wardrobe.plans import loading as ld
 from wardrobe.sources.schemas import RAW_SCHEMAS
 from wardrobe.sources.tables import Tables
@@ -142,3 +143,17 @@ def test_daily_windows_over_batches_with_restart(spark, odd_dir, tmp_path):
     resumed.run(str(feed)).awaitTermination()
 
     support.assert_same(resumed.days(), support.duck(odd_dir), feeds.DAILY_RENTALS_STREAM_WINDOW_SQL)
+
+
+@pytest.mark.parametrize("job, feed", [
+    ("daily_rentals_stream_window", "rentals"),
+])
+def test_small_files_share_a_batch(spark, odd_dir, tmp_path, monkeypatch, job, feed):
+    for name in os.listdir(odd_dir):
+        os.symlink(os.path.join(odd_dir, name), tmp_path / name)
+    os.unlink(tmp_path / f"{feed}.parquet")
+    (tmp_path / f"{feed}.parquet").mkdir()
+    _split_feed(os.path.join(odd_dir, f"{feed}.parquet"), str(tmp_path / f"{feed}.parquet"), [f"part-{i}.parquet" for i in range(PARTS)])
+    monkeypatch.setattr(jobs, "new_work_folder", lambda spark, purpose: f"{tmp_path}/work")
+    getattr(jobs, job)(spark, str(tmp_path)).collect()
+    assert [n for n in os.listdir(tmp_path / "work/checkpoint/sources/0") if not n.startswith(".")] == ["0"]
