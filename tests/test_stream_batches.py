@@ -147,6 +147,7 @@ def test_daily_windows_over_batches_with_restart(spark, odd_dir, tmp_path):
 
 @pytest.mark.parametrize("job, feed", [
     ("daily_rentals_stream_window", "rentals"),
+    ("rental_items_stream_availability", "rental_items"),
 ])
 def test_small_files_share_a_batch(spark, odd_dir, tmp_path, monkeypatch, job, feed):
     for name in os.listdir(odd_dir):
