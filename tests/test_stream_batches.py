@@ -15,6 +15,7 @@ import uuid
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import support
 from wardrobe import jobs
@@ -145,16 +146,15 @@ def test_daily_windows_over_batches_with_restart(spark, odd_dir, tmp_path):
     support.assert_same(resumed.days(), support.duck(odd_dir), feeds.DAILY_RENTALS_STREAM_WINDOW_SQL)
 
 
-@pytest.mark.parametrize("job, feed", [
-    ("daily_rentals_stream_window", "rentals"),
-    ("rental_items_stream_availability", "rental_items"),
+@pytest.mark.parametrize("job", [
+    "daily_rentals_stream_window",
+    "rental_items_stream_availability",
+    "rental_feed_stream_ingest",
 ])
-def test_small_files_share_a_batch(spark, odd_dir, tmp_path, monkeypatch, job, feed):
-    for name in os.listdir(odd_dir):
-        os.symlink(os.path.join(odd_dir, name), tmp_path / name)
-    os.unlink(tmp_path / f"{feed}.parquet")
-    (tmp_path / f"{feed}.parquet").mkdir()
-    _split_feed(os.path.join(odd_dir, f"{feed}.parquet"), str(tmp_path / f"{feed}.parquet"), [f"part-{i}.parquet" for i in range(PARTS)])
+def test_small_files_share_a_batch(spark, tmp_path, monkeypatch, job):
+    for table, schema in RAW_SCHEMAS.items():
+        empty_row = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+        spark.range(0, PARTS, 1, PARTS).select(*empty_row).write.parquet(f"{tmp_path}/{table}.parquet")
     monkeypatch.setattr(jobs, "new_work_folder", lambda spark, purpose: f"{tmp_path}/work")
     getattr(jobs, job)(spark, str(tmp_path)).collect()
     assert [n for n in os.listdir(tmp_path / "work/checkpoint/sources/0") if not n.startswith(".")] == ["0"]
