@@ -150,6 +150,7 @@ def test_daily_windows_over_batches_with_restart(spark, odd_dir, tmp_path):
     "daily_rentals_stream_window",
     "rental_items_stream_availability",
     "rental_feed_stream_ingest",
+    "open_rentals_stream",
 ])
 def test_small_files_share_a_batch(spark, tmp_path, monkeypatch, job):
     for table, schema in RAW_SCHEMAS.items():
