@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from llm import samples
@@ -54,3 +56,24 @@ def test_random_texts_of_few_words(spark, seed):
 
 def test_empty_table(spark):
     assert removed(spark, []) == []
+
+
+def test_memory_of_a_batch_and_of_a_bucket():
+    """Neither cutting texts into windows nor comparing a bucket's windows takes many times the text."""
+    draw = random.Random(5)
+    vocabulary = [f"{draw.randrange(1 << 40):x}" for _ in range(50_000)]
+    texts = [" ".join(draw.choices(vocabulary, k=1000)).encode() for _ in range(360)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": pa.array(range(len(texts)), pa.int64()), "tag": pa.array([0] * len(texts), pa.int32()), "text": texts})
+
+    def peak(work) -> tuple:
+        tracemalloc.start()
+        try:
+            return work(), tracemalloc.get_traced_memory()[1] / sum(map(len, texts))
+        finally:
+            tracemalloc.stop()
+
+    _, packing = peak(lambda: list(passagededup._pack(16, 20)(iter([batch]))))
+    bucket = list(passagededup._pack(1, 20)(iter([batch])))
+    spans, comparing = peak(lambda: passagededup._unpack(20)(pa.Table.from_batches(bucket * 2)))
+    assert spans.num_rows == 0  # repeated rows are no copies of themselves
+    assert packing < 25 and comparing < 60, (packing, comparing)

@@ -29,6 +29,7 @@ from wardrobe.llm.wordtable import in_batches
 
 SEED = 3
 BATCH_BYTES = 8_000_000
+HASHED_BYTES = 1 << 18
 PACKED = "bucket int, n int, size long, packed binary"
 SPANS = "doc_id long, tag int, first int, last int"
 
@@ -56,6 +57,17 @@ def _range_hashes(values: np.ndarray, first: np.ndarray, after: np.ndarray, base
     return _mixed((sums[after] - sums[first]) * back[first])
 
 
+def _word_hashes(text: np.ndarray, first: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Hashes of the words text[first:after], a stretch of text at a time: hashing takes many times its bytes."""
+    hashes, low = np.empty(len(first), np.uint64), 0
+    while low < len(first):
+        start = first[low]
+        high = max(low + 1, int(np.searchsorted(after, start + HASHED_BYTES, side="right")))
+        hashes[low:high] = _range_hashes(_BYTES[text[start:after[high - 1]]], first[low:high] - start, after[low:high] - start, _BYTE_BASE)
+        low = high
+    return hashes
+
+
 class Words:
     """The words of texts laid end to end, each text followed by a blank."""
 
@@ -67,7 +79,7 @@ class Words:
         text_ends = np.cumsum([len(t) + 1 for t in texts])
         self.owner = np.searchsorted(text_ends, self.first, side="right")
         self.place = np.arange(len(self.first)) - np.searchsorted(self.owner, np.arange(len(texts)))[self.owner]
-        self.hashes = _range_hashes(_BYTES[self.bytes], self.first, self.after, _BYTE_BASE)
+        self.hashes = _word_hashes(self.bytes, self.first, self.after)
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Index of each window's first word, and two independent hashes of the window."""
@@ -134,13 +146,12 @@ def _pack(buckets: int, width: int):
         order = np.argsort(bucket, kind="stable")
         first, last, bucket = at[first[order]], at[last[order]], bucket[order]
         start, length = words.first[first], words.after[last + width - 1] - words.first[first] + 1
-        ends = np.cumsum(length)
-        text = words.bytes[np.repeat(start - (ends - length), length) + np.arange(ends[-1])]  # with the blank behind
         cuts = np.flatnonzero(np.diff(bucket)) + 1
         for low, high in zip([0, *cuts], [*cuts, len(bucket)]):
             part, owner = slice(low, high), words.owner[first[low:high]]
-            yield row(int(bucket[low]), ids[owner], tags[owner], words.place[first[part]], last[part] - first[part] + 1,
-                      text[ends[low] - length[low]:ends[high - 1]].tobytes())
+            ends = np.cumsum(length[part])
+            text = words.bytes[np.repeat(start[part] - (ends - length[part]), length[part]) + np.arange(ends[-1])]  # with the blank behind
+            yield row(int(bucket[low]), ids[owner], tags[owner], words.place[first[part]], last[part] - first[part] + 1, text.tobytes())
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("bucket", pa.int32()), ("n", pa.int32()), ("size", pa.int64()), ("packed", pa.binary())])
@@ -155,27 +166,39 @@ def _pack(buckets: int, width: int):
 
 
 def _unpack(width: int):
-    """All packed strings of a bucket to the spans of words to remove."""
+    """All packed strings of a bucket to the spans of words to remove.
+
+    Of each text only the hashes of its windows are kept, so that a bucket takes little memory.
+    """
+
+    def window_hashes(text: bytes, counts: np.ndarray) -> list[np.ndarray]:
+        words = Words([text])
+        skipped = np.repeat(np.arange(len(counts)) * (width - 1), counts)  # words at the end of a string start no window
+        at = np.arange(len(skipped)) + skipped
+        return [_range_hashes(words.hashes, at, at + width, base) for base in _WORD_BASES]
 
     def spans(table: pa.Table) -> pa.Table:
         parts: list[list[np.ndarray]] = [[], [], [], []]
-        texts = []
-        for row in table.to_pylist():
-            data, n = pa.decompress(row["packed"], row["size"], codec="zstd", asbytes=True), row["n"]
-            parts[0].append(np.frombuffer(data, "<i8", n))
+        hashes = []
+        to_compare = table.column("bucket")[0].as_py() >= 0
+        for packed, size, n in zip(table.column("packed"), table.column("size").to_pylist(), table.column("n").to_pylist()):
+            data = pa.decompress(packed.as_buffer(), size, codec="zstd", asbytes=True)
+            parts[0].append(np.frombuffer(data[:n * 8], "<i8"))
             for i in range(3):
-                parts[i + 1].append(np.frombuffer(data, "<i4", n, n * (8 + 4 * i)))
-            texts.append(data[n * 20:])
+                parts[i + 1].append(np.frombuffer(data[n * (8 + 4 * i):n * (12 + 4 * i)], "<i4"))
+            if to_compare:
+                hashes.append(window_hashes(data[n * 20:], parts[3][-1]))
         ids, tags, firsts, counts = map(np.concatenate, parts)
-        if table.column("bucket")[0].as_py() >= 0:
-            words = Words([b"".join(texts)])
-            starts = np.cumsum(counts + width - 1) - (counts + width - 1)
+        if to_compare:
+            h1, h2 = map(np.concatenate, zip(*hashes))
+            hashes.clear()
+            starts = np.cumsum(counts) - counts
             order = np.lexsort((firsts, tags, ids))
             counts = counts[order]
             string = np.repeat(order, counts)
             within = np.arange(len(string)) - np.repeat(np.cumsum(counts) - counts, counts)
             at = starts[string] + within
-            later, lead = _later_copies(*(_range_hashes(words.hashes, at, at + width, base) for base in _WORD_BASES))
+            later, lead = _later_copies(h1[at], h2[at])
             place = firsts[string] + within
             # A repeated row sends the same windows again; these are not copies of themselves.
             other = (ids[string[later]] != ids[string[lead]]) | (tags[string[later]] != tags[string[lead]]) | (place[later] != place[lead])
