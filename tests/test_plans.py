@@ -5,7 +5,10 @@ from __future__ import annotations
 import contextlib
 import io
 
+import pytest
+
 from wardrobe import jobs
+from wardrobe.operators import current
 from wardrobe.plans import analytics
 from wardrobe.sources.tables import Tables
 
@@ -49,3 +52,20 @@ def test_customer_spend_is_aggregated_before_the_join(spark, small_dir):
     plan = out.getvalue()
     assert "Join" in plan and "partial_sum(price#" in plan
     assert plan.index("Join") < plan.index("partial_sum(price#")
+
+
+@pytest.mark.parametrize("job", ["category_rental_counts"])
+def test_joined_rows_are_dealt_out_before_they_are_counted(spark, small_dir, job):
+    # Between the last join and the exchange above it nothing may hold a key for each joined row.
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        getattr(jobs, job)(spark, small_dir).explain()
+    above = out.getvalue().split("Join", 1)[0]
+    assert "Aggregate" not in above[above.rindex("Exchange"):]
+
+
+@pytest.mark.parametrize("job", ["category_rental_counts"])
+def test_counting_partitions_follow_the_items(spark, small_dir, monkeypatch, job):
+    monkeypatch.setattr(current, "ITEMS_PER_PARTITION", 50)
+    items = Tables.from_folder(spark, small_dir).rental_items.count()
+    assert f", {items // 50})" in _plan(getattr(jobs, job)(spark, small_dir))
