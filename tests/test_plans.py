@@ -54,7 +54,7 @@ def test_customer_spend_is_aggregated_before_the_join(spark, small_dir):
     assert plan.index("Join") < plan.index("partial_sum(price#")
 
 
-@pytest.mark.parametrize("job", ["category_rental_counts", "event_category_counts"])
+@pytest.mark.parametrize("job", ["category_rental_counts", "event_category_counts", "product_co_rental_pairs"])
 def test_joined_rows_are_dealt_out_before_they_are_counted(spark, small_dir, job):
     # Between the last join and the exchange above it nothing may hold a key for each joined row.
     out = io.StringIO()
@@ -64,7 +64,7 @@ def test_joined_rows_are_dealt_out_before_they_are_counted(spark, small_dir, job
     assert "Aggregate" not in above[above.rindex("Exchange"):]
 
 
-@pytest.mark.parametrize("job", ["category_rental_counts", "event_category_counts"])
+@pytest.mark.parametrize("job", ["category_rental_counts", "event_category_counts", "product_co_rental_pairs"])
 def test_counting_partitions_follow_the_items(spark, small_dir, monkeypatch, job):
     monkeypatch.setattr(current, "ITEMS_PER_PARTITION", 50)
     items = Tables.from_folder(spark, small_dir).rental_items.count()

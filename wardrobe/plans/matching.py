@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardrobe.functions.normalize import letters_only, normalized_email, normalized_phone
-from wardrobe.operators.current import distinct_items
+from wardrobe.operators.current import distinct_items, item_partitions
 from wardrobe.operators.graph import component_labels
 from wardrobe.operators.pairs import DEFAULT_BLOCK_SIZE, pairs_within_groups
 from wardrobe.sources.tables import Tables
@@ -158,14 +158,17 @@ def product_co_rental_pairs(t: Tables, min_support: int = 5, block_size: int = D
 
     A pair can only reach the support if each product alone does, so items are first
     reduced to products in at least ``min_support`` rentals (a grouped count); only
-    then are the items of each rental paired, a very large rental block by block.
+    then are the items of each rental paired, a very large rental block by block. The
+    pairs are dealt out before they are counted: most differ, so that counting them where
+    they are made would only keep them all in memory.
     """
     items = distinct_items(t.rental_items)
     frequent = (items.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
                 .filter(F.col("n") >= min_support).select("product_id"))
     kept = items.join(frequent, "product_id", "left_semi")
     pairs = pairs_within_groups(kept, "rental_id", "product_id", "product_a", "product_b", block_size)
-    return (pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("rentals_together"))
+    return (pairs.repartition(item_partitions(t.rental_items), "product_a", "product_b")
+            .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("rentals_together"))
             .filter(F.col("rentals_together") >= min_support))
 
 
