@@ -12,7 +12,9 @@ from collections import Counter
 import pytest
 
 import support
-from wardrobe.plans.loading import keep_first
+from wardrobe.operators.validation import row_checks
+from wardrobe.plans.loading import keep_first, keep_first_of_few, with_rules
+from wardrobe.sources.schemas import RAW_SCHEMAS
 
 
 def brute_force(rows: list[tuple], order_positions: list[int]) -> tuple[list[tuple], list[tuple]]:
@@ -58,3 +60,21 @@ def test_keep_first_whole_row_key(spark, parts):
     distinct = Counter((k, n) for k, _, n in rows)
     assert Counter(support.rows_of(accepted)) == Counter(distinct.keys())
     assert Counter(support.rows_of(rest)) == distinct - Counter(distinct.keys())
+
+
+@pytest.mark.parametrize("most", [0, 3])
+def test_keep_first_of_few_matches_brute_force(spark, most):
+    rows, held = _rows(), []
+    df = spark.createDataFrame(rows, "k long, name string, n long").repartition(7)
+    accepted, rest = keep_first_of_few(df, ["k"], ["name", "n"], held, most)
+    want_accepted, want_rest = brute_force(rows, [1, 2])
+    assert Counter(support.rows_of(accepted)) == Counter(want_accepted)
+    assert Counter(support.rows_of(rest)) == Counter(want_rest)
+    assert sorted(r.k for r in held[0].collect()) == [1, 2, 3]
+
+
+def test_rules_are_checked_in_generated_code(spark):
+    rentals = spark.createDataFrame([(None, "2021-02-30", None, "", "1.5", 1, None, None)], RAW_SCHEMAS["rentals"])
+    checked = with_rules(rentals, row_checks("rentals"))
+    assert sorted(checked.first().reject_rules) == ["parse", "required"]
+    assert checked._jdf.queryExecution().executedPlan().toString().startswith("*(1) Project")

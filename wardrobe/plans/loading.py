@@ -12,7 +12,7 @@ partial aggregation (``min`` over a struct of the ordering columns), and only ro
 keys that repeat are compared with their winner, as a multiset difference
 (``exceptAll``, itself an aggregation on all columns). Exact copies of a row - a
 re-sent feed can repeat one row very many times - are counted, not gathered into
-one task, and a load without repeats shuffles its rows once.
+one task. Where few keys repeat, the rows of all others pass without being grouped.
 
 ``nightly_load`` runs all seven loads against a store folder, parents first;
 ``returns_load`` follows with the rentals brought back. Every load writes a folder of
@@ -43,6 +43,9 @@ from wardrobe.sources.tables import Tables, read_table
 
 REJECT_RULES = "reject_rules"
 
+#: Up to so many repeated keys are sent to every task.
+MOST_BROADCAST_KEYS = 2_000_000
+
 
 @dataclass
 class Loaded:
@@ -63,7 +66,8 @@ class Loaded:
 def with_rules(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Add ``reject_rules``: the distinct names of the rules a row breaks (empty if none)."""
     hits = [F.when(c.fails, F.lit(c.rule)) for c in checks]
-    return df.withColumn(REJECT_RULES, F.array_distinct(F.array_compact(F.array(*hits))))
+    # Drops nulls and repeats in generated code; array_compact would have every check interpreted row by row.
+    return df.withColumn(REJECT_RULES, F.array_except(F.array(*hits), F.array(F.lit(None).cast("string"))))
 
 
 def split_valid(df: DataFrame, held: list[DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
@@ -102,6 +106,24 @@ def keep_first(valid: DataFrame, keys: Sequence[str], order: Sequence[str]) -> t
     return accepted, contested.exceptAll(winners)
 
 
+def keep_first_of_few(valid: DataFrame, keys: Sequence[str], order: Sequence[str], held: list[DataFrame],
+                      most: int = MOST_BROADCAST_KEYS) -> tuple[DataFrame, DataFrame]:
+    """The same as ``keep_first``, for wide rows of which few share a key.
+
+    Keys are counted first, without the other columns. Rows that are alone with their key are
+    accepted as they are, and only the others are grouped. The repeated keys are cached, recorded in
+    ``held`` and broadcast; if there are more than ``most``, all rows are grouped.
+    """
+    repeated = (valid.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(*keys)
+                .persist(StorageLevel.MEMORY_AND_DISK))
+    held.append(repeated)
+    if repeated.count() > most:
+        return keep_first(valid, keys, order)
+    few = F.broadcast(repeated)
+    first, rest = keep_first(valid.join(few, list(keys), "left_semi").select(*valid.columns), keys, order)
+    return valid.join(few, list(keys), "left_anti").select(*valid.columns).unionByName(first), rest
+
+
 def parent_check(df: DataFrame, column: str, parent_keys: DataFrame, parent_column: str) -> tuple[DataFrame, Check]:
     """Flag rows whose non-null ``column`` matches no accepted parent; return the frame and its check.
 
@@ -183,7 +205,7 @@ def load_customers(batch: DataFrame, stored: DataFrame | None = None) -> Loaded:
     checks = _table_checks("customers", "required", "width", "phone", "email", "house_number", "postal_code")
     valid, invalid = split_valid(with_rules(numbered, checks), held)
     valid, clash = _stored_clash(valid, stored, ["customer_id"])
-    accepted, dups = keep_first(valid, ["customer_id"], list(CUSTOMER_ORDER))
+    accepted, dups = keep_first_of_few(valid, ["customer_id"], list(CUSTOMER_ORDER), held)
     accepted = accepted.withColumn("email", F.nullif(F.col("email"), F.lit("")))
     supplied = F.when(F.col("customer_id") <= after, F.col("customer_id"))
     rejected = rejected_rows(invalid, dups.unionByName(clash), "customers").withColumn("customer_id", supplied)
@@ -202,7 +224,7 @@ def load_products(batch: DataFrame, employees: DataFrame, stored: DataFrame | No
     valid, invalid = split_valid(with_rules(flagged, checks), held)
     valid = valid.drop("_has_employee_id")
     valid, clash = _stored_clash(valid, stored, ["product_id"])
-    accepted, dups = keep_first(valid, ["product_id"], list(PRODUCT_ORDER))
+    accepted, dups = keep_first_of_few(valid, ["product_id"], list(PRODUCT_ORDER), held)
     accepted = accepted.withColumn("price", R.to_money("price"))
     return Loaded(accepted, rejected_rows(invalid, dups.unionByName(clash), "products"), tuple(held))
 
@@ -240,7 +262,7 @@ def load_rentals(batch: DataFrame, customers: DataFrame, employees: DataFrame,
     held: list[DataFrame] = []
     valid, invalid = validate_rentals(batch, customers, employees, held)
     valid, clash = _stored_clash(valid, stored, ["rental_id"])
-    accepted, dups = keep_first(valid, ["rental_id"], list(RENTAL_ORDER))
+    accepted, dups = keep_first_of_few(valid, ["rental_id"], list(RENTAL_ORDER), held)
     rejected = rejected_rows(invalid, dups.unionByName(clash), "rentals")
     return Loaded(typed_accepted_rentals(accepted), rejected, tuple(held))
 
@@ -284,7 +306,7 @@ def load_returns(batch: DataFrame, rentals: DataFrame, stored: DataFrame | None
     flagged, fk = parent_check(batch, "rental_id", rentals, "rental_id")
     valid, invalid = split_valid(with_rules(flagged, _table_checks("rental_returns", "required") + [fk]), held)
     valid, clash = _stored_clash(valid.drop("_has_rental_id"), stored, ["rental_id"])
-    accepted, dups = keep_first(valid, ["rental_id"], ["received_at", "returned_at"])
+    accepted, dups = keep_first(valid, ["rental_id"], ["received_at", "returned_at"], held)
     return Loaded(accepted, rejected_rows(invalid, dups.unionByName(clash), "rental_returns"), tuple(held))
 
 
