@@ -78,3 +78,17 @@ def test_rules_are_checked_in_generated_code(spark):
     checked = with_rules(rentals, row_checks("rentals"))
     assert sorted(checked.first().reject_rules) == ["parse", "required"]
     assert checked._jdf.queryExecution().executedPlan().toString().startswith("*(1) Project")
+
+
+def test_keep_first_of_pairs_is_hashed_and_moves_few_rows(spark):
+    rng = random.Random(5)
+    rows = [(k, p, rng.choice([None, 1, 2, 3])) for k in range(40) for p in range(3) for _ in range(1 + (k == 7) * 20 + (k % 9 == 0))]
+    df = spark.createDataFrame(rows, "k long, p long, n long").repartition(7, "k")
+    held = []
+    accepted, rest = keep_first(df, ["k", "p"], ["n"], held)
+    pairs = [((k, p), n) for k, p, n in rows]
+    want_accepted, want_rest = brute_force(pairs, [1])
+    assert Counter(((k, p), n) for k, p, n in support.rows_of(accepted)) == Counter(want_accepted)
+    assert Counter(((k, p), n) for k, p, n in support.rows_of(rest)) == Counter(want_rest)
+    assert {r.k for r in held[0].collect()} == {k for k in range(40) if k == 7 or k % 9 == 0}
+    assert "SortAggregate" not in accepted._jdf.queryExecution().executedPlan().toString()

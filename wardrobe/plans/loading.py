@@ -83,13 +83,15 @@ def split_valid(df: DataFrame, held: list[DataFrame] | None = None) -> tuple[Dat
     return df.filter(ok).drop(REJECT_RULES), df.filter(~ok)
 
 
-def keep_first(valid: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def keep_first(valid: DataFrame, keys: Sequence[str], order: Sequence[str],
+               held: list[DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
     """One row per key - the first in ascending ``order`` (nulls first) - and all other rows.
 
     ``order`` must list every non-key column, so the winning values form a whole row.
     Keys must be non-null (the required-value rule runs first). Both outputs come from
     one grouped aggregate (partial before the shuffle, so a hot key is pre-reduced);
-    only rows whose key repeats are compared again to find the losing copies.
+    only rows whose key repeats are compared again to find the losing copies. With ``held``,
+    the winners among those are cached and recorded there.
     """
     columns = valid.columns
     if not order:
@@ -97,13 +99,23 @@ def keep_first(valid: DataFrame, keys: Sequence[str], order: Sequence[str]) -> t
         copies = F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("_copy")
         repeats = counted.filter(F.col("_n") > 1).select(*columns, copies).drop("_copy")
         return counted.select(*columns), repeats
-    stats = valid.groupBy(*keys).agg(F.min(F.struct(*order)).alias("_w"), F.count(F.lit(1)).alias("_n"))
-    accepted = stats.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in order]).select(*columns)
-    repeated = stats.filter(F.col("_n") > 1).select(*keys)
-    contested = valid.join(repeated, list(keys), "left_semi")
-    winners = (stats.filter(F.col("_n") > 1)
-               .select(*keys, *[F.col(f"_w.{c}").alias(c) for c in order]).select(*columns))
-    return accepted, contested.exceptAll(winners)
+    if len(order) == 1:
+        # A plain minimum can be hashed, one over structs has to be sorted. It skips nulls, which come first here.
+        least = F.struct(F.when(F.count(order[0]) == F.count(F.lit(1)), F.min(order[0])).alias(order[0]))
+    else:
+        least = F.min(F.struct(*order))
+    stats = valid.groupBy(*keys).agg(least.alias("_w"), F.count(F.lit(1)).alias("_n"))
+    firsts = stats.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in order], "_n")
+    winners = firsts.filter(F.col("_n") > 1).select(*columns)
+    if held is not None:
+        winners = winners.persist(StorageLevel.MEMORY_AND_DISK)
+        held.append(winners)
+    contested = valid
+    if len(keys) > 1:
+        # Rows that are dealt out by the first key already are narrowed down where they lie.
+        contested = contested.join(winners.select(keys[0]), keys[0], "left_semi")
+    contested = contested.join(winners.select(*keys), list(keys), "left_semi")
+    return firsts.select(*columns), contested.select(*columns).exceptAll(winners)
 
 
 def keep_first_of_few(valid: DataFrame, keys: Sequence[str], order: Sequence[str], held: list[DataFrame],
@@ -296,7 +308,7 @@ def load_rental_items(batch: DataFrame, products: DataFrame, rentals: DataFrame,
     valid, invalid = split_valid(with_rules(flagged, checks), held)
     valid = valid.drop("_has_product_id", "_has_rental_id")
     valid, clash = _stored_clash(valid, stored, ["rental_id", "product_id"])
-    accepted, dups = keep_first(valid, ["product_id", "rental_id"], ["received_at"])
+    accepted, dups = keep_first(valid, ["rental_id", "product_id"], ["received_at"], held)
     return Loaded(accepted, rejected_rows(invalid, dups.unionByName(clash), "rental_items"), tuple(held))
 
 
